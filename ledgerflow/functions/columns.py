@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,6 @@ def order_key(value: Column) -> Column:
     """
     digits = value.cast("string")
     positive = F.concat(F.lit("1"), F.lpad(F.length(digits).cast("string"), 2, "0"), digits)
-    shifted = (F.lit(10**38 - 1).cast("decimal(38,0)") + value).cast("decimal(38,0)")
+    shifted = (F.lit(Decimal(10**38 - 1)) + value).cast("decimal(38,0)")
     negative = F.concat(F.lit("038"), F.lpad(shifted.cast("string"), AMOUNT_DIGITS, "0"))
     return F.when(value >= 0, positive).otherwise(negative)

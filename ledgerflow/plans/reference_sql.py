@@ -211,3 +211,141 @@ SELECT '{{"timestamp":' || to_json(timestamp) || ',"volume":' || CAST(volume AS
        || ',"to_address_label":' || to_json(to_address_label) || '}}' AS payload
 FROM ({FLOW_VOLUME_SQL})
 """
+
+
+def _percentile_sql(rows: str, group: str, scaled_fraction: int) -> str:
+    """Exact percentile per ``grp`` of ``rows(grp, v)`` with HUGEINT arithmetic.
+
+    ``scaled_fraction`` is the fraction times 10^10; ranks come from a sort per group.
+    """
+    return f"""
+ranked AS (SELECT {group} AS grp, v, row_number() OVER (PARTITION BY {group} ORDER BY v) - 1 AS r
+           FROM ({rows})),
+params AS (SELECT grp, (count(*) - 1) * CAST({scaled_fraction} AS HUGEINT) AS hh FROM ranked GROUP BY grp),
+pick AS (SELECT grp, hh // 10000000000 AS fl, hh % 10000000000 AS k FROM params),
+result AS (
+  SELECT pick.grp, CAST(lo.v + ((hi.v - lo.v) * k) // 10000000000 AS DECIMAL(38,0)) AS percentile_value
+  FROM pick JOIN ranked lo ON lo.grp = pick.grp AND lo.r = pick.fl
+  JOIN ranked hi ON hi.grp = pick.grp AND hi.r = pick.fl + CASE WHEN k > 0 THEN 1 ELSE 0 END)
+"""
+
+
+_AS_OF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+
+def _trailing_sql(as_of: str, days: int) -> str:
+    return f"""
+SELECT value, block_timestamp FROM chain_transactions
+WHERE block_timestamp < {as_of}
+  AND CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) > CAST({as_of} AT TIME ZONE 'UTC' AS DATE) - {days}
+"""
+
+
+TRAILING_HISTORY_SQL = _trailing_sql(_AS_OF, 7)
+
+
+def _threshold_row_sql(scaled_fraction: int, percentile_literal: str) -> str:
+    rows = f"SELECT 0 AS g, CAST(value AS HUGEINT) AS v FROM ({TRAILING_HISTORY_SQL}) WHERE value IS NOT NULL"
+    return f"""
+WITH {_percentile_sql(rows, "g", scaled_fraction)}
+SELECT {_AS_OF} AS as_of, {percentile_literal} AS percentile,
+       CAST(7 AS BIGINT) AS percentile_period_days, percentile_value FROM result
+"""
+
+
+PERCENTILE_THRESHOLD_SQL = _threshold_row_sql(9999000000, "CAST(99.99 AS DECIMAL(4,2))")
+TRAILING_MEDIAN_VALUE_SQL = _threshold_row_sql(5000000000, "CAST(50 AS DECIMAL(2,0))")
+
+# Trailing rows of every as-of instant in ``instants(as_of)``, tagged with that instant.
+def _scheduled_rows_sql(instants: str) -> str:
+    return f"""
+SELECT i.as_of AS g, CAST(h.value AS HUGEINT) AS v
+FROM ({instants}) i JOIN chain_transactions h
+  ON h.block_timestamp < i.as_of
+ AND CAST(h.block_timestamp AT TIME ZONE 'UTC' AS DATE) > CAST(i.as_of AT TIME ZONE 'UTC' AS DATE) - 7
+WHERE h.value IS NOT NULL
+"""
+
+
+_DAILY_INSTANTS = """
+SELECT CAST(d AS TIMESTAMP) AT TIME ZONE 'UTC' AS as_of FROM (
+  SELECT unnest(generate_series(
+    min(CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE)) + 7,
+    max(CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE)) + 1, INTERVAL 1 DAY)) AS d
+  FROM chain_transactions)
+"""
+
+DAILY_THRESHOLDS_SQL = f"""
+WITH {_percentile_sql(_scheduled_rows_sql(_DAILY_INSTANTS), "g", 9999000000)}
+SELECT grp AS as_of, CAST(99.99 AS DECIMAL(4,2)) AS percentile, CAST(7 AS BIGINT) AS percentile_period_days,
+       percentile_value FROM result
+"""
+
+_REFRESH_INSTANTS = """
+SELECT to_timestamp(s) AS as_of FROM (
+  SELECT unnest(range(
+    CAST(floor(min(epoch(publish_time)) / 43200) * 43200 AS BIGINT),
+    CAST(floor(max(epoch(publish_time)) / 43200) * 43200 AS BIGINT) + 1, 43200)) AS s
+  FROM tx_messages)
+"""
+
+THRESHOLD_REFRESH_SQL = f"""
+WITH {_percentile_sql(_scheduled_rows_sql(_REFRESH_INSTANTS), "g", 9999000000)}
+SELECT grp AS effective_at, percentile_value FROM result
+"""
+
+_ALERT_COLUMNS = ", ".join(_ALL_FIELDS)
+
+
+def _alerts_sql(threshold_sql: str, percentile_literal: str) -> str:
+    return f"""
+WITH t AS ({INGEST_TRANSACTIONS_SQL}), th AS ({threshold_sql})
+SELECT {_ALERT_COLUMNS}, {percentile_literal} AS percentile, th.percentile_value,
+       CAST(7 AS BIGINT) AS percentile_period_days, CAST(38261 AS BIGINT) AS percentile_period_blocks
+FROM t, th WHERE t.value IS NOT NULL AND t.value > th.percentile_value
+"""
+
+
+LARGE_TRANSACTION_ALERTS_SQL = _alerts_sql(PERCENTILE_THRESHOLD_SQL, "CAST(99.99 AS DECIMAL(4,2))")
+ALERTS_P99_SQL = _alerts_sql(
+    _threshold_row_sql(9900000000, "CAST(99 AS DECIMAL(2,0))"), "CAST(99 AS DECIMAL(2,0))"
+)
+ALERTS_FIXED_THRESHOLD_SQL = _alerts_sql(
+    "SELECT CAST('1000000000000000000000' AS DECIMAL(38,0)) AS percentile_value",
+    "CAST(99.99 AS DECIMAL(4,2))",
+)
+
+LABELED_LARGE_TRANSACTIONS_SQL = f"""
+WITH a AS ({LARGE_TRANSACTION_ALERTS_SQL}), d AS ({LABEL_DIMENSION_SQL})
+SELECT type, hash, nonce, transaction_index, from_address,
+       coalesce(f.label, 'unknown') AS from_address_label, to_address,
+       coalesce(r.label, 'unknown') AS to_address_label, value, gas, gas_price, input,
+       receipt_cumulative_gas_used, receipt_gas_used, receipt_contract_address, receipt_root,
+       receipt_status, block_number, block_hash, block_timestamp, percentile, percentile_value,
+       percentile_period_days, percentile_period_blocks
+FROM a LEFT JOIN d f ON a.from_address = f.address LEFT JOIN d r ON a.to_address = r.address
+"""
+
+REPLAYED_LARGE_TRANSACTION_ALERTS_SQL = f"""
+WITH t AS ({INGEST_TRANSACTIONS_SQL}), th AS ({THRESHOLD_REFRESH_SQL})
+SELECT {_ALERT_COLUMNS}, CAST(99.99 AS DECIMAL(4,2)) AS percentile, th.percentile_value,
+       CAST(7 AS BIGINT) AS percentile_period_days, CAST(38261 AS BIGINT) AS percentile_period_blocks
+FROM t JOIN th ON th.effective_at = to_timestamp(floor(epoch(t.publish_time) / 43200) * 43200)
+WHERE t.value IS NOT NULL AND t.value > th.percentile_value
+"""
+
+_HISTORY_DAY_INSTANTS = """
+SELECT CAST(d AS TIMESTAMP) AT TIME ZONE 'UTC' AS as_of FROM (
+  SELECT unnest(generate_series(
+    min(CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE)),
+    max(CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE)), INTERVAL 1 DAY)) AS d
+  FROM chain_transactions)
+"""
+
+HISTORICAL_LARGE_TRANSACTIONS_SQL = f"""
+WITH {_percentile_sql(_scheduled_rows_sql(_HISTORY_DAY_INSTANTS), "g", 9999000000)}
+SELECT h.hash, h.block_timestamp, h.value, result.percentile_value
+FROM chain_transactions h JOIN result
+  ON result.grp = CAST(CAST(h.block_timestamp AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'
+WHERE h.value IS NOT NULL AND h.value > result.percentile_value
+"""
