@@ -32,10 +32,17 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def stream_messages(
     spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The message feed as an unbounded stream with the fixed message schema."""
+    """The message feed as an unbounded stream with the fixed message schema.
+
+    ``path`` is normally a folder that the bus writer keeps adding files to. A single file is
+    streamed as its folder restricted to that file name.
+    """
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.load(path)
 
 
