@@ -36,7 +36,7 @@ from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_json
 from ledgerflow.schemas import AMOUNT, FLOW_SCHEMA
 from ledgerflow.sources import read_labels
-from ledgerflow.streaming.ingest_stream import stream_accepted
+from ledgerflow.streaming.ingest_stream import accepted_only, stream_judged
 
 PAIR = flows.PAIR
 MICROS = flows.MICROS
@@ -62,9 +62,11 @@ def _windowed_rows(
 
 def _labeled_stream(spark: SparkSession, table_dir: str, labels_path: str, fmt: str,
                     max_files_per_trigger: int | None, publish_watermark: str | None = None) -> DataFrame:
-    accepted = stream_accepted(spark, table_dir, max_files_per_trigger)
+    judged = stream_judged(spark, table_dir, max_files_per_trigger)
     if publish_watermark is not None:
-        accepted = accepted.withWatermark("publish_time", publish_watermark)
+        # Every message, rejected or not, advances the publish-time clock.
+        judged = judged.withWatermark("publish_time", publish_watermark)
+    accepted = accepted_only(judged)
     dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
     rows = accepted.select("publish_time", "event_time", "from_address", "to_address", "value")
     return flows.countable_rows(label_ops.enrich_labels(rows, dimension))

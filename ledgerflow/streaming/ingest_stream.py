@@ -78,6 +78,20 @@ def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
     return table.where(F.col("outcome") == REJECTED).select("item_id", "publish_time", "payload", "reason")
 
 
+def stream_judged(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every deduplicated message, accepted or rejected, as a stream: the feed's own clock."""
+    reader = spark.readStream.schema(JUDGED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table_dir)
+
+
+def accepted_only(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == ACCEPTED).select(
+        "item_id", "publish_time", "event_time", *TRANSACTION_COLUMNS
+    )
+
+
 def stream_accepted(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed transaction table as a stream, for downstream queries.
 
@@ -85,12 +99,7 @@ def stream_accepted(spark: SparkSession, table_dir: str, max_files_per_trigger:
     at once, and a downstream batch should take whole commits so that its publish-time order
     follows the feed's.
     """
-    reader = spark.readStream.schema(JUDGED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_dir).where(F.col("outcome") == ACCEPTED).select(
-        "item_id", "publish_time", "event_time", *TRANSACTION_COLUMNS
-    )
+    return accepted_only(stream_judged(spark, table_dir, max_files_per_trigger))
 
 
 def read_deduplicated(spark: SparkSession, table_dir: str) -> DataFrame:
