@@ -10,7 +10,7 @@ partial sum per slice and map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import floor_div, iso_second
@@ -123,42 +123,74 @@ def first_report_volume(
 ) -> DataFrame:
     """Volume each window and pair would report once, ``delay`` after its first publish time.
 
-    A row is dropped from a window when published at or after the window's end plus the
-    lateness. Of the remaining rows, a window and pair sums those published before its earliest
-    remaining publish time plus the delay.
+    A row counts in window ``j`` of its pair when published before the window's end plus the
+    lateness (``close_j``) and before the window's earliest such publish time plus the delay.
+    Both conditions are one bound on the row's publish time, ``cut_j = min(first_j + delay,
+    close_j)``, so:
 
-    The earliest publish time per window and pair is itself a slice-first aggregate. Rows are
-    then fanned out to their windows only to compare each publish time with that group minimum,
-    and summed again with map-side combining.
+    1. the earliest publish time per slice and pair (a map-side combined aggregate) fans out to
+       the slice's windows, giving ``first_j`` and ``cut_j`` per window and pair;
+    2. each window asks each of its slices for the sum of values published before ``cut_j``:
+       the questions are merged with the rows of that slice and pair, ordered by publish time,
+       and a running sum answers all of them in one pass;
+    3. the answers are summed per window and pair.
+
+    Rows are shuffled once, by slice and pair, instead of once per window they fall in; only
+    the per-slice minima and the questions, one per window and slice, fan out.
     """
     per_row = _check_window(size_seconds, slide_seconds)
-    second = F.unix_seconds(F.col("event_time"))
-    slice_ix = floor_div(second, slide_seconds)
-    cutoff = F.unix_micros(F.col("publish_time")) - F.lit((size_seconds + lateness_seconds) * MICROS)
-    first_ix = F.greatest(slice_ix - F.lit(per_row - 1), floor_div(cutoff, slide_seconds * MICROS) + 1)
+    slide_us = slide_seconds * MICROS
     keyed = rows.select(
-        slice_ix.alias("slice_ix"),
-        first_ix.alias("first_ix"),
+        floor_div(F.unix_seconds(F.col("event_time")), slide_seconds).alias("slice_ix"),
         F.unix_micros(F.col("publish_time")).alias("publish_us"),
         *PAIR,
         "value",
-    ).where(F.col("first_ix") <= F.col("slice_ix"))
-
-    earliest = (
-        keyed.groupBy("slice_ix", "first_ix", *PAIR)
-        .agg(F.min("publish_us").alias("publish_us"))
-        .select(F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *PAIR, "publish_us")
-        .groupBy("window_ix", *PAIR)
-        .agg(F.min("publish_us").alias("first_publish_us"))
     )
-    expanded = keyed.select(
-        F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *PAIR, "publish_us", "value"
+    earliest = keyed.groupBy("slice_ix", *PAIR).agg(F.min("publish_us").alias("slice_first_us"))
+    close_us = (F.col("window_ix") * F.lit(slide_us)) + F.lit((size_seconds + lateness_seconds) * MICROS)
+    spans = earliest.select(
+        "slice_ix",
+        *PAIR,
+        "slice_first_us",
+        F.explode(F.sequence(F.col("slice_ix") - F.lit(per_row - 1), F.col("slice_ix"))).alias("window_ix"),
+    ).where(F.col("slice_first_us") < close_us)
+    cuts = (
+        spans.groupBy("window_ix", *PAIR)
+        .agg(F.min("slice_first_us").alias("first_us"))
+        .select(
+            "window_ix",
+            *PAIR,
+            F.least(F.col("first_us") + F.lit(delay_seconds * MICROS), close_us).alias("cut_us"),
+        )
+    )
+    questions = spans.select("slice_ix", "window_ix", *PAIR).join(cuts, ["window_ix", *PAIR]).select(
+        "slice_ix",
+        *PAIR,
+        F.col("cut_us").alias("at_us"),
+        F.lit(0).alias("kind"),
+        F.col("window_ix"),
+        F.lit(None).cast("decimal(38,0)").alias("value"),
+    )
+    facts = keyed.select(
+        "slice_ix",
+        *PAIR,
+        F.col("publish_us").alias("at_us"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("bigint").alias("window_ix"),
+        "value",
+    )
+    before = Window.partitionBy("slice_ix", *PAIR).orderBy("at_us", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    answered = (
+        facts.unionByName(questions)
+        .withColumn("running", F.sum("value").over(before))
+        .where(F.col("kind") == 0)
     )
     summed = (
-        expanded.join(earliest, ["window_ix", *PAIR])
-        .where(F.col("publish_us") < F.col("first_publish_us") + F.lit(delay_seconds * MICROS))
-        .groupBy("window_ix", *PAIR)
-        .agg(F.sum("value").alias("volume"))
+        answered.groupBy("window_ix", *PAIR)
+        .agg(F.sum("running").alias("volume"), F.count("running").alias("answered"))
+        .where(F.col("answered") > 0)
     )
     return summed.select(
         (F.col("window_ix") * F.lit(slide_seconds)).alias("window_start"),

@@ -24,10 +24,14 @@ def _first_delivery_fn(horizon_ms: int | None):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        parts = list(batches)
+        if state.exists:
             return
-        rows = rows.sort_values(["publish_time", "payload"], kind="stable").head(1)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if rows.empty:
+            return
+        if len(rows) > 1:
+            rows = rows.sort_values(["publish_time", "payload"], kind="stable").head(1)
         first_ms = int(pd.Timestamp(rows["publish_time"].iloc[0]).value // 1_000_000)
         state.update((first_ms,))
         if horizon_ms is not None:
@@ -37,17 +41,35 @@ def _first_delivery_fn(horizon_ms: int | None):
     return first_delivery
 
 
-def dedup_stream(messages: DataFrame, horizon_seconds: int | None = None) -> DataFrame:
+def dedup_stream(
+    messages: DataFrame, horizon_seconds: int | None = None, earliest_in_batch: bool = True
+) -> DataFrame:
     """Drop redeliveries on a stream of messages.
 
     Seen ids live in the query's checkpointed state. With ``horizon_seconds`` unset an id is
     remembered for the whole stream; with it set (the stream then needs a watermark on
     ``publish_time``) an id is forgotten once the watermark is that far past its first
     delivery, which bounds the state. Rows without an id bypass the state and all stay.
+
+    ``earliest_in_batch=True`` keeps, among copies of a new id arriving in the same
+    micro-batch, the earliest publish time (ties: smallest payload), as the batch job does.
+    That choice needs per-id Python state (``applyInPandasWithState``), about a millisecond of
+    core time per id. ``False`` uses Spark's own deduplication, all on the JVM with only ids in
+    state, which keeps one arbitrary copy of a new id within a micro-batch; redeliveries carry
+    the same payload, so only the retained publish time can differ.
     """
+    with_id = messages.where(F.col("item_id").isNotNull())
+    if not earliest_in_batch:
+        if horizon_seconds is None:
+            kept = with_id.dropDuplicates(["item_id"])
+        else:
+            kept = with_id.dropDuplicatesWithinWatermark(["item_id"])
+        without_id = messages.where(F.col("item_id").isNull())
+        return kept.select(*MESSAGE_SCHEMA.fieldNames()).unionByName(
+            without_id.select(*MESSAGE_SCHEMA.fieldNames())
+        )
     horizon_ms = None if horizon_seconds is None else int(horizon_seconds) * 1000
     timeout = GroupStateTimeout.NoTimeout if horizon_ms is None else GroupStateTimeout.EventTimeTimeout
-    with_id = messages.where(F.col("item_id").isNotNull())
     kept = with_id.groupBy("item_id").applyInPandasWithState(
         _first_delivery_fn(horizon_ms), MESSAGE_SCHEMA, SEEN_STATE, "append", timeout
     )

@@ -35,8 +35,8 @@ JUDGED_SCHEMA = T.StructType(
 
 
 def judged_stream(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW,
-                  dedup_horizon_seconds: int | None = None) -> DataFrame:
-    parsed = parse_messages(dedup_stream(messages, dedup_horizon_seconds), allowed_skew)
+                  dedup_horizon_seconds: int | None = None, earliest_in_batch: bool = True) -> DataFrame:
+    parsed = parse_messages(dedup_stream(messages, dedup_horizon_seconds, earliest_in_batch), allowed_skew)
     outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     return parsed.withColumn("outcome", outcome).select(*JUDGED_SCHEMA.fieldNames())
 
@@ -50,12 +50,17 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = 1,
     trigger: dict | None = None,
     dedup_horizon_seconds: int | None = None,
+    earliest_in_batch: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest query; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    """Start the ingest query; ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+    See :func:`ledgerflow.streaming.dedup.dedup_stream` for ``earliest_in_batch``: ``False``
+    keeps deduplication entirely on the JVM for high-volume feeds.
+    """
     source = stream_messages(spark, messages_path, fmt, max_files_per_trigger)
     if dedup_horizon_seconds is not None:
         source = source.withWatermark("publish_time", "0 seconds")
-    judged = judged_stream(source, dedup_horizon_seconds=dedup_horizon_seconds)
+    judged = judged_stream(source, dedup_horizon_seconds=dedup_horizon_seconds, earliest_in_batch=earliest_in_batch)
     writer = (
         judged.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(checkpoint_dir, "ingest"))

@@ -124,3 +124,15 @@ def test_alert_stream_equals_replay(spark, streamed):
     )
     thresholds = spark.read.parquet(os.path.join(output, "thresholds"))
     assert thresholds.count() == thresholds.select("effective_at").distinct().count()
+
+
+def test_jvm_dedup_mode_keeps_one_copy_per_id(spark, feed):
+    base, source, pieces = feed
+    table_dir = str(base / "ingested_jvm")
+    checkpoints = str(base / "checkpoints_jvm")
+    run(ingest_stream.start_ingest_stream(spark, str(source), table_dir, checkpoints, earliest_in_batch=False))
+    got = ingest_stream.read_deduplicated(spark, table_dir)
+    expected = ingest_jobs.dedup_messages(spark, tables(SCALE))
+    assert got.count() == expected.count()
+    by_id = {r["item_id"]: r["payload"] for r in got.collect() if r["item_id"] is not None}
+    assert by_id == {r["item_id"]: r["payload"] for r in expected.collect() if r["item_id"] is not None}
