@@ -114,11 +114,19 @@ def _interpolate(n: int, fraction: Decimal, lo: Decimal, hi: Decimal) -> Decimal
         return Decimal(int(exact))
 
 
+def _first_histogram(keyed: DataFrame) -> DataFrame:
+    """Count, min and max per time segment and first-level bucket; small and reused."""
+    return keyed.groupBy("seg", F.lit("").alias("prefix"), F.substring("key", 1, FIRST_BUCKET_CHARS).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+
+
 def _select(
     spark: SparkSession,
     keyed: DataFrame,
     membership: DataFrame | None,
     targets: list[_Target],
+    first_histogram: DataFrame | None = None,
 ) -> dict[tuple[int, str], Decimal]:
     """Values at the wanted ranks, by histogram passes over ``keyed(seg, key, value)``.
 
@@ -142,9 +150,12 @@ def _select(
         if prefix_len:
             prefixes = cands.select("prefix").distinct()
             rows = rows.join(F.broadcast(prefixes), "prefix")
-        per_segment = rows.groupBy("seg", "prefix", "bucket").agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("value").alias("low"), F.max("value").alias("high")
-        )
+        if prefix_len == 0 and first_histogram is not None:
+            per_segment = first_histogram
+        else:
+            per_segment = rows.groupBy("seg", "prefix", "bucket").agg(
+                F.count(F.lit(1)).alias("cnt"), F.min("value").alias("low"), F.max("value").alias("high")
+            )
         if membership is not None:
             per_group = per_segment.join(F.broadcast(membership), "seg")
         else:
@@ -186,8 +197,8 @@ def _select(
     return found
 
 
-def _counts(spark: SparkSession, keyed: DataFrame, membership: DataFrame | None) -> dict[int, int]:
-    per_segment = keyed.groupBy("seg").agg(F.count(F.lit(1)).alias("cnt"))
+def _counts(spark: SparkSession, histogram: DataFrame, membership: DataFrame | None) -> dict[int, int]:
+    per_segment = histogram.groupBy("seg").agg(F.sum("cnt").alias("cnt"))
     if membership is None:
         return {0: sum(r["cnt"] for r in per_segment.collect())}
     rows = per_segment.join(F.broadcast(membership), "seg").groupBy("grp").agg(F.sum("cnt").alias("cnt"))
@@ -197,6 +208,7 @@ def _counts(spark: SparkSession, keyed: DataFrame, membership: DataFrame | None)
 def _percentiles(
     spark: SparkSession,
     keyed: DataFrame,
+    histogram: DataFrame,
     membership: DataFrame | None,
     groups: list[int],
     percentile,
@@ -205,7 +217,7 @@ def _percentiles(
 ) -> dict[int, Decimal]:
     fraction = fraction_of(percentile)
     tolerance = None if rank_error is None else Decimal(str(rank_error))
-    counts = _counts(spark, keyed, membership)
+    counts = _counts(spark, histogram, membership)
     targets = []
     for g in groups:
         n = counts.get(g, 0)
@@ -215,7 +227,7 @@ def _percentiles(
             continue
         for name, (a, b) in _ranks(n, fraction, tolerance).items():
             targets.append(_Target(g, name, a, b))
-    values = _select(spark, keyed, membership, targets)
+    values = _select(spark, keyed, membership, targets, histogram)
     out = {}
     for g in groups:
         n = counts.get(g, 0)
@@ -248,7 +260,11 @@ def trailing_percentile(
     ``[floor((f - e)(n - 1)), ceil((f + e)(n - 1))]`` instead of the exact interpolation.
     """
     keyed = _keyed(trailing_rows(history, as_of, days), F.lit(0).cast("long"))
-    return _percentiles(spark, keyed, None, [0], percentile, rank_error, "error")[0]
+    histogram = _first_histogram(keyed).persist()
+    try:
+        return _percentiles(spark, keyed, histogram, None, [0], percentile, rank_error, "error")[0]
+    finally:
+        histogram.unpersist()
 
 
 def scheduled_percentiles(
@@ -289,7 +305,8 @@ def scheduled_percentiles(
 
     # Segments to the as-ofs covering them: a >= seg + period and a < start of (date(seg) + days).
     asof_rows = spark.createDataFrame([(s, i) for s, i in index.items()], "as_of_sec long, grp long")
-    segs = keyed.select("seg").distinct()
+    histogram = _first_histogram(keyed).persist()
+    segs = histogram.select("seg").distinct()
     day_start = floor_div(F.col("seg"), DAY_SECONDS) * F.lit(DAY_SECONDS)
     lo = F.greatest(F.col("seg") + F.lit(period_seconds), F.lit(first))
     hi = F.least(day_start + F.lit(days * DAY_SECONDS - period_seconds), F.lit(last))
@@ -299,8 +316,13 @@ def scheduled_percentiles(
         .join(F.broadcast(asof_rows), "as_of_sec")
         .select("seg", "grp")
     )
-    membership = spark.createDataFrame(membership.collect(), "seg long, grp long")
-    found = _percentiles(spark, keyed, membership, list(index.values()), percentile, rank_error, on_empty)
+    try:
+        membership = spark.createDataFrame(membership.collect(), "seg long, grp long")
+        found = _percentiles(
+            spark, keyed, histogram, membership, list(index.values()), percentile, rank_error, on_empty
+        )
+    finally:
+        histogram.unpersist()
     return {
         dt.datetime.fromtimestamp(s, dt.timezone.utc): found[i]
         for s, i in index.items()
