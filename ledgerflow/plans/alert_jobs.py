@@ -211,3 +211,11 @@ def run_alert_job(
         return paths
     finally:
         parsed.unpersist()
+
+
+def alert_counts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per block date and sender label, how many alerts the default job raised and their value."""
+    alerts = labeled_large_transactions(spark, tables_dir)
+    return alerts.groupBy(
+        F.to_date(F.timestamp_seconds("block_timestamp")).alias("day"), "from_address_label"
+    ).agg(F.count(F.lit(1)).alias("alerts"), F.sum("value").cast("decimal(38,0)").alias("volume"))

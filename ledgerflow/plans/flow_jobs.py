@@ -148,3 +148,18 @@ def run_flow_volume_job(
         return paths
     finally:
         parsed.unpersist()
+
+
+def unlabelled_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event date, counted transactions and value, and the part with an unlabelled
+    sender or receiver, to show where labelling work would add the most."""
+    rows = labeled_feed(spark, tables_dir)
+    unlabelled = (F.col("from_address_label") == F.lit(label_ops.UNKNOWN_LABEL)) | (
+        F.col("to_address_label") == F.lit(label_ops.UNKNOWN_LABEL)
+    )
+    return rows.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("value").cast("decimal(38,0)").alias("volume"),
+        F.count_if(unlabelled).alias("unlabelled_transactions"),
+        F.coalesce(F.sum(F.when(unlabelled, F.col("value"))), F.lit(0)).cast("decimal(38,0)").alias("unlabelled_volume"),
+    )

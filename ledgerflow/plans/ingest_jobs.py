@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import ingest as ops
 from ledgerflow.operators import labels as label_ops
@@ -64,3 +65,11 @@ def labeled_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "value",
         "block_number",
     )
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per publish hour and reason, to watch the feed's health."""
+    rejects = load_ingested(spark, tables_dir).rejects
+    return rejects.groupBy(F.date_trunc("hour", "publish_time").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )

@@ -349,3 +349,25 @@ FROM chain_transactions h JOIN result
   ON result.grp = CAST(CAST(h.block_timestamp AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'
 WHERE h.value IS NOT NULL AND h.value > result.percentile_value
 """
+
+REJECT_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, reason,
+       count(*) AS messages
+FROM ({MESSAGE_REJECTS_SQL}) GROUP BY ALL
+"""
+
+UNLABELLED_SHARE_SQL = f"""
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS transactions,
+       CAST(sum(value) AS DECIMAL(38,0)) AS volume,
+       count(*) FILTER (WHERE from_address_label = 'unknown' OR to_address_label = 'unknown')
+         AS unlabelled_transactions,
+       CAST(coalesce(sum(value) FILTER (WHERE from_address_label = 'unknown' OR to_address_label = 'unknown'), 0)
+            AS DECIMAL(38,0)) AS unlabelled_volume
+FROM ({_COUNTED_SQL}) GROUP BY ALL
+"""
+
+ALERT_COUNTS_BY_LABEL_SQL = f"""
+SELECT CAST(to_timestamp(block_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, from_address_label,
+       count(*) AS alerts, CAST(sum(value) AS DECIMAL(38,0)) AS volume
+FROM ({LABELED_LARGE_TRANSACTIONS_SQL}) GROUP BY ALL
+"""

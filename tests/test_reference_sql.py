@@ -34,6 +34,9 @@ CASES = [
     (alert_jobs.alerts_p99, sql.ALERTS_P99_SQL),
     (alert_jobs.replayed_large_transaction_alerts, sql.REPLAYED_LARGE_TRANSACTION_ALERTS_SQL),
     (alert_jobs.historical_large_transactions, sql.HISTORICAL_LARGE_TRANSACTIONS_SQL),
+    (ingest_jobs.reject_summary, sql.REJECT_SUMMARY_SQL),
+    (flow_jobs.unlabelled_share, sql.UNLABELLED_SHARE_SQL),
+    (alert_jobs.alert_counts_by_label, sql.ALERT_COUNTS_BY_LABEL_SQL),
 ]
 
 
