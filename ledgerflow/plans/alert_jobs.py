@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import floor_div
 from ledgerflow.operators import alerts as alert_ops
+from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators import percentiles as pct
 from ledgerflow.operators.audit import audit_lines
@@ -19,7 +20,7 @@ from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
 from ledgerflow.plans.ingest_jobs import load_dimension, load_ingested
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.session import use_job_settings
-from ledgerflow.sources import read_messages, read_transactions, table_path
+from ledgerflow.sources import read_history, read_messages, read_transactions, table_path
 from ledgerflow.sources.tables import HISTORY, MESSAGES
 
 DEFAULT_FIXED_THRESHOLD = Decimal(10) ** 21
@@ -191,8 +192,6 @@ def run_alert_job(
     Outputs under ``output_dir``: ``messages`` (JSON lines), ``audit`` (lines prefixed
     ``LargeTransactionMessage: ``) and ``rejects``.
     """
-    from ledgerflow.operators import ingest as ingest_ops
-    from ledgerflow.sources import read_history
 
     use_job_settings(spark)
     threshold = pct.trailing_percentile(spark, read_history(spark, history_path, fmt), pct.utc_instant(as_of), percentile, days)
@@ -219,3 +218,43 @@ def alert_counts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.groupBy(
         F.to_date(F.timestamp_seconds("block_timestamp")).alias("day"), "from_address_label"
     ).agg(F.count(F.lit(1)).alias("alerts"), F.sum("value").cast("decimal(38,0)").alias("volume"))
+
+
+def run_replayed_alerts_job(
+    spark: SparkSession,
+    messages_path: str,
+    history_path: str,
+    output_dir: str,
+    percentile=alert_ops.DEFAULT_PERCENTILE,
+    days: int = alert_ops.DEFAULT_PERIOD_DAYS,
+    period_seconds: int = th.REFRESH_SECONDS,
+    fmt: str = "parquet",
+) -> dict[str, str]:
+    """Backfill of the live alert job: writes the thresholds used and the alert JSON lines."""
+
+    use_job_settings(spark)
+    messages = read_messages(spark, messages_path, fmt)
+    instants = th.refresh_instants(spark, messages, period_seconds)
+    thresholds = th.refresh_thresholds(
+        spark, read_history(spark, history_path, fmt), instants, percentile, days, period_seconds
+    )
+    paths = {name: os.path.join(output_dir, name) for name in ("thresholds", "messages")}
+    thresholds.write.mode("overwrite").parquet(paths["thresholds"])
+    stored = spark.read.parquet(paths["thresholds"])
+    accepted = ingest_ops.ingest(messages).accepted.withColumn(
+        "effective_at",
+        F.timestamp_seconds(floor_div(F.unix_seconds("publish_time"), period_seconds) * F.lit(period_seconds)),
+    )
+    alerts = alert_ops.alert_records(accepted.join(F.broadcast(stored), "effective_at"), F.col("percentile_value"), percentile, days)
+    alert_ops.alert_json(alerts).write.mode("overwrite").text(paths["messages"])
+    return paths
+
+
+def run_export_job(spark: SparkSession, history_path: str, output_dir: str, fmt: str = "parquet") -> str:
+    """Write every warehouse row as one feed message per line, for replays and backfills."""
+    use_job_settings(spark)
+    path = os.path.join(output_dir, "messages")
+    export_transactions(read_transactions(spark, history_path, fmt)).select("payload").write.mode(
+        "overwrite"
+    ).text(path)
+    return path

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import compact_json
 from ledgerflow.operators import flows
+from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
+from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.ingest_jobs import load_dimension, load_ingested
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import read_labels, read_messages, read_transactions, table_path
@@ -123,8 +125,6 @@ def run_flow_volume_job(
     Outputs under ``output_dir``: ``messages`` (one JSON line per flow row), ``audit`` (each
     line prefixed ``Window: ``), ``rejects`` (parquet) and ``flows`` (parquet, by day).
     """
-    from ledgerflow.operators import ingest as ingest_ops
-    from ledgerflow.operators.audit import audit_lines
 
     use_job_settings(spark)
     parsed = ingest_ops.parse_messages(ingest_ops.dedup_messages(read_messages(spark, messages_path, fmt)))
@@ -163,3 +163,49 @@ def unlabelled_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(unlabelled).alias("unlabelled_transactions"),
         F.coalesce(F.sum(F.when(unlabelled, F.col("value"))), F.lit(0)).cast("decimal(38,0)").alias("unlabelled_volume"),
     )
+
+
+def _write_by_day(records: DataFrame, path: str) -> str:
+    records.withColumn("day", F.substring("timestamp", 1, 10)).write.mode("overwrite").partitionBy("day").parquet(path)
+    return path
+
+
+def run_history_flow_job(
+    spark: SparkSession,
+    history_path: str,
+    labels_path: str,
+    output_dir: str,
+    size_seconds: int = flows.DEFAULT_SIZE_SECONDS,
+    slide_seconds: int = flows.DEFAULT_SLIDE_SECONDS,
+    fmt: str = "parquet",
+) -> str:
+    """Backfill sliding-window label-pair volume over the warehouse history, written by day."""
+    use_job_settings(spark)
+    history = spark.read.format(fmt).load(history_path).select(
+        F.col("block_timestamp").cast("timestamp").alias("event_time"),
+        "from_address",
+        "to_address",
+        F.col("value").cast("decimal(38,0)").alias("value"),
+    )
+    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    rows = flows.countable_rows(label_ops.enrich_labels(history, dimension), future_tolerance_seconds=None)
+    records = flows.flow_records(flows.window_volume(rows, size_seconds, slide_seconds), size_seconds)
+    return _write_by_day(records, os.path.join(output_dir, "history_flows"))
+
+
+def run_flow_replay_job(
+    spark: SparkSession,
+    messages_path: str,
+    labels_path: str,
+    output_dir: str,
+    lateness_seconds: int = flows.DEFAULT_LATENESS_SECONDS,
+    fmt: str = "parquet",
+) -> str:
+    """Backfill the live job's final totals, keyed by timestamp and label pair, written by day."""
+
+    use_job_settings(spark)
+    accepted = ingest_ops.ingest(read_messages(spark, messages_path, fmt)).accepted
+    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    rows = flows.countable_rows(label_ops.enrich_labels(accepted, dimension))
+    records = flows.flow_records(flows.window_volume(rows, lateness_seconds=lateness_seconds))
+    return _write_by_day(records, os.path.join(output_dir, "flow_replay"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +75,18 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.groupBy(F.date_trunc("hour", "publish_time").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("messages")
     )
+
+
+def run_ingest_job(spark: SparkSession, messages_path: str, output_dir: str, fmt: str = "parquet") -> dict[str, str]:
+    """Batch ingest: writes the typed transaction table (by event date) and the reject table."""
+    use_job_settings(spark)
+    parsed = ops.parse_messages(ops.dedup_messages(read_messages(spark, messages_path, fmt))).persist()
+    try:
+        paths = {"transactions": os.path.join(output_dir, "transactions"), "rejects": os.path.join(output_dir, "rejects")}
+        ops.accepted_rows(parsed).withColumn("day", F.to_date("event_time")).write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(paths["transactions"])
+        ops.rejected_rows(parsed).write.mode("overwrite").parquet(paths["rejects"])
+        return paths
+    finally:
+        parsed.unpersist()
