@@ -85,7 +85,10 @@ def parse_messages(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW
     text fields, so quoted numbers and over-wide integers keep their exact digits.
     """
     j = F.from_json(F.col("payload"), PAYLOAD_TEXT_SCHEMA, JSON_OPTIONS)
-    df = messages.withColumn("j", j)
+    # The parsed struct comes out of a one-element generator. Filters on the accept/reject
+    # outcome then stay above it instead of being pushed down with the parse inlined into
+    # them, which would parse every payload twice.
+    df = messages.select("item_id", "publish_time", "payload", F.explode(F.array(j)).alias("j"))
 
     not_object = F.col("j").isNull() | F.col(f"j.{CORRUPT_COLUMN}").isNotNull()
 

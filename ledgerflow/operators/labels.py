@@ -36,12 +36,13 @@ def label_dimension(labels: DataFrame) -> DataFrame:
     grouped = clean_labels(labels).groupBy("address").agg(
         F.min("label").alias("low"), F.max("label").alias("high")
     )
-    label = F.when(
-        F.col("low") == F.col("high"), F.col("low")
-    ).otherwise(
-        F.raise_error(F.concat(F.lit("conflicting labels for address "), F.col("address")))
-    )
-    return grouped.select("address", label.cast("string").alias("label"))
+    # The check is a filter, not a projected column, so it runs even when a query reads no
+    # label at all (a count, or a join that only needs the addresses).
+    consistent = F.when(
+        F.col("low") != F.col("high"),
+        F.raise_error(F.concat(F.lit("conflicting labels for address "), F.col("address"))),
+    ).otherwise(F.lit(True))
+    return grouped.where(consistent.cast("boolean")).select("address", F.col("low").alias("label"))
 
 
 def enrich_labels(transactions: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -35,3 +35,9 @@ def test_enrichment_replaces_and_defaults(spark):
     assert got[(A.upper(), None)] == ("unknown", "unknown")
     assert got[(C, A)] == ("unknown", "hot")
     assert len(out) == 3
+
+
+def test_dimension_conflict_fails_even_for_a_count(spark):
+    rows = [(A, "x"), (A, "y"), (B, "z")]
+    with pytest.raises(Exception, match="conflicting labels for address"):
+        labels.label_dimension(labels_df(spark, rows)).count()
