@@ -1,8 +1,9 @@
 """Address labels: clean the table, build a one-label-per-address dimension, enrich transactions.
 
-The dimension is joined, never collected: Spark's adaptive execution turns the join into a
-broadcast when the label table's measured size is under the broadcast threshold and keeps a
-sort-merge join, with skew splitting, beyond it.
+The dimension is joined, never collected. Batch jobs first measure it (rows and string bytes,
+one small aggregate) and broadcast it only when that measured size is within a limit; beyond
+it the joins stay sort-merge joins, whose hot keys (an exchange wallet sending a large share of
+all transactions) adaptive execution splits across tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 
 UNKNOWN_LABEL = "unknown"
 
+# Largest measured dimension that is broadcast to every executor.
+DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Per-row allowance on top of the string bytes for the in-memory row layout.
+ROW_OVERHEAD_BYTES = 48
+
 
 def clean_labels(labels: DataFrame) -> DataFrame:
     """Rows whose address and label are both non-null and non-empty.
@@ -45,6 +51,22 @@ def label_dimension(labels: DataFrame) -> DataFrame:
     return grouped.where(consistent.cast("boolean")).select("address", F.col("low").alias("label"))
 
 
+def measured_bytes(dimension: DataFrame) -> int:
+    """Size of the dimension in memory: string bytes plus a fixed allowance per row."""
+    row = dimension.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length("address") + F.octet_length("label")), F.lit(0)).alias("text"),
+    ).first()
+    return int(row["text"]) + ROW_OVERHEAD_BYTES * int(row["rows"])
+
+
+def sized_dimension(dimension: DataFrame, limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """The dimension marked for broadcast when its measured size is within ``limit_bytes``."""
+    if limit_bytes is None or measured_bytes(dimension) > limit_bytes:
+        return dimension
+    return F.broadcast(dimension)
+
+
 def enrich_labels(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Replace ``from_address_label`` and ``to_address_label`` by dimension lookups.
 

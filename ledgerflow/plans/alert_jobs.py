@@ -17,7 +17,7 @@ from ledgerflow.operators import percentiles as pct
 from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans import threshold_jobs as th
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
-from ledgerflow.plans.ingest_jobs import load_dimension, load_ingested
+from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import read_history, read_messages, read_transactions, table_path
@@ -78,7 +78,7 @@ def labeled_large_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     threshold = _threshold(spark, tables_dir, alert_ops.DEFAULT_PERCENTILE, alert_ops.DEFAULT_PERIOD_DAYS, th.DEFAULT_AS_OF)
     accepted = load_ingested(spark, tables_dir).accepted
     alerts = alert_ops.alert_records(accepted, F.lit(threshold).cast("decimal(38,0)"))
-    return label_ops.enrich_labels(alerts, load_dimension(spark, tables_dir))
+    return label_ops.enrich_labels(alerts, lookup_dimension(spark, tables_dir))
 
 
 def replayed_large_transaction_alerts(

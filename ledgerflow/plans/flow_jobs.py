@@ -12,7 +12,7 @@ from ledgerflow.operators import flows
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators.audit import audit_lines
-from ledgerflow.plans.ingest_jobs import load_dimension, load_ingested
+from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import read_labels, read_messages, read_transactions, table_path
 from ledgerflow.sources.tables import HISTORY, LABELS, MESSAGES
@@ -25,7 +25,7 @@ def labeled_feed(spark: SparkSession, tables_dir: str, keep_null_values: bool =
     accepted = load_ingested(spark, tables_dir).accepted.select(
         "publish_time", "event_time", "from_address", "to_address", "value"
     )
-    enriched = label_ops.enrich_labels(accepted, load_dimension(spark, tables_dir))
+    enriched = label_ops.enrich_labels(accepted, lookup_dimension(spark, tables_dir))
     return flows.countable_rows(enriched, keep_null_values=keep_null_values)
 
 
@@ -86,7 +86,7 @@ def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "to_address",
         F.col("value").cast("decimal(38,0)").alias("value"),
     )
-    dimension = label_ops.label_dimension(read_labels(spark, table_path(tables_dir, LABELS)))
+    dimension = label_ops.sized_dimension(label_ops.label_dimension(read_labels(spark, table_path(tables_dir, LABELS))))
     enriched = label_ops.enrich_labels(history, dimension)
     return flows.countable_rows(enriched, future_tolerance_seconds=None)
 
@@ -132,7 +132,7 @@ def run_flow_volume_job(
     try:
         rejects = ingest_ops.rejected_rows(parsed)
         accepted = ingest_ops.accepted_rows(parsed)
-        dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+        dimension = label_ops.sized_dimension(label_ops.label_dimension(read_labels(spark, labels_path, fmt)))
         rows = flows.countable_rows(label_ops.enrich_labels(accepted, dimension))
         records = flows.flow_records(flows.window_volume(rows, size_seconds, slide_seconds), size_seconds)
         paths = {name: os.path.join(output_dir, name) for name in ("flows", "messages", "audit", "rejects")}
@@ -187,7 +187,7 @@ def run_history_flow_job(
         "to_address",
         F.col("value").cast("decimal(38,0)").alias("value"),
     )
-    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    dimension = label_ops.sized_dimension(label_ops.label_dimension(read_labels(spark, labels_path, fmt)))
     rows = flows.countable_rows(label_ops.enrich_labels(history, dimension), future_tolerance_seconds=None)
     records = flows.flow_records(flows.window_volume(rows, size_seconds, slide_seconds), size_seconds)
     return _write_by_day(records, os.path.join(output_dir, "history_flows"))
@@ -205,7 +205,7 @@ def run_flow_replay_job(
 
     use_job_settings(spark)
     accepted = ingest_ops.ingest(read_messages(spark, messages_path, fmt)).accepted
-    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    dimension = label_ops.sized_dimension(label_ops.label_dimension(read_labels(spark, labels_path, fmt)))
     rows = flows.countable_rows(label_ops.enrich_labels(accepted, dimension))
     records = flows.flow_records(flows.window_volume(rows, lateness_seconds=lateness_seconds))
     return _write_by_day(records, os.path.join(output_dir, "flow_replay"))

@@ -24,6 +24,11 @@ def load_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_ops.label_dimension(read_labels(spark, table_path(tables_dir, LABELS)))
 
 
+def lookup_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension for joins: broadcast when its measured size is within the limit."""
+    return label_ops.sized_dimension(load_dimension(spark, tables_dir))
+
+
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed without redeliveries: one row per item_id (earliest), all id-less rows."""
     use_job_settings(spark)
@@ -54,7 +59,7 @@ def label_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labeled_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingested transactions with sender and receiver labels from the dimension."""
     accepted = load_ingested(spark, tables_dir).accepted
-    enriched = label_ops.enrich_labels(accepted, load_dimension(spark, tables_dir))
+    enriched = label_ops.enrich_labels(accepted, lookup_dimension(spark, tables_dir))
     return enriched.select(
         "item_id",
         "publish_time",

@@ -41,3 +41,20 @@ def test_dimension_conflict_fails_even_for_a_count(spark):
     rows = [(A, "x"), (A, "y"), (B, "z")]
     with pytest.raises(Exception, match="conflicting labels for address"):
         labels.label_dimension(labels_df(spark, rows)).count()
+
+
+def test_broadcast_only_within_measured_limit(spark):
+    dim = labels.label_dimension(labels_df(spark, [(A, "hot"), (B, "dex"), (C, "x" * 500)]))
+    size = labels.measured_bytes(dim)
+    assert size == 3 * labels.ROW_OVERHEAD_BYTES + 3 * 42 + len("hot") + len("dex") + 500
+    txs = spark.createDataFrame([(A, B)], "from_address string, to_address string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = labels.enrich_labels(txs, labels.sized_dimension(dim, limit_bytes=size))
+        large = labels.enrich_labels(txs, labels.sized_dimension(dim, limit_bytes=size - 1))
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert small.collect() == large.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
