@@ -1,4 +1,4 @@
-"""Flow-volume windows, including the single golden case of the original job."""
+"""Flow-volume windows, including a worked example of three transfers in one block."""
 
 import collections
 import datetime as dt
