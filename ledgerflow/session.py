@@ -7,13 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs: UTC dates and stamps, adaptive execution for runtime join choice,
-# partition coalescing and skew splitting.
+# Settings every job needs: UTC dates and stamps, adaptive execution for partition coalescing
+# and skew splitting, also on cached intermediate results (the percentile histograms), which
+# Spark otherwise keeps at the full shuffle partition count.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
