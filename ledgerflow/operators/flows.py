@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import floor_div, iso_second
+from ledgerflow.session import materialize
 
 DEFAULT_SIZE_SECONDS = 5 * 60
 DEFAULT_SLIDE_SECONDS = 15
@@ -136,15 +137,18 @@ def first_report_volume(
     3. the answers are summed per window and pair.
 
     Rows are shuffled once, by slice and pair, instead of once per window they fall in; only
-    the per-slice minima and the questions, one per window and slice, fan out.
+    the per-slice minima and the questions, one per window and slice, fan out. The narrow keyed
+    rows are written once to the shared checkpoint folder, since three branches read them.
     """
     per_row = _check_window(size_seconds, slide_seconds)
     slide_us = slide_seconds * MICROS
-    keyed = rows.select(
-        floor_div(F.unix_seconds(F.col("event_time")), slide_seconds).alias("slice_ix"),
-        F.unix_micros(F.col("publish_time")).alias("publish_us"),
-        *PAIR,
-        "value",
+    keyed = materialize(
+        rows.select(
+            floor_div(F.unix_seconds(F.col("event_time")), slide_seconds).alias("slice_ix"),
+            F.unix_micros(F.col("publish_time")).alias("publish_us"),
+            *PAIR,
+            "value",
+        )
     )
     earliest = keyed.groupBy("slice_ix", *PAIR).agg(F.min("publish_us").alias("slice_first_us"))
     close_us = (F.col("window_ix") * F.lit(slide_us)) + F.lit((size_seconds + lateness_seconds) * MICROS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC dates and stamps, adaptive execution for partition coalescing
 # and skew splitting, also on cached intermediate results (the percentile histograms), which
@@ -42,3 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return os.path.join(shared_dir(spark), "ledgerflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so the expensive work
+    behind it (feed scan, JSON parse, deduplication shuffle, label joins) runs once. The data
+    lives in the cluster's shared folder, so a lost executor does not lose it.
+    """
+    return df.checkpoint(eager=True)
