@@ -71,25 +71,27 @@ def enrich_labels(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     """Replace ``from_address_label`` and ``to_address_label`` by dimension lookups.
 
     Matching is exact and case-sensitive; a null or unlabelled address gives ``unknown``. The
-    row count never changes because the dimension has one row per address.
+    row count never changes because the dimension has one row per address. Both lookups join
+    the same dimension under two aliases, so Spark builds and ships it once.
     """
-    senders = dimension.select(F.col("address").alias("_from"), F.col("label").alias("_from_label"))
-    receivers = dimension.select(F.col("address").alias("_to"), F.col("label").alias("_to_label"))
+    senders = dimension.alias("sender")
+    receivers = dimension.alias("receiver")
     columns = transactions.columns
-    joined = (
-        transactions.join(senders, F.col("from_address") == F.col("_from"), "left")
-        .join(receivers, F.col("to_address") == F.col("_to"), "left")
-    )
+    joined = transactions.join(
+        senders, transactions["from_address"] == F.col("sender.address"), "left"
+    ).join(receivers, F.col("to_address") == F.col("receiver.address"), "left")
+    from_label = F.coalesce(F.col("sender.label"), F.lit(UNKNOWN_LABEL)).alias("from_address_label")
+    to_label = F.coalesce(F.col("receiver.label"), F.lit(UNKNOWN_LABEL)).alias("to_address_label")
     out = []
     for name in columns:
         if name == "from_address_label":
-            out.append(F.coalesce(F.col("_from_label"), F.lit(UNKNOWN_LABEL)).alias(name))
+            out.append(from_label)
         elif name == "to_address_label":
-            out.append(F.coalesce(F.col("_to_label"), F.lit(UNKNOWN_LABEL)).alias(name))
+            out.append(to_label)
         else:
-            out.append(F.col(name))
+            out.append(transactions[name])
     if "from_address_label" not in columns:
-        out.append(F.coalesce(F.col("_from_label"), F.lit(UNKNOWN_LABEL)).alias("from_address_label"))
+        out.append(from_label)
     if "to_address_label" not in columns:
-        out.append(F.coalesce(F.col("_to_label"), F.lit(UNKNOWN_LABEL)).alias("to_address_label"))
+        out.append(to_label)
     return joined.select(*out)
