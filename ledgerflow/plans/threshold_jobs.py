@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +153,16 @@ def threshold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_thresholds(spark, hist, instants)
 
 
+def read_threshold_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The threshold table at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(THRESHOLD_TABLE_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def run_threshold_refresh_job(
     spark: SparkSession,
     history_path: str,
@@ -173,12 +183,9 @@ def run_threshold_refresh_job(
     hist = read_history(spark, history_path, fmt)
     last = int(pct.utc_instant(until).timestamp()) // period_seconds * period_seconds
     done: set[int] = set()
-    if os.path.exists(threshold_table) or "://" in threshold_table:
-        try:
-            existing = spark.read.parquet(threshold_table)
-            done = {int(r[0]) for r in existing.select(F.unix_seconds("effective_at")).collect()}
-        except Exception:
-            done = set()
+    existing = read_threshold_table(spark, threshold_table)
+    if existing is not None:
+        done = {int(r[0]) for r in existing.select(F.unix_seconds("effective_at")).collect()}
     if since is not None:
         start = int(pct.utc_instant(since).timestamp()) // period_seconds * period_seconds
     elif done:

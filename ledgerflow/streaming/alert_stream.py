@@ -29,15 +29,6 @@ from ledgerflow.sources import read_history
 from ledgerflow.streaming.ingest_stream import stream_accepted
 
 
-def _known_instants(spark: SparkSession, threshold_table: str) -> DataFrame | None:
-    if not os.path.exists(threshold_table) and "://" not in threshold_table:
-        return None
-    try:
-        return spark.read.schema(THRESHOLD_TABLE_SCHEMA).parquet(threshold_table)
-    except Exception:
-        return None
-
-
 def start_alert_stream(
     spark: SparkSession,
     table_dir: str,
@@ -62,7 +53,7 @@ def start_alert_stream(
         ).persist()
         try:
             needed = {r[0] for r in keyed.select(F.unix_seconds("effective_at")).distinct().collect()}
-            known_df = _known_instants(spark, threshold_table)
+            known_df = th.read_threshold_table(spark, threshold_table)
             known = set()
             if known_df is not None:
                 known = {r[0] for r in known_df.select(F.unix_seconds("effective_at")).collect()}
