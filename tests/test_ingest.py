@@ -101,3 +101,17 @@ def test_dedup_rules(spark):
 def test_accepted_plus_rejected_equals_deduplicated(spark, judged):
     total = judged.count()
     assert ingest.accepted_rows(judged).count() + ingest.rejected_rows(judged).count() == total
+
+
+def test_hot_id_is_combined_before_the_shuffle(spark):
+    use_job_settings(spark)
+    t = epoch(T0)
+    rows = [message("hot", f"2025-06-29T10:{i // 60:02d}:{i % 60:02d}Z", tx("1", A, B, 5, t)) for i in range(300)]
+    rows += [message(str(i), T0, tx(str(i), A, B, 5, t)) for i in range(600)]
+    feed = messages_df(spark, rows).repartition(6)
+    out = ingest.dedup_messages(feed)
+    kept = [r for r in out.collect() if r["item_id"] == "hot"]
+    assert len(kept) == 1 and kept[0]["publish_time"].minute == 0 and kept[0]["publish_time"].second == 0
+    assert out.count() == 601
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan

@@ -115,3 +115,60 @@ def test_schedule_skips_or_fails_on_empty_instants(spark):
     assert list(got.values()) == [5]
     with pytest.raises(ValueError):
         pct.scheduled_percentiles(spark, h, instants, 86400, on_empty="error")
+
+
+def clustered_values(seed, n=2000):
+    """Values sharing their length and leading digits, so one bucket holds most of them."""
+    rng = random.Random(seed)
+    base = 123 * 10**30
+    values = [base + rng.randrange(10**30) for _ in range(n)]
+    values += [base + 5 * 10**29] * 50 + [base + 5 * 10**29 + 1] * 3
+    return values
+
+
+@pytest.mark.parametrize("percentile", ["99.99", "50", "12.5", "0.01"])
+def test_refinement_passes_are_exact(spark, percentile):
+    use_job_settings(spark)
+    values = clustered_values(21)
+    rows = [(Decimal(v), at_noon(27)) for v in values]
+    passes = []
+    original = spark.createDataFrame
+
+    def counting(data, schema=None, *args, **kwargs):
+        if isinstance(schema, str) and schema.startswith("grp long, name string"):
+            passes.append(len(data))
+        return original(data, schema, *args, **kwargs)
+
+    spark.createDataFrame = counting
+    try:
+        got = pct.trailing_percentile(spark, history(spark, rows), AS_OF, percentile)
+    finally:
+        spark.createDataFrame = original
+    assert got == exact(values, percentile)
+    assert len(passes) > 1
+
+
+def test_refinement_in_schedules(spark):
+    use_job_settings(spark)
+    rng = random.Random(5)
+    values = clustered_values(8, 1500)
+    rows = [(Decimal(v), dt.datetime(2025, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=rng.randrange(0, 20 * 86400)))
+            for v in values]
+    h = history(spark, rows)
+    instants = [dt.datetime(2025, 1, d, tzinfo=UTC) for d in (9, 14, 21)]
+    scheduled = pct.scheduled_percentiles(spark, h, instants, 86400, "50", 7)
+    for instant in instants:
+        window = [int(v) for v, ts in rows if ts < instant and ts.date() > (instant - dt.timedelta(days=7)).date()]
+        assert scheduled[instant] == exact(window, "50")
+
+
+def test_approximation_with_refinement(spark):
+    use_job_settings(spark)
+    values = clustered_values(13)
+    rows = [(Decimal(v), at_noon(28)) for v in values]
+    e = Decimal("0.0001")
+    got = pct.trailing_percentile(spark, history(spark, rows), AS_OF, "50", rank_error=e)
+    s = sorted(values)
+    n = len(s)
+    f = pct.fraction_of("50")
+    assert s[max(0, math.floor((f - e) * (n - 1)))] <= got <= s[min(n - 1, math.ceil((f + e) * (n - 1)))]
