@@ -28,9 +28,7 @@ def use_job_settings(spark: SparkSession) -> SparkSession:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
-    location = spark.conf.get("spark.checkpoint.dir", None)
-    if not location:
-        location = spark.sparkContext.getCheckpointDir()
+    location = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not location:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -51,4 +49,5 @@ def materialize(df: DataFrame) -> DataFrame:
     behind it (feed scan, JSON parse, deduplication shuffle, label joins) runs once. The data
     lives in the cluster's shared folder, so a lost executor does not lose it.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
