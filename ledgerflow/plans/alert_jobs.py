@@ -20,7 +20,7 @@ from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.session import use_job_settings
-from ledgerflow.sources import read_history, read_messages, read_transactions, table_path
+from ledgerflow.sources import publish, read_history, read_messages, read_transactions, table_path
 from ledgerflow.sources.tables import HISTORY, MESSAGES
 
 DEFAULT_FIXED_THRESHOLD = Decimal(10) ** 21
@@ -186,11 +186,14 @@ def run_alert_job(
     days: int = alert_ops.DEFAULT_PERIOD_DAYS,
     blocks: int = alert_ops.DEFAULT_PERIOD_BLOCKS,
     fmt: str = "parquet",
+    sink_format: str = "text",
+    sink_options: dict | None = None,
 ) -> dict[str, str]:
     """Batch alert job: threshold first, then ingest, filter and publish.
 
-    Outputs under ``output_dir``: ``messages`` (JSON lines), ``audit`` (lines prefixed
-    ``LargeTransactionMessage: ``) and ``rejects``.
+    Outputs under ``output_dir``: ``messages`` (JSON lines, or bus records with
+    ``sink_format``/``sink_options``), ``audit`` (lines prefixed ``LargeTransactionMessage: ``)
+    and ``rejects``.
     """
 
     use_job_settings(spark)
@@ -202,9 +205,9 @@ def run_alert_job(
         alerts = alert_ops.alert_records(
             ingest_ops.accepted_rows(parsed), F.lit(threshold).cast("decimal(38,0)"), percentile, days, blocks
         )
-        alert_ops.alert_json(alerts).write.mode("overwrite").text(paths["messages"])
-        published = spark.read.text(paths["messages"]).withColumnRenamed("value", "payload")
-        audit_lines(published, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
+        payloads = alert_ops.alert_json(alerts)
+        publish(payloads, paths["messages"], sink_format, sink_options)
+        audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
             "overwrite"
         ).parquet(paths["audit"])
         return paths

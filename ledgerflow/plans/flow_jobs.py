@@ -14,7 +14,7 @@ from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.session import use_job_settings
-from ledgerflow.sources import read_labels, read_messages, read_transactions, table_path
+from ledgerflow.sources import publish, read_labels, read_messages, read_transactions, table_path
 from ledgerflow.sources.tables import HISTORY, LABELS, MESSAGES
 
 FLOW_AUDIT_PREFIX = "Window: "
@@ -119,11 +119,14 @@ def run_flow_volume_job(
     size_seconds: int = flows.DEFAULT_SIZE_SECONDS,
     slide_seconds: int = flows.DEFAULT_SLIDE_SECONDS,
     fmt: str = "parquet",
+    sink_format: str = "text",
+    sink_options: dict | None = None,
 ) -> dict[str, str]:
     """Batch flow job: ingest, quarantine, label, window, sum; writes messages, audit and rejects.
 
-    Outputs under ``output_dir``: ``messages`` (one JSON line per flow row), ``audit`` (each
-    line prefixed ``Window: ``), ``rejects`` (parquet) and ``flows`` (parquet, by day).
+    Outputs under ``output_dir``: ``messages`` (one JSON line per flow row, or records sent to
+    a bus with ``sink_format``/``sink_options``), ``audit`` (each line prefixed ``Window: ``),
+    ``rejects`` (parquet) and ``flows`` (parquet, by day).
     """
 
     use_job_settings(spark)
@@ -142,9 +145,8 @@ def run_flow_volume_job(
         ).parquet(paths["flows"])
         stored = spark.read.parquet(paths["flows"]).drop("day")
         messages = flow_json(stored)
-        messages.write.mode("overwrite").text(paths["messages"])
-        audit_lines(spark.read.text(paths["messages"]).withColumnRenamed("value", "payload"), "flow_volume",
-                    FLOW_AUDIT_PREFIX).write.mode("overwrite").parquet(paths["audit"])
+        publish(messages, paths["messages"], sink_format, sink_options)
+        audit_lines(messages, "flow_volume", FLOW_AUDIT_PREFIX).write.mode("overwrite").parquet(paths["audit"])
         return paths
     finally:
         parsed.unpersist()

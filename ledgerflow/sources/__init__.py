@@ -1,5 +1,6 @@
 """Readers for the feed, the warehouse history and the label table, batch and streaming."""
 
+from ledgerflow.sources.bus import messages_from_bus, publish, records_for_bus
 from ledgerflow.sources.tables import (
     read_history,
     read_labels,
@@ -10,6 +11,9 @@ from ledgerflow.sources.tables import (
 )
 
 __all__ = [
+    "messages_from_bus",
+    "publish",
+    "records_for_bus",
     "read_history",
     "read_labels",
     "read_messages",

@@ -25,7 +25,7 @@ from ledgerflow.operators import alerts as alert_ops
 from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans import threshold_jobs as th
 from ledgerflow.schemas import THRESHOLD_TABLE_SCHEMA
-from ledgerflow.sources import read_history
+from ledgerflow.sources import publish, read_history
 from ledgerflow.streaming.ingest_stream import stream_accepted
 
 
@@ -42,6 +42,8 @@ def start_alert_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    sink_format: str = "text",
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
     threshold_table = os.path.join(output_dir, "thresholds")
     accepted = stream_accepted(spark, table_dir, max_files_per_trigger)
@@ -73,7 +75,7 @@ def start_alert_stream(
             alerts = alert_ops.alert_records(joined, F.col("percentile_value"), percentile, days, blocks).persist()
             alerts.write.mode("overwrite").parquet(os.path.join(output_dir, "alerts", f"batch_id={batch_id}"))
             payloads = alert_ops.alert_json(alerts)
-            payloads.write.mode("overwrite").text(os.path.join(output_dir, "messages", f"batch_id={batch_id}"))
+            publish(payloads, os.path.join(output_dir, "messages", f"batch_id={batch_id}"), sink_format, sink_options)
             audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
                 "overwrite"
             ).parquet(os.path.join(output_dir, "audit", f"batch_id={batch_id}"))

@@ -35,7 +35,7 @@ from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_json
 from ledgerflow.schemas import AMOUNT, FLOW_SCHEMA
-from ledgerflow.sources import read_labels
+from ledgerflow.sources import publish, read_labels
 from ledgerflow.streaming.ingest_stream import accepted_only, stream_judged
 
 PAIR = flows.PAIR
@@ -92,12 +92,16 @@ def start_flow_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    sink_format: str = "text",
+    sink_options: dict | None = None,
 ) -> StreamingQuery:
     """Running label-pair totals per window, written as an update log keyed by batch id.
 
     Each micro-batch writes the totals it changed to ``updates/batch_id=N``, the JSON messages
     to ``messages/batch_id=N`` and the audit lines to ``audit/batch_id=N``. A replayed batch
     overwrites its own folders. :func:`read_flow_result` merges the log into the result table.
+    With a bus ``sink_format`` the messages go to the bus instead, where a replayed batch can
+    repeat them (at-least-once).
     """
     rows = _labeled_stream(spark, table_dir, labels_path, fmt, max_files_per_trigger)
     delay = lateness_seconds + flows.DEFAULT_FUTURE_TOLERANCE_SECONDS + size_seconds
@@ -115,7 +119,7 @@ def start_flow_stream(
         try:
             records.write.mode("overwrite").parquet(os.path.join(output_dir, "updates", f"batch_id={batch_id}"))
             payloads = flow_json(records)
-            payloads.write.mode("overwrite").text(os.path.join(output_dir, "messages", f"batch_id={batch_id}"))
+            publish(payloads, os.path.join(output_dir, "messages", f"batch_id={batch_id}"), sink_format, sink_options)
             audit_lines(payloads, "flow_volume", FLOW_AUDIT_PREFIX).write.mode("overwrite").parquet(
                 os.path.join(output_dir, "audit", f"batch_id={batch_id}")
             )
