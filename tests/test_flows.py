@@ -1,6 +1,7 @@
 """Flow-volume windows, including a worked example of three transfers in one block."""
 
 import collections
+import json
 import datetime as dt
 import random
 from decimal import Decimal
@@ -169,3 +170,16 @@ def test_enriched_flows_keep_row_count(spark):
     dim = labels.label_dimension(spark.createDataFrame([("x", "hot")], "address string, label string"))
     txs = spark.createDataFrame([("x", None), ("y", "x"), (None, None)], "from_address string, to_address string")
     assert labels.enrich_labels(txs, dim).count() == 3
+
+
+def test_flow_json_escapes_only_what_json_requires(spark):
+    records = spark.createDataFrame(
+        [("2025-06-29T10:04:59Z", Decimal(10**37 + 1), '交易所_充值', 'say "hi"\\n')],
+        "timestamp string, volume decimal(38,0), from_address_label string, to_address_label string",
+    )
+    payload = flow_json(records).first()[0]
+    assert json.loads(payload)["to_address_label"] == 'say "hi"\\n'
+    assert payload == (
+        '{"timestamp":"2025-06-29T10:04:59Z","volume":10000000000000000000000000000000000001,'
+        '"from_address_label":"交易所_充值","to_address_label":"say \\"hi\\"\\\\n"}'
+    )
