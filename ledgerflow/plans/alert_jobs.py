@@ -117,10 +117,10 @@ def historical_large_transactions(
     equi-join on the row's date.
     """
     hist = th.history(spark, tables_dir)
-    span = th._date_span(hist, "block_timestamp")
+    span = th.date_span(hist, "block_timestamp")
     if span is None:
         return hist.select("block_timestamp", "value").limit(0)
-    as_ofs = [th._midnight(span[0] + dt.timedelta(days=i)) for i in range((span[1] - span[0]).days + 1)]
+    as_ofs = [th.midnight(span[0] + dt.timedelta(days=i)) for i in range((span[1] - span[0]).days + 1)]
     found = pct.scheduled_percentiles(spark, hist, as_ofs, pct.DAY_SECONDS, percentile, days, on_empty="skip")
     thresholds = spark.createDataFrame(
         [(a.date(), v) for a, v in sorted(found.items())], "day date, percentile_value decimal(38,0)"

@@ -15,7 +15,7 @@ from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import publish, read_labels, read_messages, read_transactions, table_path
-from ledgerflow.sources.tables import HISTORY, LABELS, MESSAGES
+from ledgerflow.sources.tables import HISTORY, LABELS
 
 FLOW_AUDIT_PREFIX = "Window: "
 

@@ -76,25 +76,25 @@ def approximate_threshold(
     return percentile_threshold(spark, tables_dir, rank_error=rank_error)
 
 
-def _date_span(frame: DataFrame, column: str) -> tuple[dt.date, dt.date] | None:
+def date_span(frame: DataFrame, column: str) -> tuple[dt.date, dt.date] | None:
     row = frame.agg(F.min(F.to_date(column)).alias("lo"), F.max(F.to_date(column)).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], row["hi"]
 
 
-def _midnight(day: dt.date) -> dt.datetime:
+def midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
 def daily_as_ofs(spark: SparkSession, hist: DataFrame, days: int) -> list[dt.datetime]:
     """00:00 UTC of every date from the first block date plus ``days`` to the last plus one."""
-    span = _date_span(hist, "block_timestamp")
+    span = date_span(hist, "block_timestamp")
     if span is None:
         return []
     first = span[0] + dt.timedelta(days=days)
     last = span[1] + dt.timedelta(days=1)
-    return [_midnight(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+    return [midnight(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
 
 
 def daily_thresholds(
