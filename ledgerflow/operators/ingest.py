@@ -47,27 +47,50 @@ class IngestResult(NamedTuple):
     rejects: DataFrame
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
+# Largest measured set of redelivered ids that is broadcast so that single-copy messages skip
+# the deduplication shuffle.
+DEFAULT_REPEATED_IDS_LIMIT_BYTES = 64 * 1024 * 1024
+ID_OVERHEAD_BYTES = 48
+
+
+def _earliest_per_id(messages: DataFrame) -> DataFrame:
+    """Per id, the copy with the earliest publish time (ties: smallest payload).
+
+    An aggregate (``min`` of a struct), not a window, so each map task first collapses its own
+    copies and a hot id holding a large share of the feed never lands whole in one task.
+    """
+    best = F.min(F.struct("publish_time", "payload", "item_id")).alias("best")
+    return messages.groupBy("item_id").agg(best).select("best.item_id", "best.publish_time", "best.payload")
+
+
+def dedup_messages(messages: DataFrame, repeated_ids_limit_bytes: int | None = DEFAULT_REPEATED_IDS_LIMIT_BYTES) -> DataFrame:
     """Drop redeliveries: per non-null ``item_id`` keep the earliest ``publish_time``.
 
     Ties go to the smallest payload in code-point order. Rows without an id all stay, even
     when repeated. The id is the bus attribute alone, never the transaction hash.
 
-    The choice is an aggregate (``min`` of a struct), not a window, so each map task first
-    collapses its own copies and a hot id that holds a large share of the feed never lands in
-    a single task. Rows without an id are given their own key from their input position, which
-    is stable across task retries of the same scan.
+    Most ids arrive once. Copies are first counted per id on the narrow id column; when the
+    set of repeated ids, measured, fits ``repeated_ids_limit_bytes``, it is broadcast, messages
+    whose id is not in it pass through without any shuffle, and only the copies of repeated
+    ids are shuffled and reduced to their earliest. Otherwise every message with an id goes
+    through the reduction.
     """
-    key = F.when(F.col("item_id").isNotNull(), F.struct(F.lit(0).alias("k"), F.col("item_id").alias("id"))).otherwise(
-        F.struct(F.lit(1).alias("k"), F.monotonically_increasing_id().cast("string").alias("id"))
-    )
-    best = F.min(F.struct("publish_time", "payload", "item_id")).alias("best")
-    return (
-        messages.select("item_id", "publish_time", "payload")
-        .groupBy(key.alias("dedup_key"))
-        .agg(best)
-        .select("best.item_id", "best.publish_time", "best.payload")
-    )
+    messages = messages.select("item_id", "publish_time", "payload")
+    with_id = messages.where(F.col("item_id").isNotNull())
+    without_id = messages.where(F.col("item_id").isNull())
+    if repeated_ids_limit_bytes is not None:
+        repeated = (
+            with_id.groupBy("item_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select("item_id")
+        )
+        size = repeated.agg(
+            F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum(F.octet_length("item_id")), F.lit(0)).alias("bytes")
+        ).first()
+        if int(size["bytes"]) + ID_OVERHEAD_BYTES * int(size["ids"]) <= repeated_ids_limit_bytes:
+            marked = F.broadcast(repeated)
+            singles = with_id.join(marked, "item_id", "left_anti")
+            copies = with_id.join(marked, "item_id", "left_semi")
+            return singles.unionByName(_earliest_per_id(copies)).unionByName(without_id)
+    return _earliest_per_id(with_id).unionByName(without_id)
 
 
 def _long_ok(text: Column) -> Column:

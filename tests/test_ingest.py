@@ -115,3 +115,18 @@ def test_hot_id_is_combined_before_the_shuffle(spark):
     assert out.count() == 601
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_dedup_paths_agree_and_single_copies_skip_the_shuffle(spark):
+    use_job_settings(spark)
+    t = epoch(T0)
+    rows = [message(str(i % 40), f"2025-06-29T10:00:{i % 60:02d}Z", tx(str(i), A, B, i, t)) for i in range(120)]
+    rows += [message(f"u{i}", T0, tx(f"u{i}", A, B, i, t)) for i in range(200)]
+    rows += [message(None, T0, "{}"), message(None, T0, "{}")]
+    feed = messages_df(spark, rows)
+    fast = ingest.dedup_messages(feed)
+    general = ingest.dedup_messages(feed, repeated_ids_limit_bytes=0)
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, general.collect()), key=repr)
+    assert fast.count() == 40 + 200 + 2
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
