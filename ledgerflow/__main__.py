@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     p.add_argument("--as-of", default=None, help="ISO instant; default now")
     p.add_argument("--percentile", default="99.99")
+    p.add_argument("--days", type=int, default=7)
 
     p = sub.add_parser("refresh-thresholds", help="append missing 12-hour thresholds")
     p.add_argument("--history", required=True)
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "alerts":
         alert_jobs.run_alert_job(
-            spark, args.messages, args.history, args.output, args.as_of or now, args.percentile, fmt=args.format
+            spark, args.messages, args.history, args.output, args.as_of or now, args.percentile, args.days,
+            fmt=args.format,
         )
     elif args.job == "refresh-thresholds":
         threshold_jobs.run_threshold_refresh_job(spark, args.history, args.table, args.until or now, fmt=args.format)
