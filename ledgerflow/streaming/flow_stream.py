@@ -1,8 +1,8 @@
 """Streaming flow volume: running totals, final totals and one-shot first reports.
 
-All three read the accepted transactions as a stream, look labels up in the static label table
-(re-read each micro-batch, so label changes apply from the next batch) and fan each row out to
-its windows with the same rules as the batch job:
+All three read the accepted transactions as a stream, look labels up in the label dimension
+(built once at start, see :func:`stream_dimension`) and fan each row out to its windows with
+the same rules as the batch job:
 
 * a row counts in a window only if published before the window's end plus the lateness, a rule
   applied per row, so results do not depend on how the feed is cut into micro-batches;
@@ -34,6 +34,7 @@ from ledgerflow.operators import flows
 from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators.audit import audit_lines
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_json
+from ledgerflow.session import materialize
 from ledgerflow.schemas import AMOUNT, FLOW_SCHEMA
 from ledgerflow.sources import publish, read_labels
 from ledgerflow.streaming.ingest_stream import accepted_only, stream_judged
@@ -60,14 +61,29 @@ def _windowed_rows(
     )
 
 
+def stream_dimension(spark: SparkSession, labels_path: str, fmt: str = "parquet", refresh: bool = False) -> DataFrame:
+    """The label dimension for a stream-static join.
+
+    By default it is built once when the query starts: written to the shared checkpoint folder
+    (so a conflicting label stops the job before any batch runs) and marked for broadcast when
+    its measured size allows. With ``refresh`` it is re-read in every micro-batch instead, so
+    label changes apply from the next batch.
+    """
+    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    if refresh:
+        return dimension
+    return label_ops.sized_dimension(materialize(dimension))
+
+
 def _labeled_stream(spark: SparkSession, table_dir: str, labels_path: str, fmt: str,
-                    max_files_per_trigger: int | None, publish_watermark: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None, publish_watermark: str | None = None,
+                    refresh_labels: bool = False) -> DataFrame:
     judged = stream_judged(spark, table_dir, max_files_per_trigger)
     if publish_watermark is not None:
         # Every message, rejected or not, advances the publish-time clock.
         judged = judged.withWatermark("publish_time", publish_watermark)
     accepted = accepted_only(judged)
-    dimension = label_ops.label_dimension(read_labels(spark, labels_path, fmt))
+    dimension = stream_dimension(spark, labels_path, fmt, refresh_labels)
     rows = accepted.select("publish_time", "event_time", "from_address", "to_address", "value")
     return flows.countable_rows(label_ops.enrich_labels(rows, dimension))
 
@@ -94,6 +110,7 @@ def start_flow_stream(
     trigger: dict | None = None,
     sink_format: str = "text",
     sink_options: dict | None = None,
+    refresh_labels: bool = False,
 ) -> StreamingQuery:
     """Running label-pair totals per window, written as an update log keyed by batch id.
 
@@ -103,7 +120,7 @@ def start_flow_stream(
     With a bus ``sink_format`` the messages go to the bus instead, where a replayed batch can
     repeat them (at-least-once).
     """
-    rows = _labeled_stream(spark, table_dir, labels_path, fmt, max_files_per_trigger)
+    rows = _labeled_stream(spark, table_dir, labels_path, fmt, max_files_per_trigger, refresh_labels=refresh_labels)
     delay = lateness_seconds + flows.DEFAULT_FUTURE_TOLERANCE_SECONDS + size_seconds
     windowed = _windowed_rows(rows, size_seconds, slide_seconds, lateness_seconds).withColumn(
         "window_end", F.timestamp_seconds(F.col("window_ix") * F.lit(slide_seconds) + F.lit(size_seconds))
@@ -232,8 +249,9 @@ def _start_once_per_group(
     max_files_per_trigger: int | None,
     trigger: dict | None,
     watermark_delay: str,
+    refresh_labels: bool = False,
 ) -> StreamingQuery:
-    rows = _labeled_stream(spark, table_dir, labels_path, fmt, max_files_per_trigger, watermark_delay)
+    rows = _labeled_stream(spark, table_dir, labels_path, fmt, max_files_per_trigger, watermark_delay, refresh_labels)
     windowed = _windowed_rows(rows, size_seconds, slide_seconds, lateness_seconds)
     emitted = windowed.groupBy("window_ix", *PAIR).applyInPandasWithState(
         fn, EMITTED, state_schema, "append", GroupStateTimeout.EventTimeTimeout
@@ -261,13 +279,14 @@ def start_final_flow_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     watermark_delay: str = "1 second",
+    refresh_labels: bool = False,
 ) -> StreamingQuery:
     """Each window and pair emitted once, with its final total, when the publish-time clock
     passes the window's end plus the lateness; appended to ``output_dir/final``."""
     fn = _final_total_fn(size_seconds, slide_seconds, lateness_seconds)
     return _start_once_per_group(spark, fn, FINAL_STATE, "final", table_dir, labels_path, output_dir,
                                  checkpoint_dir, size_seconds, slide_seconds, lateness_seconds, fmt,
-                                 max_files_per_trigger, trigger, watermark_delay)
+                                 max_files_per_trigger, trigger, watermark_delay, refresh_labels)
 
 
 def start_first_report_stream(
@@ -284,13 +303,14 @@ def start_first_report_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     watermark_delay: str = "1 second",
+    refresh_labels: bool = False,
 ) -> StreamingQuery:
     """Each window and pair reported once, ``delay`` of publish time after its first counted
     row, never revised; state is cleared at the window's end plus the lateness."""
     fn = _first_report_fn(size_seconds, slide_seconds, lateness_seconds, delay_seconds)
     return _start_once_per_group(spark, fn, FIRST_STATE, "first_reports", table_dir, labels_path, output_dir,
                                  checkpoint_dir, size_seconds, slide_seconds, lateness_seconds, fmt,
-                                 max_files_per_trigger, trigger, watermark_delay)
+                                 max_files_per_trigger, trigger, watermark_delay, refresh_labels)
 
 
 def read_once_per_group(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

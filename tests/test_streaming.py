@@ -136,3 +136,13 @@ def test_jvm_dedup_mode_keeps_one_copy_per_id(spark, feed):
     assert got.count() == expected.count()
     by_id = {r["item_id"]: r["payload"] for r in got.collect() if r["item_id"] is not None}
     assert by_id == {r["item_id"]: r["payload"] for r in expected.collect() if r["item_id"] is not None}
+
+
+def test_flow_stream_with_labels_read_each_batch(spark, streamed, feed):
+    table_dir, _ = streamed
+    base, _, _ = feed
+    output = str(base / "output_refresh")
+    checkpoints = str(base / "checkpoints_refresh")
+    labels = os.path.join(tables(SCALE), "address_labels.parquet")
+    run(flow_stream.start_flow_stream(spark, table_dir, labels, output, checkpoints, refresh_labels=True))
+    assert rows(flow_stream.read_flow_result(spark, output)) == rows(flow_jobs.flow_volume_replay(spark, tables(SCALE)))
