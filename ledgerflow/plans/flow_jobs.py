@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import compact_json
@@ -211,3 +211,20 @@ def run_flow_replay_job(
     rows = flows.countable_rows(label_ops.enrich_labels(accepted, dimension))
     records = flows.flow_records(flows.window_volume(rows, lateness_seconds=lateness_seconds))
     return _write_by_day(records, os.path.join(output_dir, "flow_replay"))
+
+
+def label_pair_daily_top(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per UTC event date, the ``top`` label pairs by value moved (ties: by labels), with rank.
+
+    Pair totals per day are a map-side combined aggregate, so the ranking window only sees one
+    row per day and pair.
+    """
+    daily = labeled_feed(spark, tables_dir).groupBy(F.to_date("event_time").alias("day"), *flows.PAIR).agg(
+        F.sum("value").cast("decimal(38,0)").alias("volume")
+    )
+    order = Window.partitionBy("day").orderBy(F.desc("volume"), *flows.PAIR)
+    return (
+        daily.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .select("day", "rank", *flows.PAIR, "volume")
+    )

@@ -371,3 +371,14 @@ SELECT CAST(to_timestamp(block_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, fr
        count(*) AS alerts, CAST(sum(value) AS DECIMAL(38,0)) AS volume
 FROM ({LABELED_LARGE_TRANSACTIONS_SQL}) GROUP BY ALL
 """
+
+LABEL_PAIR_DAILY_TOP_SQL = f"""
+WITH daily AS (
+  SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, from_address_label, to_address_label,
+         CAST(sum(value) AS DECIMAL(38,0)) AS volume
+  FROM ({_COUNTED_SQL}) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY volume DESC, from_address_label, to_address_label) AS rank
+  FROM daily)
+SELECT day, rank, from_address_label, to_address_label, volume FROM ranked WHERE rank <= 10
+"""
