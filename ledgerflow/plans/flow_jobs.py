@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import compact_json
+from ledgerflow.functions.columns import floor_div
 from ledgerflow.operators import flows
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
@@ -228,3 +229,34 @@ def label_pair_daily_top(spark: SparkSession, tables_dir: str, top: int = 10) ->
         .where(F.col("rank") <= top)
         .select("day", "rank", *flows.PAIR, "volume")
     )
+
+
+def late_message_report(
+    spark: SparkSession,
+    tables_dir: str,
+    size_seconds: int = flows.DEFAULT_SIZE_SECONDS,
+    slide_seconds: int = flows.DEFAULT_SLIDE_SECONDS,
+    lateness_seconds: int = flows.DEFAULT_LATENESS_SECONDS,
+) -> DataFrame:
+    """Per publish hour, countable messages that arrived too late for some of their windows.
+
+    A message misses a window when published at or after the window's end plus the lateness.
+    Columns: ``late_messages`` (missed at least one window), ``dropped_messages`` (missed all),
+    ``missed_volume`` (value times windows missed: what the live totals could not include).
+    """
+    per_row = size_seconds // slide_seconds
+    rows = labeled_feed(spark, tables_dir)
+    slice_ix = floor_div(F.unix_seconds("event_time"), slide_seconds)
+    cutoff = F.unix_micros("publish_time") - F.lit((size_seconds + lateness_seconds) * flows.MICROS)
+    first_counted = floor_div(cutoff, slide_seconds * flows.MICROS) + 1
+    missed = F.least(F.greatest(first_counted - (slice_ix - F.lit(per_row - 1)), F.lit(0)), F.lit(per_row))
+    return (
+        rows.select(F.date_trunc("hour", "publish_time").alias("hour"), missed.alias("missed"), "value")
+        .where(F.col("missed") > 0)
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("late_messages"),
+            F.count_if(F.col("missed") == per_row).alias("dropped_messages"),
+            F.sum(F.col("value") * F.col("missed")).cast("decimal(38,0)").alias("missed_volume"),
+        )
+    )

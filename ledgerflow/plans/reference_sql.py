@@ -382,3 +382,17 @@ ranked AS (
   FROM daily)
 SELECT day, rank, from_address_label, to_address_label, volume FROM ranked WHERE rank <= 10
 """
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM ({_COUNTED_SQL})),
+w AS (SELECT rid, publish_time, value, (floor(epoch(event_time) / 15) - i) * 15 AS window_start
+      FROM r, range(0, 20) AS g(i)),
+per_row AS (
+  SELECT rid, any_value(publish_time) AS publish_time, any_value(value) AS value,
+         count(*) FILTER (WHERE publish_time >= to_timestamp(window_start + 300 + 3600)) AS missed
+  FROM w GROUP BY rid)
+SELECT date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       count(*) AS late_messages, count(*) FILTER (WHERE missed = 20) AS dropped_messages,
+       CAST(sum(value * missed) AS DECIMAL(38,0)) AS missed_volume
+FROM per_row WHERE missed > 0 GROUP BY ALL
+"""
