@@ -55,16 +55,18 @@ def window_volume(
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     lateness_seconds: int | None = None,
     drop_groups_with_nulls: bool = False,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Sum ``value`` per window and ordered label pair.
+    """Sum ``value`` per window and ordered label pair (or per window and ``keys``).
 
     ``rows`` needs ``event_time, value, from_address_label, to_address_label`` and, when
     ``lateness_seconds`` is given, ``publish_time``: a row then counts in a window only if it was
     published before the window's end plus the lateness. With ``drop_groups_with_nulls`` a
     window and pair holding any null value yields no row, in each of its windows.
 
-    Returns ``window_start`` (epoch seconds), the pair and ``volume``.
+    Returns ``window_start`` (epoch seconds), the pair (or ``keys``) and ``volume``.
     """
+    keys = list(keys or PAIR)
     per_row = _check_window(size_seconds, slide_seconds)
     second = F.unix_seconds(F.col("event_time"))
     slice_ix = floor_div(second, slide_seconds)
@@ -78,11 +80,11 @@ def window_volume(
         rows.select(
             slice_ix.alias("slice_ix"),
             first_ix.alias("first_ix"),
-            *PAIR,
+            *keys,
             "value",
         )
         .where(F.col("first_ix") <= F.col("slice_ix"))
-        .groupBy("slice_ix", "first_ix", *PAIR)
+        .groupBy("slice_ix", "first_ix", *keys)
         .agg(
             F.sum("value").alias("volume"),
             F.count_if(F.col("value").isNull()).alias("nulls"),
@@ -90,9 +92,9 @@ def window_volume(
     )
     windowed = (
         sliced.select(
-            F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *PAIR, "volume", "nulls"
+            F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *keys, "volume", "nulls"
         )
-        .groupBy("window_ix", *PAIR)
+        .groupBy("window_ix", *keys)
         .agg(F.sum("volume").alias("volume"), F.sum("nulls").alias("nulls"))
     )
     if drop_groups_with_nulls:
@@ -101,17 +103,18 @@ def window_volume(
         windowed = windowed.where(F.col("volume").isNotNull())
     return windowed.select(
         (F.col("window_ix") * F.lit(slide_seconds)).alias("window_start"),
-        *PAIR,
+        *keys,
         F.col("volume").cast("decimal(38,0)").alias("volume"),
     )
 
 
-def flow_records(windowed: DataFrame, size_seconds: int = DEFAULT_SIZE_SECONDS) -> DataFrame:
+def flow_records(windowed: DataFrame, size_seconds: int = DEFAULT_SIZE_SECONDS,
+                 keys: list[str] | None = None) -> DataFrame:
     """Published flow rows: the last whole second inside the window, then volume and labels."""
     return windowed.select(
         iso_second(F.col("window_start") + F.lit(size_seconds - 1)).alias("timestamp"),
         F.col("volume"),
-        *PAIR,
+        *(keys or PAIR),
     )
 
 

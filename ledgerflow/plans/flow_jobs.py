@@ -260,3 +260,23 @@ def late_message_report(
             F.sum(F.col("value") * F.col("missed")).cast("decimal(38,0)").alias("missed_volume"),
         )
     )
+
+
+ADDRESS_KEYS = ["from_address", "from_address_label", "to_address_label"]
+
+
+def flow_volume_by_address(
+    spark: SparkSession,
+    tables_dir: str,
+    size_seconds: int = flows.DEFAULT_SIZE_SECONDS,
+    slide_seconds: int = flows.DEFAULT_SLIDE_SECONDS,
+) -> DataFrame:
+    """Flow volume split by sender address: per sliding window, sender address and label pair.
+
+    Summing these rows over ``from_address`` gives ``flow_volume``; a label-pair spike can then be
+    traced to the wallets that moved the value. The windows reuse the slice pre-aggregation, so a
+    hot sender is combined per slice and map task before the shuffle and the window fan-out.
+    """
+    rows = labeled_feed(spark, tables_dir)
+    windowed = flows.window_volume(rows, size_seconds, slide_seconds, keys=ADDRESS_KEYS)
+    return flows.flow_records(windowed, size_seconds, keys=ADDRESS_KEYS)

@@ -137,7 +137,8 @@ WHERE value IS NOT NULL AND event_time <= publish_time + INTERVAL 15 MINUTE
 """
 
 
-def _windowed_sql(rows: str, size: int, slide: int, extra_where: str = "") -> str:
+def _windowed_sql(rows: str, size: int, slide: int, extra_where: str = "",
+                  keys: str = "from_address_label, to_address_label") -> str:
     """Each row copied into every window containing it, then summed per window and pair."""
     per_row = size // slide
     return f"""
@@ -147,15 +148,18 @@ w AS (
   FROM r, range(0, {per_row}) AS g(i))
 SELECT strftime(to_timestamp(CAST(window_start + {size - 1} AS BIGINT)) AT TIME ZONE 'UTC',
                 '%Y-%m-%dT%H:%M:%SZ') AS timestamp,
-       CAST(sum(value) AS DECIMAL(38,0)) AS volume, from_address_label, to_address_label
+       CAST(sum(value) AS DECIMAL(38,0)) AS volume, {keys}
 FROM w {extra_where}
-GROUP BY window_start, from_address_label, to_address_label
+GROUP BY window_start, {keys}
 """
 
 
 FLOW_VOLUME_SQL = _windowed_sql(_COUNTED_SQL, 300, 15)
 FLOW_VOLUME_TUMBLING_SQL = _windowed_sql(_COUNTED_SQL, 300, 300)
 FLOW_VOLUME_DAILY_SQL = _windowed_sql(_COUNTED_SQL, 86400, 21600)
+FLOW_VOLUME_BY_ADDRESS_SQL = _windowed_sql(
+    _COUNTED_SQL, 300, 15, keys="from_address, from_address_label, to_address_label"
+)
 FLOW_VOLUME_REPLAY_SQL = _windowed_sql(
     _COUNTED_SQL, 300, 15, "WHERE publish_time < to_timestamp(window_start + 300 + 3600)"
 )

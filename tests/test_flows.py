@@ -183,3 +183,32 @@ def test_flow_json_escapes_only_what_json_requires(spark):
         '{"timestamp":"2025-06-29T10:04:59Z","volume":10000000000000000000000000000000000001,'
         '"from_address_label":"交易所_充值","to_address_label":"say \\"hi\\"\\\\n"}'
     )
+
+
+def test_address_keys_split_pair_volume_exactly(spark):
+    use_job_settings(spark)
+    rng = random.Random(9)
+    base = 1751155200
+    rows = []
+    for _ in range(300):
+        event = base + rng.randrange(0, 1800)
+        # One hot sender carries a third of the rows; a null sender address stays its own group.
+        sender = "0xhot" if rng.random() < 0.34 else rng.choice(["0xa1", "0xb2", None])
+        rows.append((ts(event), ts(event), sender, rng.choice("ab"), rng.choice("cd"),
+                     Decimal(rng.randrange(1, 10**20))))
+    schema = ("publish_time timestamp, event_time timestamp, from_address string, "
+              "from_address_label string, to_address_label string, value decimal(38,0)")
+    df = spark.createDataFrame(rows, schema)
+    keys = ["from_address", "from_address_label", "to_address_label"]
+    by_address = flows.window_volume(df, 300, 15, keys=keys)
+    expected = collections.Counter()
+    for _, event_ts, sender, src, dst, value in rows:
+        last = int(event_ts.timestamp()) // 15
+        for ix in range(last - 19, last + 1):
+            expected[(ix * 15, sender, src, dst)] += int(value)
+    got = {(r["window_start"], r["from_address"], r["from_address_label"], r["to_address_label"]): int(r["volume"])
+           for r in by_address.collect()}
+    assert got == dict(expected)
+    # Summed over senders, the split equals the label-pair windows.
+    rolled = as_map(by_address.groupBy("window_start", *flows.PAIR).agg(F.sum("volume").alias("volume")), 15)
+    assert rolled == as_map(flows.window_volume(df, 300, 15), 15)

@@ -39,6 +39,7 @@ CASES = [
     (alert_jobs.alert_counts_by_label, sql.ALERT_COUNTS_BY_LABEL_SQL),
     (flow_jobs.label_pair_daily_top, sql.LABEL_PAIR_DAILY_TOP_SQL),
     (flow_jobs.late_message_report, sql.LATE_MESSAGE_REPORT_SQL),
+    (flow_jobs.flow_volume_by_address, sql.FLOW_VOLUME_BY_ADDRESS_SQL),
 ]
 
 
