@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     p.add_argument("--size-seconds", type=int, default=300)
     p.add_argument("--slide-seconds", type=int, default=15)
+    p.add_argument("--by-address", action="store_true", help="also write volume per sender address")
 
     p = sub.add_parser("alerts", help="large-transaction alerts")
     p.add_argument("--messages", required=True)
@@ -55,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest_jobs.run_ingest_job(spark, args.messages, args.output, args.format)
     elif args.job == "flow-volume":
         flow_jobs.run_flow_volume_job(
-            spark, args.messages, args.labels, args.output, args.size_seconds, args.slide_seconds, args.format
+            spark, args.messages, args.labels, args.output, args.size_seconds, args.slide_seconds, args.format,
+            by_address=args.by_address,
         )
     elif args.job == "alerts":
         alert_jobs.run_alert_job(

@@ -19,6 +19,8 @@ from ledgerflow.sources import publish, read_labels, read_messages, read_transac
 from ledgerflow.sources.tables import HISTORY, LABELS
 
 FLOW_AUDIT_PREFIX = "Window: "
+# Grouping of the address split: sender address, then the label pair.
+ADDRESS_KEYS = ["from_address", "from_address_label", "to_address_label"]
 
 
 def labeled_feed(spark: SparkSession, tables_dir: str, keep_null_values: bool = False) -> DataFrame:
@@ -122,12 +124,14 @@ def run_flow_volume_job(
     fmt: str = "parquet",
     sink_format: str = "text",
     sink_options: dict | None = None,
+    by_address: bool = False,
 ) -> dict[str, str]:
     """Batch flow job: ingest, quarantine, label, window, sum; writes messages, audit and rejects.
 
     Outputs under ``output_dir``: ``messages`` (one JSON line per flow row, or records sent to
     a bus with ``sink_format``/``sink_options``), ``audit`` (each line prefixed ``Window: ``),
-    ``rejects`` (parquet) and ``flows`` (parquet, by day).
+    ``rejects`` (parquet) and ``flows`` (parquet, by day). With ``by_address`` the same windows
+    split by sender address go to ``flows_by_address`` (parquet, by day), from the same ingest.
     """
 
     use_job_settings(spark)
@@ -148,6 +152,10 @@ def run_flow_volume_job(
         messages = flow_json(stored)
         publish(messages, paths["messages"], sink_format, sink_options)
         audit_lines(messages, "flow_volume", FLOW_AUDIT_PREFIX).write.mode("overwrite").parquet(paths["audit"])
+        if by_address:
+            split = flows.window_volume(rows, size_seconds, slide_seconds, keys=ADDRESS_KEYS)
+            records = flows.flow_records(split, size_seconds, keys=ADDRESS_KEYS)
+            paths["flows_by_address"] = _write_by_day(records, os.path.join(output_dir, "flows_by_address"))
         return paths
     finally:
         parsed.unpersist()
@@ -262,9 +270,6 @@ def late_message_report(
     )
 
 
-ADDRESS_KEYS = ["from_address", "from_address_label", "to_address_label"]
-
-
 def flow_volume_by_address(
     spark: SparkSession,
     tables_dir: str,

@@ -21,7 +21,7 @@ def rows(df):
 
 
 def test_flow_job_outputs(spark, scratch):
-    out = flow_jobs.run_flow_volume_job(spark, path("tx_messages"), path("address_labels"), scratch)
+    out = flow_jobs.run_flow_volume_job(spark, path("tx_messages"), path("address_labels"), scratch, by_address=True)
     messages = spark.read.text(out["messages"])
     expected = flow_jobs.flow_volume_json(spark, tables(SCALE))
     assert rows(messages) == rows(expected)
@@ -29,6 +29,8 @@ def test_flow_job_outputs(spark, scratch):
     assert audit.count() == messages.count()
     assert audit.where(~F.col("line").startswith("Window: ")).count() == 0
     assert spark.read.parquet(out["rejects"]).count() == ingest_jobs.message_rejects(spark, tables(SCALE)).count()
+    split = spark.read.parquet(out["flows_by_address"]).drop("day")
+    assert rows(split) == rows(flow_jobs.flow_volume_by_address(spark, tables(SCALE)))
 
 
 def test_alert_job_outputs(spark, scratch):
