@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, exact_dedup, licenses, secret_scan
+from ledgerflow.llm import decontaminate, exact_dedup, licenses, packing, secret_scan, token_shards, warc
 from ledgerflow.llm.common import read_table
 from ledgerflow.session import use_job_settings
 
@@ -57,3 +59,24 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.group_copies(_documents(spark, tables_dir)).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to shards, and describe each document as read back."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder, manifest = token_shards.write_shards(_documents(spark, tables_dir), tokenizer_file)
+    return token_shards.read_shards(folder, manifest).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences."""
+    return packing.pack(_documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all web pages to WARC files, and describe each record as read back."""
+    use_job_settings(spark)
+    folder, manifest = warc.write_archive(read_table(spark, tables_dir, "pages"))
+    return warc.read_archive(folder, manifest, payloads=False).drop("payload", "url")
