@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, exact_dedup, jaccard_join, licenses, packing, secret_scan, token_shards, warc
+from ledgerflow.llm import decontaminate, exact_dedup, jaccard_join, licenses, line_runs, packing, secret_scan, token_shards, warc
 from ledgerflow.llm.common import read_table
 from ledgerflow.session import use_job_settings
 
@@ -86,3 +86,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of distinct shingles and its group of near duplicates."""
     found = jaccard_join.similar_groups(_documents(spark, tables_dir))
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that repeat a run of an earlier document."""
+    return line_runs.drop_repeated_lines(_documents(spark, tables_dir)).select("doc_id", "text")
