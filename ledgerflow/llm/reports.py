@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, exact_dedup, jaccard_join, licenses, line_runs, packing, secret_scan, token_shards, warc
+from ledgerflow.llm import decontaminate, exact_dedup, jaccard_join, licenses, line_runs, packing, secret_scan, token_shards, toxicity, warc
 from ledgerflow.llm.common import read_table
 from ledgerflow.session import use_job_settings
 
@@ -91,3 +91,22 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that repeat a run of an earlier document."""
     return line_runs.drop_repeated_lines(_documents(spark, tables_dir)).select("doc_id", "text")
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Neighbours:
+    """A model of the labels that may be learned from."""
+    return toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by the labelled documents that are most like it."""
+    docs = _documents(spark, tables_dir)
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")))
+    return scored.select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours"
+    )
