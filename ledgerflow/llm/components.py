@@ -68,7 +68,7 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         joined = larger.join(least, "a")
         smaller = joined.select("a", F.col("least").alias("b")).unionByName(joined.select(F.col("b").alias("a"), F.col("least").alias("b")))
-        links = keep(smaller.where("a != b").distinct(), "links")
+        links = keep(smaller.where("a != b").mapInArrow(_contract, LINKS).distinct(), "links")
         before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

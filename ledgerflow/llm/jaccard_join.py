@@ -5,15 +5,17 @@ similarity of at least 0.8. Candidates come from keys that any two linked sets m
 
 * small sets enumerate pairs: all subsets of two among their first shingles in hash order, as
   many as a linked set can't miss;
-* medium sets are cut by hash into more parts than two linked sets can have differences, so at
-  least one part is equal; each part is a subset of about the same size, and one key;
+* medium sets are cut by hash into many more parts than two linked sets can have differences;
+  each part is a subset of about the same size, and one key, and most keys are equal;
 * large sets would need most keys. They are put in inverted lists instead, which every set of a
   similar size scans to count its overlaps. The boundary is the size from which on scanning is
   cheaper: where all longer documents together fit in lists of bounded size.
 
-Sets that share keys form families, within which similarities are counted exactly, and linked
-sets are joined to components. Equal sets are compared once. Keys that occur often in one task
-leave it once, and families are worked on in blocks, so no task holds a whole large group.
+First, only the number of keys is counted that each set shares with any other: a set with fewer
+than a link needs is done, as most are. The others form families by shared keys, within which
+similarities are counted exactly, and linked sets are joined to components. Equal sets are
+compared once. Keys that occur often in one task leave it once, and families are worked on in
+blocks, so no task holds a whole large group.
 The links found are exact up to collisions of 64-bit hashes.
 
 A document of fewer words than a shingle is one shingle; one without words (null, empty or white
@@ -36,6 +38,8 @@ from ledgerflow.llm.components import LINKS, Forest, components, link_batch, pac
 
 WIDTH = 5
 SMALL = 32
+# Mean shingles in a part of the largest sets that are cut in the same way.
+PART_SIZE = 2.5
 
 # Shingles in the inverted lists of large sets, each of 16 bytes in every task.
 LIST_SHINGLES = 1_000_000
@@ -102,25 +106,28 @@ def _part_keys(hashes: np.ndarray, octave: int) -> np.ndarray:
     Two linked sets whose larger one has n shingles differ in at most 2n/9. The parts are so many
     that more than this number have shingles, but for odds of under 1 in 10**11.
     """
-    parts = np.uint64(2 ** (octave + 1) / min(3.9, 2.5 + 0.35 * (octave - 5)))
+    parts = np.uint64(2 ** (octave + 1) / PART_SIZE)
     part = (hashes >> np.uint64(32)) * parts >> np.uint64(32)
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(2**40)))
     sums = np.add.reduceat(mix(hashes + np.uint64(octave)), starts)
     return mix(sums + part[starts] * BASE)
 
 
-def candidate_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of a set; two sets that link have at least one in common."""
+def candidate_keys(hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+    """A set's keys, by the sizes of partners they are for: (number, least shared keys, keys).
+
+    A set that links has, with one of its partners alone, at least so many keys in common: a
+    smaller set of n shingles differs from a larger one in at most n/4.
+    """
     n = len(hashes)
-    if not n:
-        return hashes
-    keys = [_pair_keys(hashes)] if 4 * n < 5 * SMALL else []
+    keys = [(0, 1, _pair_keys(hashes))] if 0 < 4 * n < 5 * SMALL else []
     if n >= SMALL:
         octave = n.bit_length() - 1
-        keys.append(_part_keys(hashes, octave))
-        if 5 * n >= 4 * 2 ** (octave + 1):
-            keys.append(_part_keys(hashes, octave + 1))
-    return np.concatenate(keys)
+        octaves = [octave, octave + 1] if 5 * n >= 4 * 2 ** (octave + 1) else [octave]
+        for number, same in enumerate(octaves, 1):
+            parts = _part_keys(hashes, same)
+            keys.append((number, max(1, len(parts) - n // 4), parts))
+    return keys
 
 
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,59 +141,120 @@ def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[first], ids[first], links[:, 0], links[:, 1]
 
 
-def _send_keys(large: int):
-    """Documents (``id, text``) to packed keys by bucket, and links found on the way."""
+KEY_ROWS = "bucket int, keys binary, owners binary, ids binary"
+TALLIES = "id long, number int, shared long"
+BUCKETS_LOG2 = 6
+
+
+def _batch(schema: str, *columns) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
+
+
+def _key_rows(keys: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sorted keys as 48 bits each, by bucket of their first bits; owners are places in ``ids``."""
+    cuts = np.searchsorted(keys >> np.uint64(64 - BUCKETS_LOG2), np.arange(2**BUCKETS_LOG2 + 1).astype(np.uint64))
+    short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+    for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+        part = slice(cuts[bucket], cuts[bucket + 1])
+        yield _batch(KEY_ROWS, [bucket], [short[part].tobytes()], [owners[part].astype("<u4").tobytes()], [ids.astype("<i8").tobytes()])
+
+
+def _read_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for bucket, short, owners, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            keys = np.zeros((len(short) // 6, 8), dtype=np.uint8)
+            keys[:, :6] = np.frombuffer(short, dtype=np.uint8).reshape(-1, 6)
+            keys[:, 6] = max(bucket, 0)
+            yield bucket, keys.view("<u8")[:, 0], np.frombuffer(owners, dtype="<u4"), np.frombuffer(ids, dtype="<i8")
+
+
+def _tally_keys(large: int):
+    """Documents to their keys, each once from a task, and to what is known of their counts.
+
+    An owner is eight times the document's place plus twice the keys' number, plus one if the key
+    was found to be shared already. Rows of bucket -1 have counts instead of keys.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int]] = []
+        held: list[np.ndarray] = []
+        groups: list[tuple[int, int, int]] = []
         size = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys = np.concatenate([k for k, _ in held])
-            ids = np.repeat(np.array([i for _, i in held], dtype=np.int64), [len(k) for k, _ in held])
-            keys, ids, a, b = stars(keys, ids)
-            buckets = (keys >> np.uint64(54)).astype(np.int64)
-            cuts = np.searchsorted(buckets, np.arange(1025))
-            for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-                part = slice(cuts[bucket], cuts[bucket + 1])
-                yield _key_row(bucket, False, packed(keys[part]), packed(ids[part].view(np.uint64)))
-            if len(a):
-                yield _key_row(int(a[0]) % 1024, True, packed(a.view(np.uint64)), packed(b.view(np.uint64)))
+            keys = np.concatenate(held)
+            owners = np.repeat(np.arange(len(held)), [len(k) for k in held])
+            order = np.argsort(keys, kind="stable")
+            keys, owners = keys[order], owners[order]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            times = np.diff(first, append=len(keys))
+            ids, numbers, least = (np.array(c, dtype=np.int64) for c in zip(*groups, strict=True))
+            shared = np.bincount(owners[np.repeat(times > 1, times)], minlength=len(held)) - least
+            places = owners[first]
+            distinct, at = np.unique(ids, return_inverse=True)
+            yield from _key_rows(keys[first], 8 * at[places] + 2 * numbers[places] + (times > 1), distinct)
+            yield _batch(KEY_ROWS, [-1], [b""], [(8 * at + 2 * numbers).astype("<u4").tobytes()], [np.concatenate([distinct, shared]).astype("<i8").tobytes()])
 
         for batch in batches:
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
                 hashes = shingles(text.as_py())
-                if 0 < len(hashes) <= large:
-                    keys = candidate_keys(hashes)
-                    held.append((keys, doc_id))
+                for number, least, keys in candidate_keys(hashes) if len(hashes) <= large else []:
+                    held.append(keys)
+                    groups.append((doc_id, number, least))
                     size += len(keys)
                 if size > FLUSHED_KEYS:
                     yield from flush()
-                    held, size = [], 0
+                    held, groups, size = [], [], 0
         if held:
             yield from flush()
 
     return send
 
 
-KEY_ROWS = "bucket int, linked boolean, keys binary, ids binary"
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many keys each document shares with others, less the number that a link needs."""
+    keys, owners, ids = [], [], []
+    for bucket, some_keys, some_owners, some_ids in _read_keys(batches):
+        places, numbers = some_owners >> 3, some_owners >> 1 & 3
+        if bucket < 0:
+            yield _batch(TALLIES, some_ids[places], numbers, some_ids[len(some_ids) - len(some_owners) :])
+        else:
+            keys.append(some_keys)
+            owners.append(some_owners & 7)
+            ids.append(some_ids[places])
+    if keys:
+        keys, owners, ids = np.concatenate(keys), np.concatenate(owners), np.concatenate(ids)
+        order = np.argsort(keys, kind="stable")
+        same = np.diff(keys[order], prepend=~keys[order[:1]]) == 0
+        shared = order[(same | np.append(same[1:], False)) & (owners[order] & 1 == 0)]
+        found, counts = np.unique(np.stack([ids[shared], owners[shared] >> 1], axis=1), axis=0, return_counts=True)
+        yield _batch(TALLIES, found[:, 0], found[:, 1], counts)
+
 
+def _send_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets (``id, hashes``) to keys with one owner each, and links between owners of equal keys.
 
-def _key_row(bucket: int, linked: bool, keys: bytes, ids: bytes) -> pa.RecordBatch:
-    arrays = [pa.array([bucket], pa.int32()), pa.array([linked]), pa.array([keys], pa.binary()), pa.array([ids], pa.binary())]
-    return pa.RecordBatch.from_arrays(arrays, names=["bucket", "linked", "keys", "ids"])
+    Rows of bucket -1 have links instead of keys.
+    """
+    for batch in batches:
+        rows = [(i, keys) for i, h in zip(*(c.to_pylist() for c in batch.columns), strict=True) for _, _, keys in candidate_keys(unpacked(h))]
+        if rows:
+            ids, places = np.unique(np.array([i for i, _ in rows], dtype=np.int64), return_inverse=True)
+            keys, owners, a, b = stars(np.concatenate([k for _, k in rows]), np.repeat(places, [len(k) for _, k in rows]))
+            yield from _key_rows(keys, owners, ids)
+            yield _batch(KEY_ROWS, [-1], [b""], [np.concatenate([a, b]).astype("<u4").tobytes()], [ids.astype("<i8").tobytes()])
 
 
-def _join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents with equal keys, as stars."""
+def _join_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between sets with equal keys, as stars."""
     keys, ids = [], []
-    for batch in batches:
-        for linked, some_keys, some_ids in zip(*(batch.column(c).to_pylist() for c in ("linked", "keys", "ids")), strict=True):
-            if linked:
-                yield link_batch(unpacked(some_keys).view(np.int64), unpacked(some_ids).view(np.int64))
-            else:
-                keys.append(unpacked(some_keys))
-                ids.append(unpacked(some_ids).view(np.int64))
+    for bucket, some_keys, owners, some_ids in _read_keys(batches):
+        if bucket < 0:
+            yield link_batch(some_ids[owners[: len(owners) // 2]], some_ids[owners[len(owners) // 2 :]])
+        else:
+            keys.append(some_keys)
+            ids.append(some_ids[owners])
     if keys:
         _, _, a, b = stars(np.concatenate(keys), np.concatenate(ids))
         yield link_batch(a, b)
@@ -258,30 +326,27 @@ def _large_sets(docs: DataFrame, large: int, list_shingles: int) -> Iterator[Inv
     yield InvertedLists(sets, ids)
 
 
-SETS = "id long, n long, digest binary, family long, hashes binary, links array<long>"
+SETS = "id long, n long, digest binary, hashes binary, links array<long>"
 
 
 def _describe(shared):
-    """Size of every set, the sets of family members, and links with large sets."""
+    """Size of every set, the hashes of those that may link, and links with large sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = shared.value
         sent: set[bytes] = set()
         for batch in batches:
             rows = []
-            for doc_id, family, text in zip(batch.column("id").to_pylist(), batch.column("family").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, may_link, text in zip(batch.column("id").to_pylist(), batch.column("may_link").to_pylist(), batch.column("text"), strict=True):
                 hashes = shingles(text.as_py())
                 digest = whole = None
-                if family is not None:
+                if may_link:
                     digest = packed(np.array([len(hashes), hashes.sum(dtype=np.uint64), mix(hashes).sum(dtype=np.uint64)]))
                     whole = None if digest in sent else packed(hashes)
                     sent.add(digest)
                 links = lists.ids[lists.linked(hashes)].tolist() if doc_id is not None else []
-                rows.append((doc_id, len(hashes), digest, family, whole, links))
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            names = ["id", "n", "digest", "family", "hashes", "links"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+                rows.append((doc_id, len(hashes), digest, whole, links))
+            yield _batch(SETS, *(zip(*rows, strict=True) if rows else [[]] * 5))
 
     return describe
 
@@ -296,18 +361,32 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _family_links(members: DataFrame) -> DataFrame:
-    """Links within families, compared in pairs of blocks where a family is large."""
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total")).where("sets > 1")
+def _family_links(sets: DataFrame) -> DataFrame:
+    """Links among distinct sets (``id, n, hashes``), compared within families that share keys.
+
+    A large family is compared in pairs of blocks.
+    """
+    shared_keys = sets.select("id", "hashes").mapInArrow(_send_stars, KEY_ROWS).repartition(_tasks(sets), "bucket")
+    stars_of = components(shared_keys.mapInArrow(_join_stars, LINKS))
+    families = stars_of.select("id", F.col("component").alias("family")).unionByName(
+        stars_of.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct()
+    )
+    members = sets.select("id", "n").join(families, "id")
+    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"))
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    cut = members.join(sizes.select("family", blocks.alias("blocks")), "family")
-    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    cut = _join_small(sets.select("id", "hashes"), keep(members.join(sizes.select("family", blocks.alias("blocks")), "family").select("id", "family", "blocks"), "families"), "id", "inner")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     several = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
     spread = cut.select("family", "id", "hashes", F.inline(several))
     return spread.groupBy("family", "low", "high").applyInPandas(_link_block, LINKS)
 
 
-def _join_small(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def _tasks(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _join_small(rows: DataFrame, table: DataFrame, key: str | list[str], how: str) -> DataFrame:
     """Join with a table that is broadcast only if it has few rows."""
     return rows.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, key, how)
 
@@ -318,23 +397,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     named = rows.where("id is not null")
     large = large_boundary(named, list_shingles)
-    buckets = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shared_keys = named.mapInArrow(_send_keys(large), KEY_ROWS).repartition(buckets, "bucket").mapInArrow(_join_keys, LINKS)
-    families = keep(components(shared_keys), "families")
-    centres = families.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct()
-    members = families.select("id", F.col("component").alias("family")).unionByName(centres)
+    tallies = named.mapInArrow(_tally_keys(large), KEY_ROWS).repartition(_tasks(docs), "bucket").mapInArrow(_count_shared, TALLIES)
+    likely = tallies.groupBy("id", "number").agg(F.sum("shared").alias("shared")).where("shared >= 0").select("id").distinct()
+    # Counts of several texts with one id would be mixed up.
+    repeated = named.groupBy("id").count().where("count > 1").select("id")
+    likely = keep(likely.union(repeated).distinct().withColumn("may_link", F.lit(True)), "likely")
     described = None
     for lists in _large_sets(named, large, list_shingles):
-        more = keep(_join_small(rows, members, "id", "left").select("id", "family", "text").mapInArrow(_describe(spark.sparkContext.broadcast(lists)), SETS), "sets")
+        shared = spark.sparkContext.broadcast(lists)
+        more = keep(_join_small(rows, likely, "id", "left").select("id", "may_link", "text").mapInArrow(_describe(shared), SETS), "sets")
         links = more.select(F.col("id").alias("a"), F.explode("links").alias("b"))
         described, large_links = (more, links) if described is None else (described, large_links.unionByName(links))
-    in_family = described.where("family is not null")
-    distinct = in_family.groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("family").alias("family"), F.first("hashes", ignorenulls=True).alias("hashes")
-    )
-    distinct = keep(distinct, "distinct-sets")
-    copies = in_family.select("digest", F.col("id").alias("a")).join(distinct.select("digest", F.col("id").alias("b")), "digest").select("a", "b")
-    found = components(copies.unionByName(large_links).unionByName(_family_links(distinct)))
+    sets = described.where("hashes is not null")
+    distinct = keep(sets.groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
+    copies = described.where("digest is not null").select("digest", F.col("id").alias("a")).join(distinct.select("digest", F.col("id").alias("b")), "digest")
+    compared = _join_small(sets.select("digest", "id", "n", "hashes"), distinct, ["digest", "id"], "inner")
+    found = components(copies.select("a", "b").unionByName(large_links).unionByName(_family_links(compared)))
     return described.select("id", "n").join(found, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 

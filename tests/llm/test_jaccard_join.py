@@ -70,7 +70,9 @@ def test_linked_sets_share_a_key():
         b = np.unique(np.concatenate([rng.permutation(a)[fewer:], rng.integers(0, 2**63, more).astype(np.uint64)]))
         common = len(np.intersect1d(a, b))
         assert 100 * common >= 80 * (len(a) + len(b) - common)
-        assert len(np.intersect1d(candidate_keys(a), candidate_keys(b))), n
+        keys_of_b = {number: keys for number, _, keys in candidate_keys(b)}
+        enough = [least <= len(np.intersect1d(keys, other)) for _, least, keys in candidate_keys(a) for other in keys_of_b.values()]
+        assert any(enough), n
 
 
 def test_one_document_of_each_group_stays(spark, texts):
