@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import keep
@@ -48,7 +48,7 @@ BROADCAST_ROWS = 2_000_000
 # Sets and shingles of one family that a task compares at once.
 BLOCK_SETS = 2_000
 BLOCK_SHINGLES = 2_000_000
-FLUSHED_KEYS = 1_500_000
+FLUSHED_KEYS = 800_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -364,7 +364,9 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
 def _family_links(sets: DataFrame) -> DataFrame:
     """Links among distinct sets (``id, n, hashes``), compared within families that share keys.
 
-    A large family is compared in pairs of blocks.
+    A large family is cut by size first, since linked sets differ by a quarter at most: each set
+    is compared with those of its own range and of the next one. A range that is still large is
+    compared in pairs of blocks.
     """
     shared_keys = sets.select("id", "hashes").mapInArrow(_send_stars, KEY_ROWS).repartition(_tasks(sets), "bucket")
     stars_of = components(shared_keys.mapInArrow(_join_stars, LINKS))
@@ -372,13 +374,22 @@ def _family_links(sets: DataFrame) -> DataFrame:
         stars_of.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct()
     )
     members = sets.select("id", "n").join(families, "id")
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"))
-    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    cut = _join_small(sets.select("id", "hashes"), keep(members.join(sizes.select("family", blocks.alias("blocks")), "family").select("id", "family", "blocks"), "families"), "id", "inner")
+    total = members.groupBy("family").agg(_blocks().alias("blocks"))
+    step = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.26))).cast("int")
+    ranges = F.when(F.col("blocks") == 1, F.array(F.lit(-1))).otherwise(F.array(step, step + 1))
+    ranged = keep(members.join(total, "family").select("id", "n", "family", F.explode(ranges).alias("range")), "families")
+    sizes = ranged.groupBy("family", "range").agg(_blocks().alias("blocks"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    placed = ranged.join(sizes, ["family", "range"]).select("id", "family", "range", "blocks")
+    cut = _join_small(sets.select("id", "hashes"), keep(placed, "blocks"), "id", "inner")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     several = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    spread = cut.select("family", "id", "hashes", F.inline(several))
-    return spread.groupBy("family", "low", "high").applyInPandas(_link_block, LINKS)
+    spread = cut.select("family", "range", "id", "hashes", F.inline(several))
+    return spread.groupBy("family", "range", "low", "high").applyInPandas(_link_block, LINKS)
+
+
+def _blocks() -> Column:
+    """Blocks that the sets of a group need."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
 
 
 def _tasks(df: DataFrame) -> int:

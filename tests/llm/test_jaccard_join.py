@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerflow.llm import jaccard_join
 from ledgerflow.llm.components import components
 from ledgerflow.llm.jaccard_join import candidate_keys, drop_similar, shingles, similar_groups
 from tests.llm.helpers import SCHEMA, docs_df, with_clashing_columns
@@ -61,6 +62,12 @@ def test_groups_match_brute_force(spark, texts, list_shingles):
     assert {r.id: (r.n, r.component) for r in rows} == brute(texts)
 
 
+def test_large_families_are_cut_without_losing_links(spark, texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    rows = similar_groups(docs_df(spark, list(texts.items()))).collect()
+    assert {r.id: (r.n, r.component) for r in rows} == brute(texts)
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
     for n in [*range(1, 80), *rng.integers(80, 5000, 300).tolist()]:
