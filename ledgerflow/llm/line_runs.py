@@ -59,18 +59,23 @@ def repeated_run_keys(text: Column, min_words: int) -> Column:
 
     def windows(doc: Column) -> Column:
         upto, words, names, lines = doc["upto"], doc["words"], doc["names"], doc["lines"]
+        sizes = F.array(*[F.lit(1 << k) for k in range(min_words.bit_length())])
 
         def window(start: Column, end: Column) -> Column:
             """The run of lines ``start`` to ``end``, from 1; null if it has too few words."""
-            size = end - start + 1
-            level = F.floor(F.log2(size.cast("double"))).cast("int")
-            reach = F.lit(1)
-            for k in range(1, min_words.bit_length()):
-                reach = F.when(level == k, F.lit(1 << k)).otherwise(reach)
-            row = F.element_at(names, level + 1)
-            digest = F.xxhash64(size, F.element_at(row, start), F.element_at(row, end - reach + 1))
-            enough = F.element_at(upto, end) - F.element_at(upto, start) + F.element_at(words, start) >= min_words
-            return F.when(enough, F.struct(F.element_at(lines, start).alias("first"), F.element_at(lines, end).alias("last"), digest.alias("digest")))
+
+            def named(run: Column) -> Column:
+                start, end = run["start"], run["end"]
+                level = F.floor(F.log2((end - start + 1).cast("double"))).cast("int") + 1
+                row = F.struct(F.element_at(names, level).alias("names"), F.element_at(sizes, level).alias("reach"))
+                digest = let(row, lambda r: F.xxhash64(end - start, F.element_at(r["names"], start), F.element_at(r["names"], end - r["reach"] + 1)))
+                return F.struct(F.element_at(lines, start).alias("first"), F.element_at(lines, end).alias("last"), digest.alias("digest"))
+
+            def checked(run: Column) -> Column:
+                enough = F.element_at(upto, run["end"]) - F.element_at(upto, run["start"]) + F.element_at(words, run["start"]) >= min_words
+                return F.when(enough, named(run))
+
+            return let(F.struct(start.alias("start"), end.alias("end")), checked)
 
         def from_line(total: Column, i: Column) -> Column:
             before = total - F.element_at(words, i + 1)
