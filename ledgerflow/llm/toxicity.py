@@ -35,6 +35,7 @@ MIN_EXAMPLES_WITH_TERM = 3
 PREFIX_BYTES = 4
 BLOCK = 32
 NEIGHBOURS = 15
+FIRST_BLOCKS = 8
 PRIOR_WEIGHT = 0.1
 
 
@@ -76,21 +77,31 @@ class Neighbours:
         weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
         return terms, weights / math.sqrt(float(weights @ weights))
 
+    def _rank(self, terms: np.ndarray, weights: np.ndarray, first: int, last: int, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
+        """The ``k`` best of ``best`` and the examples in a range of blocks."""
+        lows, highs = self.starts[terms * self.blocks + first], self.starts[terms * self.blocks + last]
+        lengths = highs - lows
+        places = np.repeat(lows - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        scores = np.bincount(self.owners[places] - first * BLOCK, self.weights[places] * np.repeat(weights, lengths), minlength=k)
+        scores = scores.round(12)
+        lowest = max(np.partition(scores, -k)[-k], 1e-12)
+        found = [(-float(scores[i]), first * BLOCK + i) for i in np.flatnonzero(scores >= lowest).tolist()]
+        return sorted(best + found)[:k]
+
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` most similar examples as (cosine, number); of equals, the first ones."""
         terms, weights = self.weigh(counts)
         bounds = weights @ self.largest[terms]
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
+        order = np.argsort(-bounds, kind="stable")
+        for step, block in enumerate(order.tolist()):
             if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                low, high = self.starts[term * self.blocks + block : term * self.blocks + block + 2].tolist()
-                if high > low:
-                    scores[self.owners[low:high] - block * BLOCK] += weight * self.weights[low:high]
-            found = [(-round(float(scores[i]), 12), block * BLOCK + i) for i in np.flatnonzero(scores).tolist()]
-            best = sorted(best + found)[:k]
+            if step == FIRST_BLOCKS:
+                # Many alike examples: one pass over the terms' whole lists costs less than blocks.
+                best = self._rank(terms, weights, 0, self.blocks, k, [])
+                break
+            best = self._rank(terms, weights, block, block + 1, k, best)
         return [(-score, number) for score, number in best]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
