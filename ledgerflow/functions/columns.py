@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ISO_SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 # Integer written with optional minus sign and decimal digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 # Largest digit count a DECIMAL(38,0) amount can hold.
 AMOUNT_DIGITS = 38
@@ -28,8 +28,7 @@ def digit_count(text: Column) -> Column:
 
 def floor_div(a: Column, b: int) -> Column:
     """Exact floor division of a BIGINT column by a positive constant (``div`` truncates)."""
-    multiple = (a - F.pmod(a, F.lit(b))).cast("decimal(20,0)")
-    return (multiple / F.lit(b).cast("decimal(20,0)")).cast("bigint")
+    return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -101,13 +101,23 @@ def _amount_ok(text: Column) -> Column:
     return text.isNull() | (integer_text(text) & (digit_count(text) <= AMOUNT_DIGITS))
 
 
+def _one_value(payload: Column) -> Column:
+    """True when the text is one JSON value with nothing after it.
+
+    The JSON reader stops after the first value. Text after it breaks an array around the
+    payload, unless it closes that array; then it breaks an object around it.
+    """
+    around = F.from_json(F.concat(F.lit('{"m":'), payload, F.lit("}")), f"m string, {CORRUPT_COLUMN} string", JSON_OPTIONS)
+    return (F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1) & around[CORRUPT_COLUMN].isNull()
+
+
 def parse_messages(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW) -> DataFrame:
     """Parse and judge each message; adds the typed fields, ``event_time`` and ``reason``.
 
     ``reason`` is null for accepted messages. The payload is parsed once, against a schema of
     text fields, so quoted numbers and over-wide integers keep their exact digits.
     """
-    j = F.from_json(F.col("payload"), PAYLOAD_TEXT_SCHEMA, JSON_OPTIONS)
+    j = F.when(_one_value(F.col("payload")), F.from_json(F.col("payload"), PAYLOAD_TEXT_SCHEMA, JSON_OPTIONS))
     # The parsed struct comes out of a one-element generator. Filters on the accept/reject
     # outcome then stay above it instead of being pushed down with the parse inlined into
     # them, which would parse every payload twice.
@@ -123,7 +133,8 @@ def parse_messages(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW
     )
 
     time_text = F.coalesce(F.col("j.timestamp"), F.col("j.block_timestamp"))
-    time_number = time_text.try_cast(T.DecimalType(38, 6))
+    # Wide enough that the fraction of a second is cut off below, not rounded up here.
+    time_number = F.when(~time_text.rlike(r"\s"), time_text.try_cast(T.DecimalType(38, 18)))
     time_ok = time_number.isNotNull() & time_number.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND)
     event_time = F.when(time_ok, F.timestamp_seconds(time_number.cast("bigint")))
 

@@ -188,22 +188,26 @@ def run_alert_job(
     fmt: str = "parquet",
     sink_format: str = "text",
     sink_options: dict | None = None,
+    threshold=None,
 ) -> dict[str, str]:
     """Batch alert job: threshold first, then ingest, filter and publish.
 
+    With ``threshold``, messages are judged by that amount, and no history is read.
+
     Outputs under ``output_dir``: ``messages`` (JSON lines, or bus records with
     ``sink_format``/``sink_options``), ``audit`` (lines prefixed ``LargeTransactionMessage: ``)
     and ``rejects``.
     """
 
     use_job_settings(spark)
-    threshold = pct.trailing_percentile(spark, read_history(spark, history_path, fmt), pct.utc_instant(as_of), percentile, days)
+    if threshold is None:
+        threshold = pct.trailing_percentile(spark, read_history(spark, history_path, fmt), pct.utc_instant(as_of), percentile, days)
     parsed = ingest_ops.parse_messages(ingest_ops.dedup_messages(read_messages(spark, messages_path, fmt))).persist()
     try:
         paths = {name: os.path.join(output_dir, name) for name in ("messages", "audit", "rejects")}
         ingest_ops.rejected_rows(parsed).write.mode("overwrite").parquet(paths["rejects"])
         alerts = alert_ops.alert_records(
-            ingest_ops.accepted_rows(parsed), F.lit(threshold).cast("decimal(38,0)"), percentile, days, blocks
+            ingest_ops.accepted_rows(parsed), F.lit(Decimal(threshold)).cast("decimal(38,0)"), percentile, days, blocks
         )
         payloads = alert_ops.alert_json(alerts)
         publish(payloads, paths["messages"], sink_format, sink_options)

@@ -19,6 +19,8 @@ from ledgerflow.sources import publish, read_labels, read_messages, read_transac
 from ledgerflow.sources.tables import HISTORY, LABELS
 
 FLOW_AUDIT_PREFIX = "Window: "
+# How often the live job publishes its updates.
+TRIGGER_SECONDS = 5 * 60
 # Grouping of the address split: sender address, then the label pair.
 ADDRESS_KEYS = ["from_address", "from_address_label", "to_address_label"]
 
@@ -68,6 +70,24 @@ def flow_volume_replay(
     return flows.flow_records(windowed)
 
 
+def live_updates(rows: DataFrame, trigger_seconds: int = TRIGGER_SECONDS, lateness_seconds: int = flows.DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """Each total that a live job shows, with the trigger instant ``updated_at`` that shows it.
+
+    Messages published between two instants are added at the second one. A window and pair has
+    an update only where it changed, so its running total is over a few rows.
+    """
+    instant = (floor_div(F.unix_seconds("publish_time"), trigger_seconds) + 1) * trigger_seconds
+    keys = ["updated_at", *flows.PAIR]
+    added = flows.window_volume(rows.withColumn("updated_at", F.timestamp_seconds(instant)), lateness_seconds=lateness_seconds, keys=keys)
+    so_far = Window.partitionBy("window_start", *flows.PAIR).orderBy("updated_at")
+    return flows.flow_records(added.withColumn("volume", F.sum("volume").over(so_far).cast("decimal(38,0)")), keys=keys)
+
+
+def flow_volume_live_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live flow job's updates under a five-minute trigger, in the order users see them."""
+    return live_updates(labeled_feed(spark, tables_dir)).select("updated_at", "timestamp", "volume", *flows.PAIR)
+
+
 def flow_first_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume reported once per window and pair, five minutes after its first publish time."""
     windowed = flows.first_report_volume(labeled_feed(spark, tables_dir))

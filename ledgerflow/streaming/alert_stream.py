@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,31 @@ def start_alert_stream(
     trigger: dict | None = None,
     sink_format: str = "text",
     sink_options: dict | None = None,
+    threshold=None,
 ) -> StreamingQuery:
+    """Judge each micro-batch by the percentile in force when its messages were published.
+
+    With ``threshold``, every message is judged by that amount, and no history is read.
+    """
     threshold_table = os.path.join(output_dir, "thresholds")
     accepted = stream_accepted(spark, table_dir, max_files_per_trigger)
 
+    def write_alerts(judged: DataFrame, batch_id: int) -> None:
+        alerts = alert_ops.alert_records(judged, F.col("percentile_value"), percentile, days, blocks).persist()
+        try:
+            alerts.write.mode("overwrite").parquet(os.path.join(output_dir, "alerts", f"batch_id={batch_id}"))
+            payloads = alert_ops.alert_json(alerts)
+            publish(payloads, os.path.join(output_dir, "messages", f"batch_id={batch_id}"), sink_format, sink_options)
+            audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
+                "overwrite"
+            ).parquet(os.path.join(output_dir, "audit", f"batch_id={batch_id}"))
+        finally:
+            alerts.unpersist()
+
     def judge(batch: DataFrame, batch_id: int) -> None:
+        if threshold is not None:
+            write_alerts(batch.withColumn("percentile_value", F.lit(Decimal(threshold)).cast("decimal(38,0)")), batch_id)
+            return
         keyed = batch.withColumn(
             "effective_at",
             F.timestamp_seconds(floor_div(F.unix_seconds("publish_time"), period_seconds) * F.lit(period_seconds)),
@@ -71,15 +92,7 @@ def start_alert_stream(
             used.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
                 os.path.join(output_dir, "used", f"batch_id={batch_id}")
             )
-            joined = keyed.join(F.broadcast(used), "effective_at")
-            alerts = alert_ops.alert_records(joined, F.col("percentile_value"), percentile, days, blocks).persist()
-            alerts.write.mode("overwrite").parquet(os.path.join(output_dir, "alerts", f"batch_id={batch_id}"))
-            payloads = alert_ops.alert_json(alerts)
-            publish(payloads, os.path.join(output_dir, "messages", f"batch_id={batch_id}"), sink_format, sink_options)
-            audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
-                "overwrite"
-            ).parquet(os.path.join(output_dir, "audit", f"batch_id={batch_id}"))
-            alerts.unpersist()
+            write_alerts(keyed.join(F.broadcast(used), "effective_at"), batch_id)
         finally:
             keyed.unpersist()
 

@@ -169,6 +169,10 @@ def read_flow_result(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+# How far out of publish order messages may arrive at the once-per-group streams. They emit this
+# much later; a message further behind the newest one is not counted.
+DEFAULT_DISORDER = "1 hour"
+
 FINAL_STATE = "total string, close_ms long"
 FIRST_STATE = "total string, first_us long, fired boolean, close_ms long"
 EMITTED = "window_ix long, from_address_label string, to_address_label string, volume decimal(38,0)"
@@ -278,7 +282,7 @@ def start_final_flow_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    watermark_delay: str = "1 second",
+    watermark_delay: str = DEFAULT_DISORDER,
     refresh_labels: bool = False,
 ) -> StreamingQuery:
     """Each window and pair emitted once, with its final total, when the publish-time clock
@@ -302,7 +306,7 @@ def start_first_report_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    watermark_delay: str = "1 second",
+    watermark_delay: str = DEFAULT_DISORDER,
     refresh_labels: bool = False,
 ) -> StreamingQuery:
     """Each window and pair reported once, ``delay`` of publish time after its first counted

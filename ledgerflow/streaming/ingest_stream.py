@@ -47,7 +47,7 @@ def start_ingest_stream(
     table_dir: str,
     checkpoint_dir: str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     dedup_horizon_seconds: int | None = None,
     earliest_in_batch: bool = True,
@@ -59,7 +59,8 @@ def start_ingest_stream(
     """
     source = stream_messages(spark, messages_path, fmt, max_files_per_trigger)
     if dedup_horizon_seconds is not None:
-        source = source.withWatermark("publish_time", "0 seconds")
+        # Messages up to the horizon out of order are kept, and ids are remembered as long.
+        source = source.withWatermark("publish_time", f"{int(dedup_horizon_seconds)} seconds")
     judged = judged_stream(source, dedup_horizon_seconds=dedup_horizon_seconds, earliest_in_batch=earliest_in_batch)
     writer = (
         judged.writeStream.format("parquet")

@@ -18,6 +18,10 @@ from ledgerflow.sources.tables import HISTORY, LABELS, MESSAGES
 from ledgerflow.streaming import alert_stream, flow_stream, ingest_stream
 
 
+# These reports read a whole feed in one micro-batch, within which the order doesn't matter.
+ONE_BATCH = "1 second"
+
+
 class _Run:
     def __init__(self, spark: SparkSession, tables_dir: str, name: str):
         use_job_settings(spark)
@@ -66,20 +70,12 @@ def flow_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow_stream.read_flow_result(spark, run.output)
 
 
-def flow_volume_live_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every update the live flow job emitted, in the order of the micro-batches."""
-    run = _flows(spark, tables_dir, "panes")
-    return flow_stream.read_flow_updates(spark, run.output).select(
-        "batch_id", "timestamp", "volume", "from_address_label", "to_address_label"
-    )
-
-
 def flow_volume_final_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each window and label pair once, with its final total."""
     run = _Run(spark, tables_dir, "final")
     run.ingest()
     flow_stream.start_final_flow_stream(
-        spark, run.table, run.labels, run.output, run.checkpoints
+        spark, run.table, run.labels, run.output, run.checkpoints, watermark_delay=ONE_BATCH
     ).awaitTermination()
     return flow_stream.read_once_per_group(spark, run.output, "final")
 
@@ -89,7 +85,7 @@ def flow_first_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, tables_dir, "first")
     run.ingest()
     flow_stream.start_first_report_stream(
-        spark, run.table, run.labels, run.output, run.checkpoints
+        spark, run.table, run.labels, run.output, run.checkpoints, watermark_delay=ONE_BATCH
     ).awaitTermination()
     return flow_stream.read_once_per_group(spark, run.output, "first_reports")
 

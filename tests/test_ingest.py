@@ -1,3 +1,4 @@
+import json
 from decimal import Decimal
 
 import pytest
@@ -130,3 +131,23 @@ def test_dedup_paths_agree_and_single_copies_skip_the_shuffle(spark):
     assert fast.count() == 40 + 200 + 2
     plan = fast._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+
+
+def test_payload_must_be_one_object_alone(spark):
+    good = json.dumps(tx("1", A, B, 5, 1751000000))
+    bad = [good + " junk", good + good, good + "}", good + "]", good + "],[" + good, good + "},{" + good, good + "," + good, f"[{good}]", good + ', "x": 1']
+    feed = messages_df(spark, [message(str(i), "2025-06-27T05:00:00Z", p) for i, p in enumerate([good, f" {good}\n", *bad])])
+    result = ingest.ingest(feed)
+    assert sorted(r.item_id for r in result.accepted.collect()) == ["0", "1"]
+    assert result.rejects.count() == len(bad)
+
+
+def test_fractions_are_cut_and_nothing_is_trimmed(spark):
+    payloads = [
+        tx("1", A, B, 5, 1751000000, timestamp="1751000000.9999999"),
+        tx("2", A, B, "5\n", 1751000000),
+        tx("3", A, B, 5, 1751000000, timestamp=" 1751000000 "),
+    ]
+    result = ingest.ingest(messages_df(spark, [message(str(i), "2025-06-27T05:00:00Z", p) for i, p in enumerate(payloads)]))
+    assert [(r.item_id, int(r.event_time.timestamp())) for r in result.accepted.collect()] == [("0", 1751000000)]
+    assert result.rejects.count() == 2

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs
+from ledgerflow.streaming import alert_stream, ingest_stream
 from tests.conftest import tables
 
 SCALE = "sf0.001"
@@ -74,3 +75,24 @@ def test_ingest_job(spark, scratch):
     out = ingest_jobs.run_ingest_job(spark, path("tx_messages"), scratch)
     typed = spark.read.parquet(out["transactions"]).drop("day")
     assert typed.count() == ingest_jobs.ingest_transactions(spark, tables(SCALE)).count()
+
+
+def test_callers_threshold_needs_no_history(spark, scratch):
+    missing = os.path.join(scratch, "no-history")
+    out = alert_jobs.run_alert_job(spark, path("tx_messages"), missing, os.path.join(scratch, "batch"), threshold=10**18)
+    expected = alert_jobs.alerts_fixed_threshold(spark, tables(SCALE), threshold=10**18).count()
+    assert spark.read.text(out["messages"]).count() == expected > 0
+    table, state, live = (os.path.join(scratch, n) for n in ("table", "state", "live"))
+    ingest_stream.start_ingest_stream(spark, path("tx_messages"), table, state).awaitTermination()
+    alert_stream.start_alert_stream(spark, table, missing, live, state, threshold=10**18).awaitTermination()
+    assert alert_stream.read_alerts(spark, live).count() == expected
+
+
+def test_live_updates_end_in_the_final_totals(spark):
+    updates = flow_jobs.flow_volume_live_panes(spark, tables(SCALE)).collect()
+    shown = {}
+    for row in sorted(updates, key=lambda r: r.updated_at):
+        shown.setdefault((row.timestamp, row.from_address_label, row.to_address_label), []).append(row.volume)
+    assert max(len(v) for v in shown.values()) > 1 and all(v == sorted(v) for v in shown.values())
+    final = flow_jobs.flow_volume_replay(spark, tables(SCALE)).collect()
+    assert {k: v[-1] for k, v in shown.items()} == {(r.timestamp, r.from_address_label, r.to_address_label): r.volume for r in final}

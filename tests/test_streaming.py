@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs
 from ledgerflow.streaming import alert_stream, flow_stream, ingest_stream
 from tests.conftest import tables
+from tests.helpers import A, B, epoch, labels_df, message, messages_df, tx
 
 SCALE = "sf0.001"
 PIECES = 6
@@ -59,8 +60,9 @@ def streamed(spark, feed):
     def all_queries():
         run(ingest_stream.start_ingest_stream(spark, str(source), table_dir, checkpoints))
         run(flow_stream.start_flow_stream(spark, table_dir, labels, output, checkpoints))
-        run(flow_stream.start_final_flow_stream(spark, table_dir, labels, output, checkpoints))
-        run(flow_stream.start_first_report_stream(spark, table_dir, labels, output, checkpoints))
+        # This feed arrives in publish order.
+        run(flow_stream.start_final_flow_stream(spark, table_dir, labels, output, checkpoints, watermark_delay="1 second"))
+        run(flow_stream.start_first_report_stream(spark, table_dir, labels, output, checkpoints, watermark_delay="1 second"))
         run(alert_stream.start_alert_stream(spark, table_dir, history, output, checkpoints))
 
     deliver(source, pieces, 0, PIECES // 2)
@@ -146,3 +148,18 @@ def test_flow_stream_with_labels_read_each_batch(spark, streamed, feed):
     labels = os.path.join(tables(SCALE), "address_labels.parquet")
     run(flow_stream.start_flow_stream(spark, table_dir, labels, output, checkpoints, refresh_labels=True))
     assert rows(flow_stream.read_flow_result(spark, output)) == rows(flow_jobs.flow_volume_replay(spark, tables(SCALE)))
+
+
+@pytest.mark.parametrize("horizon", [None, 3600])
+def test_messages_out_of_order_are_counted(spark, tmp_path, horizon):
+    start = epoch("2025-06-29T10:00:00Z")
+    published = ["10:01:40", "10:01:30", "10:00:50", "10:01:30", "18:00:00", "18:00:01"]
+    source, table, labels, output, state = (str(tmp_path / n) for n in ("in", "table", "labels", "out", "state"))
+    labels_df(spark, [(A, "a"), (B, "b")]).write.parquet(labels)
+    for i, at in enumerate(published):
+        number = 1 if i == 3 else i  # the fourth message is a redelivery of the second
+        messages_df(spark, [message(str(number), f"2025-06-29T{at}Z", tx(str(number), A, B, 20, start + 45))]).coalesce(1).write.mode("append").parquet(source)
+        run(ingest_stream.start_ingest_stream(spark, source, table, state, dedup_horizon_seconds=horizon))
+        run(flow_stream.start_final_flow_stream(spark, table, labels, output, state))
+    final = flow_stream.read_once_per_group(spark, output, "final").collect()
+    assert len(final) == 20 and {int(r.volume) for r in final} == {60}
