@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +33,36 @@ MAX_TERMS = 4_096
 # A term with no tie to the label passes this once in about ten million times.
 MIN_CHI_SQUARED = 26.0
 MIN_EXAMPLES_WITH_TERM = 3
-PREFIX_BYTES = 4
+PREFIX_BYTES = (3, 7)
+# Words whose terms a Python worker remembers before it starts anew.
+KNOWN_WORDS = 500_000
 BLOCK = 32
 NEIGHBOURS = 15
 FIRST_BLOCKS = 8
 PRIOR_WEIGHT = 0.1
 
 
-def terms_of(text: str | None) -> list[bytes]:
-    """A text's words, and the first bytes of its longer words after a caret."""
-    words = ascii_words(text)
-    return words + [b"^" + w[:PREFIX_BYTES] for w in words if len(w) > PREFIX_BYTES]
+def terms_of(word: bytes) -> list[bytes]:
+    """A word, and its beginnings after a caret if it is longer than they are."""
+    return [word] + [b"^" + word[:n] for n in PREFIX_BYTES if len(word) > n]
+
+
+class Vocabulary(dict):
+    """Each word's terms by their numbers in the vocabulary, found once and then remembered."""
+
+    def __init__(self, terms: list[bytes]) -> None:
+        super().__init__()
+        self.numbers = {term: i for i, term in enumerate(terms)}
+
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        found = self[word] = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
+        return found
+
+    def count(self, text: str | None) -> Counter:
+        """How often each term of the vocabulary occurs in a text."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return Counter(chain.from_iterable(filter(None, map(self.__getitem__, ascii_words(text)))))
 
 
 class Neighbours:
@@ -50,7 +70,7 @@ class Neighbours:
 
     def __init__(self, vocabulary: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]]) -> None:
         """Examples are (id, label, count by number of term)."""
-        self.numbers = {term: i for i, term in enumerate(vocabulary)}
+        self.vocabulary = Vocabulary(vocabulary)
         self.idf = idf
         plain = [label for _, label, counts in examples if not counts]
         self.prior = (sum(plain) + 0.5) / (len(plain) + 5)
@@ -106,7 +126,7 @@ class Neighbours:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """A text's toxicity from 0 to 1, and the ids of its nearest examples."""
-        counts = Counter(filter(None.__ne__, map(self.numbers.get, terms_of(text))))
+        counts = self.vocabulary.count(text)
         if not counts:
             return self.prior, []
         key = tuple(sorted(counts.items()))
@@ -127,7 +147,7 @@ def _pick_vocabulary(examples: DataFrame, toxic: int, clean: int) -> list[bytes]
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             for label, text in zip(batch.column("label").to_pylist(), batch.column("text"), strict=True):
-                found[label].update(set(terms_of(text.as_py())))
+                found[label].update(set(chain.from_iterable(map(terms_of, set(ascii_words(text.as_py()))))))
             terms = list(found[0] | found[1])
             columns = [pa.array(terms, pa.binary())] + [pa.array([f[t] for t in terms], pa.int64()) for f in reversed(found)]
             yield pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "clean"])
@@ -143,15 +163,14 @@ def _pick_vocabulary(examples: DataFrame, toxic: int, clean: int) -> list[bytes]
 
 def _document_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
     """In how many of all documents each term occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast({term: i for i, term in enumerate(vocabulary)})
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = shared.value
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                found.update(numbers.keys() & terms_of(text.as_py()))
-        columns = [pa.array([numbers[t] for t in found], pa.int32()), pa.array(list(found.values()), pa.int64())]
+                found.update(shared.value.count(text.as_py()).keys())
+        columns = [pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["term", "n"])
 
     frequencies = np.zeros(len(vocabulary))
@@ -176,11 +195,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     vocabulary = _pick_vocabulary(examples, toxic, clean) if toxic and clean else []
     idf = np.log((1 + rows.count()) / (1 + _document_frequencies(rows, vocabulary))) + 1 if vocabulary else np.zeros(0)
-    shared = docs.sparkSession.sparkContext.broadcast({term: i for i, term in enumerate(vocabulary)})
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(filter(None.__ne__, map(shared.value.get, terms_of(t.as_py())))) for t in batch.column("text")]
+            found = [shared.value.count(t.as_py()) for t in batch.column("text")]
             columns = [batch.column("id"), batch.column("label"), pa.array([list(f) for f in found], pa.list_(pa.int32())), pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "terms", "counts"])
 
