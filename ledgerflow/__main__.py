@@ -1,4 +1,4 @@
-"""Command line for the batch jobs, for use with spark-submit.
+"""Command line for the batch and live jobs, for use with spark-submit.
 
 Example::
 
@@ -9,10 +9,51 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
 from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs
+from ledgerflow.session import use_job_settings
+from ledgerflow.sources import messages_from_bus
+from ledgerflow.streaming.alert_stream import start_alert_stream
+from ledgerflow.streaming.flow_stream import start_flow_stream
+from ledgerflow.streaming.ingest_stream import start_ingest_stream
+
+
+def _add_live_options(p: argparse.ArgumentParser) -> None:
+    feed = p.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--messages", help="folder that the feed's files arrive in")
+    feed.add_argument("--topic", help="bus topic of the feed; needs --servers and Spark's Kafka package")
+    p.add_argument("--servers", help="bus servers, as host:port,...")
+    p.add_argument("--output", required=True)
+    p.add_argument("--state", required=True, help="shared folder for the streams' checkpoints")
+    p.add_argument("--every", default="1 minute", help="time between micro-batches")
+    p.add_argument("--once", action="store_true", help="stop when all messages so far are processed")
+
+
+def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest the feed and run the flow or alert job on it, until stopped."""
+    use_job_settings(spark)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    feed = args.messages
+    if feed is None:
+        options = {"kafka.bootstrap.servers": args.servers, "subscribe": args.topic, "includeHeaders": "true", "startingOffsets": "earliest"}
+        feed = messages_from_bus(spark.readStream.format("kafka").options(**options).load())
+    table = os.path.join(args.output, "ingested")
+    ingest = start_ingest_stream(spark, feed, table, args.state, args.format, trigger=trigger)
+    if args.once:
+        ingest.awaitTermination()
+    if args.job == "live-flow-volume":
+        job = start_flow_stream(spark, table, args.labels, args.output, args.state, fmt=args.format, trigger=trigger)
+    else:
+        job = start_alert_stream(
+            spark, table, args.history, args.output, args.state, fmt=args.format, trigger=trigger, threshold=args.threshold
+        )
+    if args.once:
+        job.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", default=None, help="ISO instant; default now")
     p.add_argument("--percentile", default="99.99")
     p.add_argument("--days", type=int, default=7)
+    p.add_argument("--threshold", default=None, help="amount to judge by instead of the percentile")
 
     p = sub.add_parser("refresh-thresholds", help="append missing 12-hour thresholds")
     p.add_argument("--history", required=True)
@@ -49,7 +91,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history", required=True)
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("live-flow-volume", help="running label-pair volume of a live feed")
+    _add_live_options(p)
+    p.add_argument("--labels", required=True)
+
+    p = sub.add_parser("live-alerts", help="large-transaction alerts of a live feed")
+    _add_live_options(p)
+    p.add_argument("--history", help="not needed with --threshold")
+    p.add_argument("--threshold", default=None, help="amount to judge by instead of the percentile")
+
     args = parser.parse_args(argv)
+    if args.job.startswith("live-") and args.topic and not args.servers:
+        parser.error("--topic needs --servers")
+    if args.job == "live-alerts" and not (args.history or args.threshold):
+        parser.error("live-alerts needs --history or --threshold")
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     now = dt.datetime.now(dt.timezone.utc)
     if args.job == "ingest":
@@ -62,8 +117,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "alerts":
         alert_jobs.run_alert_job(
             spark, args.messages, args.history, args.output, args.as_of or now, args.percentile, args.days,
-            fmt=args.format,
+            fmt=args.format, threshold=args.threshold,
         )
+    elif args.job.startswith("live-"):
+        run_live(spark, args)
     elif args.job == "refresh-thresholds":
         threshold_jobs.run_threshold_refresh_job(spark, args.history, args.table, args.until or now, fmt=args.format)
     elif args.job == "export":

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.encode import json_with_nulls
+from ledgerflow.operators.labels import enrich_labels
 from ledgerflow.operators.percentiles import percentile_type
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 
@@ -52,3 +53,64 @@ def alert_json(alerts: DataFrame) -> DataFrame:
         "percentile_period_blocks",
     )
     return alerts.select(json_with_nulls(record).alias("payload"))
+
+
+def sender_context(alerts: DataFrame, history: DataFrame, dimension: DataFrame) -> DataFrame:
+    """What each alert's sender moved in the 24 hours before it, per ordered label pair.
+
+    ``alerts`` has ``hash, event_time, from_address, value`` and is read several times, so pass it
+    materialized. Another transaction of the sender
+    counts if its value isn't null and its block time lies in the 24 hours before ``event_time``;
+    rows with equal block and hash count once. An alert without any gives one row with null labels
+    and volume 0.
+
+    Only the alerts' senders are read from history. Their transfers are summed per block time and
+    per hour first, and each alert adds up whole hours and the blocks of its two broken ones. So
+    a busy sender with many alerts costs hours and blocks, never pairs of transactions.
+    """
+    pair = ["from_address_label", "to_address_label"]
+    senders = alerts.select("from_address").where("from_address is not null").distinct()
+    # As literals, the bounds reach the history scan and skip files and row groups.
+    low, high = alerts.agg(F.unix_micros(F.expr("min(event_time) - interval 24 hours")), F.unix_micros(F.max("event_time"))).first()
+    low, high = (F.timestamp_micros(F.lit(t).cast("long")) for t in (low, high))
+    transfers = (
+        history.where("value is not null")
+        .select("hash", "block_hash", "from_address", "to_address", "value", "block_timestamp")
+        .where((F.col("block_timestamp") >= low) & (F.col("block_timestamp") < high))
+        .join(senders, "from_address", "left_semi")
+        .groupBy("block_hash", "hash", "from_address")
+        .agg(F.min(F.struct("block_timestamp", "to_address", "value")).alias("row"))
+        .select("hash", "from_address", "row.*")
+    )
+    labelled = enrich_labels(transfers, dimension).withColumn("hour", F.expr("unix_seconds(block_timestamp) div 3600"))
+    sums = [F.sum("value").alias("value"), F.count(F.lit(1)).alias("n")]
+    blocks = labelled.groupBy("from_address", *pair, "hour", "block_timestamp").agg(*sums)
+    hours = blocks.groupBy("from_address", *pair, "hour").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+
+    in_range = (F.col("block_timestamp") >= F.expr("event_time - interval 24 hours")) & (F.col("block_timestamp") < F.col("event_time"))
+    last = F.expr("unix_seconds(event_time) div 3600")
+    asked = alerts.select("from_address", "event_time").distinct()
+    broken = asked.withColumn("hour", F.explode(F.array(last - 24, last))).join(blocks, ["from_address", "hour"]).where(in_range)
+    whole = asked.withColumn("hour", F.explode(F.sequence(last - 23, last - 1))).join(hours, ["from_address", "hour"])
+    columns = ["from_address", "event_time", *pair, "value", "n"]
+
+    def per_pair(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        totals = rows.groupBy(*keys, *pair).agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+        return totals.groupBy(*keys).agg(F.collect_list(F.struct(*pair, "value", "n")).alias(name))
+
+    moved = per_pair(broken.select(columns).unionByName(whole.select(columns)), ["from_address", "event_time"], "moved")
+    keys = ["hash", "from_address", "event_time"]
+    itself = alerts.select(*keys).distinct().join(labelled.withColumn("n", F.lit(1)), ["hash", "from_address"]).where(in_range)
+    found = alerts.join(moved, ["from_address", "event_time"], "left").join(per_pair(itself, keys, "own"), keys, "left")
+
+    def without_own(total):
+        own = F.filter(F.coalesce("own", F.array()), lambda o: (o[pair[0]] == total[pair[0]]) & (o[pair[1]] == total[pair[1]]))
+        value = F.when(F.size(own) > 0, total["value"] - own[0]["value"]).otherwise(total["value"])
+        n = F.when(F.size(own) > 0, total["n"] - own[0]["n"]).otherwise(total["n"])
+        return F.struct(total[pair[0]].alias(pair[0]), total[pair[1]].alias(pair[1]), value.cast("decimal(38,0)").alias("volume"), n.alias("n"))
+
+    others = F.filter(F.transform("moved", without_own), lambda total: total["n"] > 0)
+    return found.select("hash", "event_time", "from_address", "value", F.explode_outer(others).alias("pair")).select(
+        "hash", "event_time", "from_address", "value", *[f"pair.{c}" for c in pair],
+        F.coalesce("pair.volume", F.lit(0)).cast("decimal(38,0)").alias("volume"),
+    )

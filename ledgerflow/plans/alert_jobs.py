@@ -19,7 +19,7 @@ from ledgerflow.plans import threshold_jobs as th
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.schemas import TRANSACTION_COLUMNS
-from ledgerflow.session import use_job_settings
+from ledgerflow.session import materialize, use_job_settings
 from ledgerflow.sources import publish, read_history, read_messages, read_transactions, table_path
 from ledgerflow.sources.tables import HISTORY, MESSAGES
 
@@ -227,6 +227,15 @@ def alert_counts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("alerts"), F.sum("value").cast("decimal(38,0)").alias("volume"))
 
 
+def alert_sender_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alert of the default job, what its sender moved in the 24 hours before, by label pair."""
+    threshold = _threshold(spark, tables_dir, alert_ops.DEFAULT_PERCENTILE, alert_ops.DEFAULT_PERIOD_DAYS, th.DEFAULT_AS_OF)
+    alerts = load_ingested(spark, tables_dir).accepted.where(F.col("value") > F.lit(threshold).cast("decimal(38,0)"))
+    history = read_transactions(spark, table_path(tables_dir, HISTORY))
+    found = materialize(alerts.select("hash", "event_time", "from_address", "value"))
+    return alert_ops.sender_context(found, history, lookup_dimension(spark, tables_dir))
+
+
 def run_replayed_alerts_job(
     spark: SparkSession,
     messages_path: str,

@@ -400,3 +400,23 @@ SELECT date_trunc('hour', publish_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS
        CAST(sum(value * missed) AS DECIMAL(38,0)) AS missed_volume
 FROM per_row WHERE missed > 0 GROUP BY ALL
 """
+
+ALERT_SENDER_CONTEXT_SQL = f"""
+WITH t AS ({INGEST_TRANSACTIONS_SQL}), th AS ({PERCENTILE_THRESHOLD_SQL}), d AS ({LABEL_DIMENSION_SQL}),
+a AS (
+  SELECT row_number() OVER () AS alert, t.hash, t.event_time, t.from_address, t.value
+  FROM t, th WHERE t.value > th.percentile_value),
+h AS (
+  SELECT DISTINCT block_hash, hash, from_address, to_address, value, block_timestamp
+  FROM chain_transactions WHERE value IS NOT NULL),
+p AS (
+  SELECT a.alert, coalesce(f.label, 'unknown') AS from_address_label,
+         coalesce(r.label, 'unknown') AS to_address_label, CAST(sum(h.value) AS DECIMAL(38,0)) AS volume
+  FROM a JOIN h ON h.from_address = a.from_address AND (a.hash IS NULL OR h.hash IS DISTINCT FROM a.hash)
+    AND h.block_timestamp >= a.event_time - INTERVAL 24 HOUR AND h.block_timestamp < a.event_time
+  LEFT JOIN d f ON h.from_address = f.address LEFT JOIN d r ON h.to_address = r.address
+  GROUP BY ALL)
+SELECT a.hash, a.event_time, a.from_address, a.value, p.from_address_label, p.to_address_label,
+       coalesce(p.volume, CAST(0 AS DECIMAL(38,0))) AS volume
+FROM a LEFT JOIN p ON a.alert = p.alert
+"""

@@ -43,7 +43,7 @@ def judged_stream(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW,
 
 def start_ingest_stream(
     spark: SparkSession,
-    messages_path: str,
+    messages: str | DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     fmt: str = "parquet",
@@ -54,10 +54,12 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Start the ingest query; ``trigger`` is passed to ``DataStreamWriter.trigger``.
 
+    ``messages`` is the feed's folder, or a stream with the columns ``item_id``, ``publish_time``
+    and ``payload``, such as :func:`ledgerflow.sources.messages_from_bus` makes of bus records.
     See :func:`ledgerflow.streaming.dedup.dedup_stream` for ``earliest_in_batch``: ``False``
     keeps deduplication entirely on the JVM for high-volume feeds.
     """
-    source = stream_messages(spark, messages_path, fmt, max_files_per_trigger)
+    source = stream_messages(spark, messages, fmt, max_files_per_trigger) if isinstance(messages, str) else messages
     if dedup_horizon_seconds is not None:
         # Messages up to the horizon out of order are kept, and ids are remembered as long.
         source = source.withWatermark("publish_time", f"{int(dedup_horizon_seconds)} seconds")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import alerts, ingest
 from ledgerflow.plans.alert_jobs import export_transactions
 from ledgerflow.session import use_job_settings
-from tests.helpers import A, B, epoch, messages_df, message, tx
+from tests.helpers import A, B, C, D, at, epoch, messages_df, message, tx
 
 T0 = "2025-06-29T10:00:00Z"
 
@@ -68,3 +68,38 @@ def test_export_round_trips_through_ingest(spark):
         assert out["to_address"] == row["to_address"]
         assert out["block_timestamp"] == int(row["block_timestamp"].timestamp())
         assert out["type"] == "transaction" and out["from_address_label"] is None
+
+
+HISTORY = "hash string, block_hash string, from_address string, to_address string, value decimal(38,0), block_timestamp timestamp"
+
+
+def test_sender_context_counts_the_day_before(spark):
+    use_job_settings(spark)
+    moves = [
+        ("h1", "b1", A, B, 5, "2025-06-28T10:30:00Z"),  # the first instant that counts
+        ("h1", "b1", A, B, 5, "2025-06-28T10:30:00Z"),  # the same row, loaded twice
+        ("h2", "b0", A, B, 900, "2025-06-28T10:29:59Z"),  # too early
+        ("h3", "b2", A, C, 7, "2025-06-28T20:00:00Z"),
+        ("h3", "b3", A, C, 7, "2025-06-28T20:00:12Z"),  # again in another block
+        ("h4", "b4", A, C, None, "2025-06-29T09:00:00Z"),
+        ("big", "b5", A, B, 100, "2025-06-29T10:29:48Z"),  # the alert's own transaction
+        ("h6", "b6", A, B, 900, "2025-06-29T10:30:00Z"),  # not before the alert
+        ("own", "b7", D, B, 100, "2025-06-29T10:00:00Z"),
+        (None, "b8", D, None, 0, "2025-06-29T10:10:00Z"),
+    ]
+    history = spark.createDataFrame([(*m[:4], m[4] if m[4] is None else Decimal(m[4]), at(m[5])) for m in moves], HISTORY)
+    when = at("2025-06-29T10:30:00Z")
+    raised = [("big", when, A), ("big", when, A), (None, when, A), ("own", when, D), ("x", when, B), ("y", when, None)]
+    found = spark.createDataFrame(
+        [(*r, Decimal(100)) for r in raised], "hash string, event_time timestamp, from_address string, value decimal(38,0)"
+    )
+    labels = spark.createDataFrame([(A, "wallet"), (C, "mixer")], "address string, label string")
+    out = alerts.sender_context(found, history, labels).collect()
+    got = sorted(((r["hash"], r["from_address"], r["from_address_label"], r["to_address_label"], int(r["volume"])) for r in out), key=repr)
+    big = [("big", A, "wallet", "unknown", 5), ("big", A, "wallet", "mixer", 14)]
+    assert got == sorted(
+        2 * big
+        + [(None, A, "wallet", "unknown", 105), (None, A, "wallet", "mixer", 14)]
+        + [("own", D, "unknown", "unknown", 0), ("x", B, None, None, 0), ("y", None, None, None, 0)],
+        key=repr,
+    )

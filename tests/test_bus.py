@@ -1,6 +1,12 @@
 import datetime as dt
 
+from ledgerflow.__main__ import main
+from ledgerflow.session import use_job_settings
 from ledgerflow.sources import messages_from_bus, publish
+from ledgerflow.streaming.alert_stream import read_alerts
+from ledgerflow.streaming.flow_stream import read_flow_result
+from ledgerflow.streaming.ingest_stream import read_accepted, read_rejected, start_ingest_stream
+from tests.helpers import A, B, epoch, labels_df, message, messages_df, tx
 
 UTC = dt.timezone.utc
 RECORD_SCHEMA = (
@@ -31,3 +37,30 @@ def test_publish_text_lines(spark, scratch):
     payloads = spark.createDataFrame([('{"a":1}',), ('{"b":"ü"}',)], "payload string")
     publish(payloads, scratch + "/out")
     assert sorted(r[0] for r in spark.read.text(scratch + "/out").collect()) == ['{"a":1}', '{"b":"ü"}']
+
+
+T0 = "2025-06-29T10:00:00Z"
+
+
+def test_bus_stream_feeds_the_ingest(spark, scratch):
+    use_job_settings(spark)
+    feed = [message("1", T0, tx("1", A, B, 7, epoch(T0))), message("1", T0, tx("1", A, B, 7, epoch(T0))), message("2", T0, "{")]
+    # Bus records made up for the test.
+    records = [(None, text.encode(), "tx", 0, i, when, 0, [("item_id", item.encode())]) for i, (item, when, text) in enumerate(feed)]
+    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(scratch + "/bus")
+    stream = messages_from_bus(spark.readStream.schema(RECORD_SCHEMA).parquet(scratch + "/bus"))
+    start_ingest_stream(spark, stream, scratch + "/table", scratch + "/state").awaitTermination()
+    assert [(r["item_id"], int(r["value"])) for r in read_accepted(spark, scratch + "/table").collect()] == [("1", 7)]
+    assert [r["item_id"] for r in read_rejected(spark, scratch + "/table").collect()] == ["2"]
+
+
+def test_live_jobs_from_the_command_line(spark, scratch):
+    feed = [message(str(i), T0, tx(str(i), A, B, 10 * i, epoch(T0))) for i in range(1, 4)]
+    messages_df(spark, feed).write.parquet(scratch + "/feed")
+    labels_df(spark, [(A, "wallet")]).write.parquet(scratch + "/labels")
+    common = ["--messages", scratch + "/feed", "--once"]
+    main(["live-flow-volume", *common, "--labels", scratch + "/labels", "--output", scratch + "/flows", "--state", scratch + "/s1"])
+    totals = read_flow_result(spark, scratch + "/flows").collect()
+    assert len(totals) == 20 and {(r["from_address_label"], int(r["volume"])) for r in totals} == {("wallet", 60)}
+    main(["live-alerts", *common, "--threshold", "15", "--output", scratch + "/alerts", "--state", scratch + "/s2"])
+    assert sorted(int(r["value"]) for r in read_alerts(spark, scratch + "/alerts").collect()) == [20, 30]

@@ -8,9 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import flows, labels
+from ledgerflow.operators import flows, ingest, labels
 from ledgerflow.plans.flow_jobs import flow_json
 from ledgerflow.session import use_job_settings
+from tests.helpers import A, B, C, labels_df, message, messages_df, tx
 
 ROW_SCHEMA = ("publish_time timestamp, event_time timestamp, from_address_label string, "
               "to_address_label string, value decimal(38,0)")
@@ -54,6 +55,23 @@ def test_golden_sliding_gives_forty_rows(spark):
     assert len(stamps) == 20
 
 
+def test_golden_messages_from_raw_feed(spark):
+    use_job_settings(spark)
+    t = 1455404053
+    transfers = [("1", A, B, 10**20), ("2", A, C, 10**20), ("3", B, C, 437194980000000000)]
+    feed = messages_df(spark, [message(i, "2016-02-13T22:54:20Z", tx(i, s, r, v, t)) for i, s, r, v in transfers])
+    dimension = labels.label_dimension(labels_df(spark, [(A, "binance_user_wallet"), (C, ""), (None, "mixer")]))
+    rows = flows.countable_rows(labels.enrich_labels(ingest.ingest(feed).accepted, dimension))
+    tumbling = flows.flow_records(flows.window_volume(rows, 300, 300), 300)
+    assert sorted(r["payload"] for r in flow_json(tumbling).collect()) == [
+        '{"timestamp":"2016-02-13T22:54:59Z","volume":200000000000000000000,'
+        '"from_address_label":"binance_user_wallet","to_address_label":"unknown"}',
+        '{"timestamp":"2016-02-13T22:54:59Z","volume":437194980000000000,'
+        '"from_address_label":"unknown","to_address_label":"unknown"}',
+    ]
+    assert flow_json(flows.flow_records(flows.window_volume(rows))).count() == 40
+
+
 def brute_force(rows, size, slide, lateness=None, strict=False):
     """Copy every row into each window containing it, the plain way."""
     sums = collections.defaultdict(int)

@@ -37,6 +37,7 @@ CASES = [
     (ingest_jobs.reject_summary, sql.REJECT_SUMMARY_SQL),
     (flow_jobs.unlabelled_share, sql.UNLABELLED_SHARE_SQL),
     (alert_jobs.alert_counts_by_label, sql.ALERT_COUNTS_BY_LABEL_SQL),
+    (alert_jobs.alert_sender_context, sql.ALERT_SENDER_CONTEXT_SQL),
     (flow_jobs.label_pair_daily_top, sql.LABEL_PAIR_DAILY_TOP_SQL),
     (flow_jobs.late_message_report, sql.LATE_MESSAGE_REPORT_SQL),
     (flow_jobs.flow_volume_by_address, sql.FLOW_VOLUME_BY_ADDRESS_SQL),
