@@ -46,7 +46,7 @@ NOTICE_START = (
 )
 NOTICE_END = r" (please )?see (the )?license ((license|md|txt|file) )*(for (more )?(details|information) )?$"
 
-# Every known text has one of these in its canonical form; other texts need no digest.
+# Every text in KNOWN_TEXTS has one of these in its canonical form; other texts then need no digest.
 ANCHORS = ["licens", "licenc", "permission", "redistribution", "domain", "released", "distributed"]
 
 def _versions(name: str, *numbers: str) -> list[str]:
@@ -137,9 +137,9 @@ def canonical(text: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """``license_id`` and ``digest`` of each known text."""
-    known = spark.createDataFrame(texts, "license_id string, text string")
-    return known.select("license_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    """``license_id`` and ``digest`` of each known text, and whether it is ``anchored``: has one of ``ANCHORS``."""
+    known = spark.createDataFrame(texts, "license_id string, text string").select("license_id", canonical(F.col("text")).alias("text"))
+    return known.where("text != ''").select("license_id", F.sha2("text", 256).alias("digest"), _may_match(F.col("text")).alias("anchored")).distinct()
 
 
 def _may_match(text: Column) -> Column:
@@ -151,11 +151,16 @@ def _may_match(text: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per match: ``id, license_id, line`` (from 1; null when the whole text matched)."""
-    likely = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(_may_match(F.col("text")))
+    """One row per match: ``id, license_id, line`` (from 1; null when the whole text matched).
+
+    Texts without any of ``ANCHORS`` are passed over only if ``known`` says that all its texts have one.
+    """
+    anchored = "anchored" in known.columns and known.where(~F.col("anchored")).isEmpty()
+    test = _may_match if anchored else lambda text: text.isNotNull() & (text != "")
+    likely = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(test(F.col("text")))
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("text")))
     lines = F.transform(F.split("text", "\n"), lambda t, i: F.struct((i + 1).cast("int").alias("line"), t.alias("text")))
     several = F.when(F.contains("text", F.lit("\n")), F.concat(whole, lines)).otherwise(whole)
-    units = likely.select("id", F.inline(F.filter(several, lambda u: _may_match(u["text"]))))
+    units = likely.select("id", F.inline(F.filter(several, lambda u: test(u["text"]))))
     digests = units.select("id", "line", F.sha2(canonical(F.col("text")), 256).alias("digest"))
     return digests.join(known, "digest").select("id", "license_id", "line")

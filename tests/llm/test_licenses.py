@@ -55,3 +55,10 @@ def test_full_texts_and_notices_in_other_words_are_found(spark):
 
 def test_no_text_has_two_licenses(spark):
     assert known_digests(spark).groupBy("digest").count().where("count > 1").count() == 0
+
+
+def test_texts_of_any_words_can_be_known(spark):
+    known = known_digests(spark, [("House-1", "Share this freely, and be kind."), ("None", "...")])
+    docs = docs_df(spark, ["Share this freely\nand be kind", "One.\nShare this freely and be kind!", "Be kind", "", "?", None])
+    for table in (known, known.select("license_id", "digest")):
+        assert sorted((r.id, r.line or 0, r.license_id) for r in find_licenses(docs, table).collect()) == [(0, 0, "House-1"), (1, 2, "House-1")]
