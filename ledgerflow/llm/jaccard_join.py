@@ -14,7 +14,8 @@ similarity of at least 0.8. Candidates come from keys that any two linked sets m
 First, only the number of keys is counted that each set shares with any other: a set with fewer
 than a link needs is done, as most are. The others form families by shared keys, within which
 similarities are counted exactly, and linked sets are joined to components. Equal sets are
-compared once. Keys that occur often in one task leave it once, and families are worked on in
+compared once. Keys that occur often in one task leave it once. They are put in buckets, more of
+them for more text, and a task holds the keys of one bucket at a time. Families are worked on in
 blocks, so no task holds a whole large group.
 The links found are exact up to collisions of 64-bit hashes.
 
@@ -25,7 +26,9 @@ texts. Rows without an id are no one's partner.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -143,7 +146,12 @@ def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 KEY_ROWS = "bucket int, keys binary, owners binary, ids binary"
 TALLIES = "id long, number int, shared long"
-BUCKETS_LOG2 = 6
+# Keys are put in at least 64 buckets; a byte of text makes a tenth of a key, and one at most.
+LEAST_LOG2 = 6
+BUCKET_BYTES = 8_000_000
+# Rows with counts or links instead of keys have one of so many negative bucket numbers.
+OTHER_BUCKETS = 4_096
+BATCH_ROWS = 16
 
 
 def _batch(schema: str, *columns) -> pa.RecordBatch:
@@ -152,29 +160,56 @@ def _batch(schema: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def _key_rows(keys: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted keys as 48 bits each, by bucket of their first bits; owners are places in ``ids``."""
-    cuts = np.searchsorted(keys >> np.uint64(64 - BUCKETS_LOG2), np.arange(2**BUCKETS_LOG2 + 1).astype(np.uint64))
+def buckets_log2(text_bytes: int) -> int:
+    """Leading bits of a key that number its bucket, for documents of so many bytes together."""
+    return max(LEAST_LOG2, math.ceil(math.log2(max(1, text_bytes / BUCKET_BYTES))))
+
+
+def _key_rows(keys: np.ndarray, owners: np.ndarray, ids: np.ndarray, log2: int, marks: int = 0) -> Iterator[pa.RecordBatch]:
+    """Sorted keys as 48 bits each, by bucket of their first bits.
+
+    Owners are places in ``ids``, before ``marks`` bits of other content. A row has its own ids only.
+    """
+    buckets = (keys >> np.uint64(64 - log2)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-    for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-        part = slice(cuts[bucket], cuts[bucket + 1])
-        yield _batch(KEY_ROWS, [bucket], [short[part].tobytes()], [owners[part].astype("<u4").tobytes()], [ids.astype("<i8").tobytes()])
+    rows = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True):
+        some = owners[start:end]
+        used, at = np.unique(some >> marks, return_inverse=True)
+        own = (at << marks) + (some & (1 << marks) - 1)
+        rows.append((int(buckets[start]), short[start:end].tobytes(), own.astype("<u4").tobytes(), ids[used].astype("<i8").tobytes()))
+        if len(rows) == BATCH_ROWS or end == len(keys):
+            yield _batch(KEY_ROWS, *zip(*rows, strict=True))
+            rows = []
+
 
+def _other_row(owners: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A row without keys, in a bucket that depends on its content."""
+    bucket = -1 - int(mix(ids[:1].astype(np.uint64))[0] % np.uint64(OTHER_BUCKETS))
+    return _batch(KEY_ROWS, [bucket], [b""], [owners.astype("<u4").tobytes()], [ids.astype("<i8").tobytes()])
 
-def _read_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+
+def _read_keys(batches: Iterator[pa.RecordBatch], log2: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for bucket, short, owners, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             keys = np.zeros((len(short) // 6, 8), dtype=np.uint8)
             keys[:, :6] = np.frombuffer(short, dtype=np.uint8).reshape(-1, 6)
-            keys[:, 6] = max(bucket, 0)
-            yield bucket, keys.view("<u8")[:, 0], np.frombuffer(owners, dtype="<u4"), np.frombuffer(ids, dtype="<i8")
+            # With over 16 bits, the bucket repeats some of the 48, which are the same.
+            first = np.uint64(max(bucket, 0)) << np.uint64(64 - log2)
+            yield bucket, keys.view("<u8")[:, 0] | first, np.frombuffer(owners, dtype="<u4"), np.frombuffer(ids, dtype="<i8")
+
+
+def _by_bucket(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each bucket's rows one after the other in one task."""
+    return rows.repartition(tasks, "bucket").sortWithinPartitions("bucket")
 
 
-def _tally_keys(large: int):
+def _tally_keys(large: int, log2: int):
     """Documents to their keys, each once from a task, and to what is known of their counts.
 
     An owner is eight times the document's place plus twice the keys' number, plus one if the key
-    was found to be shared already. Rows of bucket -1 have counts instead of keys.
+    was found to be shared already. Rows of negative buckets have counts instead of keys.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +228,8 @@ def _tally_keys(large: int):
             shared = np.bincount(owners[np.repeat(times > 1, times)], minlength=len(held)) - least
             places = owners[first]
             distinct, at = np.unique(ids, return_inverse=True)
-            yield from _key_rows(keys[first], 8 * at[places] + 2 * numbers[places] + (times > 1), distinct)
-            yield _batch(KEY_ROWS, [-1], [b""], [(8 * at + 2 * numbers).astype("<u4").tobytes()], [np.concatenate([distinct, shared]).astype("<i8").tobytes()])
+            yield from _key_rows(keys[first], 8 * at[places] + 2 * numbers[places] + (times > 1), distinct, log2, marks=3)
+            yield _other_row(8 * at + 2 * numbers, np.concatenate([distinct, shared]))
 
         for batch in batches:
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
@@ -212,52 +247,58 @@ def _tally_keys(large: int):
     return send
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shared(log2: int):
     """How many keys each document shares with others, less the number that a link needs."""
-    keys, owners, ids = [], [], []
-    for bucket, some_keys, some_owners, some_ids in _read_keys(batches):
-        places, numbers = some_owners >> 3, some_owners >> 1 & 3
-        if bucket < 0:
-            yield _batch(TALLIES, some_ids[places], numbers, some_ids[len(some_ids) - len(some_owners) :])
-        else:
-            keys.append(some_keys)
-            owners.append(some_owners & 7)
-            ids.append(some_ids[places])
-    if keys:
-        keys, owners, ids = np.concatenate(keys), np.concatenate(owners), np.concatenate(ids)
-        order = np.argsort(keys, kind="stable")
-        same = np.diff(keys[order], prepend=~keys[order[:1]]) == 0
-        shared = order[(same | np.append(same[1:], False)) & (owners[order] & 1 == 0)]
-        found, counts = np.unique(np.stack([ids[shared], owners[shared] >> 1], axis=1), axis=0, return_counts=True)
-        yield _batch(TALLIES, found[:, 0], found[:, 1], counts)
-
-
-def _send_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in groupby(_read_keys(batches, log2), lambda row: row[0]):
+            if bucket < 0:
+                for _, _, owners, ids in rows:
+                    yield _batch(TALLIES, ids[owners >> 3], owners >> 1 & 3, ids[len(ids) - len(owners) :])
+                continue
+            parts = [(keys, owners & 7, ids[owners >> 3]) for _, keys, owners, ids in rows]
+            keys, owners, ids = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.argsort(keys, kind="stable")
+            same = np.diff(keys[order], prepend=~keys[order[:1]]) == 0
+            shared = order[(same | np.append(same[1:], False)) & (owners[order] & 1 == 0)]
+            found, counts = np.unique(np.stack([ids[shared], owners[shared] >> 1], axis=1), axis=0, return_counts=True)
+            yield _batch(TALLIES, found[:, 0], found[:, 1], counts)
+
+    return count
+
+
+def _send_stars(log2: int):
     """Sets (``id, hashes``) to keys with one owner each, and links between owners of equal keys.
 
-    Rows of bucket -1 have links instead of keys.
+    Rows of negative buckets have links instead of keys.
     """
-    for batch in batches:
-        rows = [(i, keys) for i, h in zip(*(c.to_pylist() for c in batch.columns), strict=True) for _, _, keys in candidate_keys(unpacked(h))]
-        if rows:
-            ids, places = np.unique(np.array([i for i, _ in rows], dtype=np.int64), return_inverse=True)
-            keys, owners, a, b = stars(np.concatenate([k for _, k in rows]), np.repeat(places, [len(k) for _, k in rows]))
-            yield from _key_rows(keys, owners, ids)
-            yield _batch(KEY_ROWS, [-1], [b""], [np.concatenate([a, b]).astype("<u4").tobytes()], [ids.astype("<i8").tobytes()])
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, keys) for i, h in zip(*(c.to_pylist() for c in batch.columns), strict=True) for _, _, keys in candidate_keys(unpacked(h))]
+            if rows:
+                ids, places = np.unique(np.array([i for i, _ in rows], dtype=np.int64), return_inverse=True)
+                keys, owners, a, b = stars(np.concatenate([k for _, k in rows]), np.repeat(places, [len(k) for _, k in rows]))
+                yield from _key_rows(keys, owners, ids, log2)
+                yield _other_row(np.concatenate([a, b]), ids)
 
-def _join_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return send
+
+
+def _join_stars(log2: int):
     """Links between sets with equal keys, as stars."""
-    keys, ids = [], []
-    for bucket, some_keys, owners, some_ids in _read_keys(batches):
-        if bucket < 0:
-            yield link_batch(some_ids[owners[: len(owners) // 2]], some_ids[owners[len(owners) // 2 :]])
-        else:
-            keys.append(some_keys)
-            ids.append(some_ids[owners])
-    if keys:
-        _, _, a, b = stars(np.concatenate(keys), np.concatenate(ids))
-        yield link_batch(a, b)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in groupby(_read_keys(batches, log2), lambda row: row[0]):
+            if bucket < 0:
+                for _, _, owners, ids in rows:
+                    yield link_batch(ids[owners[: len(owners) // 2]], ids[owners[len(owners) // 2 :]])
+                continue
+            keys, ids = (np.concatenate(column) for column in zip(*((keys, ids[owners]) for _, keys, owners, ids in rows), strict=True))
+            _, _, a, b = stars(keys, ids)
+            yield link_batch(a, b)
+
+    return join
 
 
 class InvertedLists:
@@ -361,15 +402,15 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _family_links(sets: DataFrame) -> DataFrame:
+def _family_links(sets: DataFrame, log2: int) -> DataFrame:
     """Links among distinct sets (``id, n, hashes``), compared within families that share keys.
 
     A large family is cut by size first, since linked sets differ by a quarter at most: each set
     is compared with those of its own range and of the next one. A range that is still large is
     compared in pairs of blocks.
     """
-    shared_keys = sets.select("id", "hashes").mapInArrow(_send_stars, KEY_ROWS).repartition(_tasks(sets), "bucket")
-    stars_of = components(shared_keys.mapInArrow(_join_stars, LINKS))
+    shared_keys = _by_bucket(sets.select("id", "hashes").mapInArrow(_send_stars(log2), KEY_ROWS), _tasks(sets))
+    stars_of = components(shared_keys.mapInArrow(_join_stars(log2), LINKS))
     families = stars_of.select("id", F.col("component").alias("family")).unionByName(
         stars_of.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct()
     )
@@ -408,7 +449,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     named = rows.where("id is not null")
     large = large_boundary(named, list_shingles)
-    tallies = named.mapInArrow(_tally_keys(large), KEY_ROWS).repartition(_tasks(docs), "bucket").mapInArrow(_count_shared, TALLIES)
+    log2 = buckets_log2(named.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    tallies = _by_bucket(named.mapInArrow(_tally_keys(large, log2), KEY_ROWS), _tasks(docs)).mapInArrow(_count_shared(log2), TALLIES)
     likely = tallies.groupBy("id", "number").agg(F.sum("shared").alias("shared")).where("shared >= 0").select("id").distinct()
     # Counts of several texts with one id would be mixed up.
     repeated = named.groupBy("id").count().where("count > 1").select("id")
@@ -423,7 +465,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = keep(sets.groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
     copies = described.where("digest is not null").select("digest", F.col("id").alias("a")).join(distinct.select("digest", F.col("id").alias("b")), "digest")
     compared = _join_small(sets.select("digest", "id", "n", "hashes"), distinct, ["digest", "id"], "inner")
-    found = components(copies.select("a", "b").unionByName(large_links).unionByName(_family_links(compared)))
+    found = components(copies.select("a", "b").unionByName(large_links).unionByName(_family_links(compared, log2)))
     return described.select("id", "n").join(found, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 

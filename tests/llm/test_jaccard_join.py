@@ -68,6 +68,19 @@ def test_large_families_are_cut_without_losing_links(spark, texts, monkeypatch):
     assert {r.id: (r.n, r.component) for r in rows} == brute(texts)
 
 
+@pytest.mark.parametrize("bucket_bytes", [100, 0.5])
+def test_more_text_makes_more_buckets_and_the_same_groups(spark, texts, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", bucket_bytes)
+    assert jaccard_join.buckets_log2(sum(len(t or "") for t in texts.values())) > (8 if bucket_bytes == 100 else 16)
+    rows = similar_groups(docs_df(spark, list(texts.items()))).collect()
+    assert {r.id: (r.n, r.component) for r in rows} == brute(texts)
+
+
+def test_rows_without_keys_are_spread():
+    rows = [jaccard_join._other_row(np.zeros(1, np.int64), np.array([i, 0])) for i in range(200)]
+    assert len({row.column("bucket")[0].as_py() for row in rows}) > 150
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
     for n in [*range(1, 80), *rng.integers(80, 5000, 300).tolist()]:
