@@ -330,9 +330,13 @@ class InvertedLists:
 def large_boundary(docs: DataFrame, list_shingles: int = LIST_SHINGLES) -> int:
     """The size above which sets are scanned for: all larger ones fit in the inverted lists.
 
-    Estimated from a histogram of the texts' numbers of spaces, in steps of an eighth octave.
+    Estimated from a histogram of the texts' numbers of white space characters, in steps of an
+    eighth octave.
     """
-    spaces = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit("")))
+    joined = F.col("text")
+    for space in " \t\n\v\f\r":
+        joined = F.replace(joined, F.lit(space), F.lit(""))
+    spaces = F.length("text") - F.length(joined)
     step = F.floor(8 * F.log2(F.greatest(spaces, F.lit(1)).cast("double"))).cast("int")
     counts = docs.groupBy(step.alias("step")).agg(F.sum(spaces).alias("words")).where("step is not null").collect()
     total, boundary = 0, max((r["step"] for r in counts), default=0) + 1

@@ -81,6 +81,12 @@ def test_rows_without_keys_are_spread():
     assert len({row.column("bucket")[0].as_py() for row in rows}) > 150
 
 
+def test_any_white_space_counts_for_the_boundary(spark):
+    words = [f"w{i}" for i in range(3_000)]
+    found = {jaccard_join.large_boundary(docs_df(spark, [space.join(words)] * 9), 10_000) for space in " \t\n\v\f\r"}
+    assert len(found) == 1 and found.pop() > 3_000
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(1)
     for n in [*range(1, 80), *rng.integers(80, 5000, 300).tolist()]:
