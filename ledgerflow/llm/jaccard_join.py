@@ -8,8 +8,8 @@ similarity of at least 0.8. Candidates come from keys that any two linked sets m
 * medium sets are cut by hash into many more parts than two linked sets can have differences;
   each part is a subset of about the same size, and one key, and most keys are equal;
 * large sets would need most keys. They are put in inverted lists instead, which every set of a
-  similar size scans to count its overlaps. The boundary is the size from which on scanning is
-  cheaper: where all longer documents together fit in lists of bounded size.
+  similar size scans to count its overlaps. The boundary is the size from which on all longer
+  documents together fit in lists of bounded size, so the more text there is, the fewer they are.
 
 First, only the number of keys is counted that each set shares with any other: a set with fewer
 than a link needs is done, as most are. The others form families by shared keys, within which
