@@ -7,7 +7,8 @@ interval of the suffix array, are those with equal names. A run counts when it h
 words. At each line, the shortest such run that starts there and the shortest one that ends there
 are looked up; together they cover exactly the lines of all maximal repeated runs. In each
 interval the first copy stays, by document id and line; the lines of all later ones go, with the
-blank lines among them.
+blank lines among them. Where a later copy overlaps the first one (lines A B A B A B), the lines
+they share go too, and each of the run's lines stays at least once.
 
 Lines keep their case and spaces. A null text stays null, an empty one empty. Rows that repeat an
 id and a text are one document. Documents are the same as before where nothing repeats.
