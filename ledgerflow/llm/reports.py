@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, exact_dedup, jaccard_join, licenses, line_runs, packing, secret_scan, token_shards, toxicity, warc
-from ledgerflow.llm.common import read_table
+from ledgerflow.llm import collocations as phrases
+from ledgerflow.llm import chat_format, decontaminate, exact_dedup, jaccard_join, licenses, line_runs, packing, secret_scan, token_shards, toxicity, warc
+from ledgerflow.llm.common import keep, read_table
 from ledgerflow.session import use_job_settings
 
 
@@ -110,3 +111,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours"
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words meet more often than by chance."""
+    return phrases.collocations(phrases.count_phrases(_documents(spark, tables_dir)))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Write conversations as training text, and describe each one as read back."""
+    use_job_settings(turns.sparkSession)
+    records = keep(chat_format.format_conversations(turns), "conversations")
+    return chat_format.describe_conversations(records).withColumnRenamed("id", "conv_id")
