@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ MAX_WORDS = 5
 TOP = 2_000
 SHARDS = 4
 # Places of the table of reached phrases: one for this many bytes of text, within limits.
-BYTES_PER_PLACE = 4
+BYTES_PER_PLACE = 64
 MIN_PLACES, MAX_PLACES = 2**20, 2**26
 NEVER = 255
 
@@ -153,9 +154,8 @@ class _Words(dict):
         return list(map(b" ".join, zip(*columns, strict=True))), counts
 
 
-def _scan(shard: DataFrame, reached: np.ndarray, step: int, shards: int, max_words: int) -> DataFrame:
+def _scan(shard: DataFrame, shared: Broadcast, step: int, shards: int, max_words: int) -> DataFrame:
     """Counts within one shard: of words in the first round, and of the phrases being counted."""
-    shared = shard.sparkSession.sparkContext.broadcast(reached)
 
     def rows(lang: str, length: int, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), length, np.int32)), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
@@ -240,11 +240,13 @@ def count_phrases(
     for step in range(shards * max_words):
         if step >= shards and step > last_change + shards:
             break
-        found = _scan(dealt.where(F.col("shard") == step % shards).drop("shard"), reached, step, shards, max_words)
+        shared = spark.sparkContext.broadcast(reached)
+        found = _scan(dealt.where(F.col("shard") == step % shards).drop("shard"), shared, step, shards, max_words)
         summed = totals.unionByName(found.withColumn("begun", F.lit(step))).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"), F.min("begun").alias("begun"))
         # A count that has gone once round is complete, and of no more use if it is too low.
         begun = F.when(F.col("length") > 1, F.col("begun")).otherwise(0)
         totals = keep(summed.where((F.col("n") >= min_count) | (F.col("length") == 0) | (begun + shards - 1 > step)), "phrase-counts")
+        shared.destroy()
         before, reached = reached, _mark_reached(reached, totals.where((F.col("n") >= min_count) & F.col("length").between(1, max_words - 1)), step)
         if not np.array_equal(before, reached):
             last_change = step
