@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import messages_from_bus
+from ledgerflow.sources.bus import BUS_FORMAT, bus_options
 from ledgerflow.streaming.alert_stream import start_alert_stream
 from ledgerflow.streaming.flow_stream import start_flow_stream
 from ledgerflow.streaming.ingest_stream import start_ingest_stream
@@ -26,7 +27,8 @@ def _add_live_options(p: argparse.ArgumentParser) -> None:
     feed.add_argument("--messages", help="folder that the feed's files arrive in")
     feed.add_argument("--topic", help="bus topic of the feed; needs --servers and Spark's Kafka package")
     p.add_argument("--servers", help="bus servers, as host:port,...")
-    p.add_argument("--output", required=True)
+    p.add_argument("--output", required=True, help="folder for tables, and for messages without --output-topic")
+    p.add_argument("--output-topic", help="bus topic to publish the job's messages to; needs --servers")
     p.add_argument("--state", required=True, help="shared folder for the streams' checkpoints")
     p.add_argument("--every", default="1 minute", help="time between micro-batches")
     p.add_argument("--once", action="store_true", help="stop when all messages so far are processed")
@@ -38,18 +40,19 @@ def run_live(spark: SparkSession, args: argparse.Namespace) -> None:
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     feed = args.messages
     if feed is None:
-        options = {"kafka.bootstrap.servers": args.servers, "subscribe": args.topic, "includeHeaders": "true", "startingOffsets": "earliest"}
-        feed = messages_from_bus(spark.readStream.format("kafka").options(**options).load())
+        options = bus_options(args.servers) | {"subscribe": args.topic, "includeHeaders": "true", "startingOffsets": "earliest"}
+        feed = messages_from_bus(spark.readStream.format(BUS_FORMAT).options(**options).load())
     table = os.path.join(args.output, "ingested")
     ingest = start_ingest_stream(spark, feed, table, args.state, args.format, trigger=trigger)
     if args.once:
         ingest.awaitTermination()
+    common = {"fmt": args.format, "trigger": trigger}
+    if args.output_topic:
+        common |= {"sink_format": BUS_FORMAT, "sink_options": bus_options(args.servers) | {"topic": args.output_topic}}
     if args.job == "live-flow-volume":
-        job = start_flow_stream(spark, table, args.labels, args.output, args.state, fmt=args.format, trigger=trigger)
+        job = start_flow_stream(spark, table, args.labels, args.output, args.state, **common)
     else:
-        job = start_alert_stream(
-            spark, table, args.history, args.output, args.state, fmt=args.format, trigger=trigger, threshold=args.threshold
-        )
+        job = start_alert_stream(spark, table, args.history, args.output, args.state, threshold=args.threshold, **common)
     if args.once:
         job.awaitTermination()
     else:
@@ -101,8 +104,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--threshold", default=None, help="amount to judge by instead of the percentile")
 
     args = parser.parse_args(argv)
-    if args.job.startswith("live-") and args.topic and not args.servers:
-        parser.error("--topic needs --servers")
+    if args.job.startswith("live-") and (args.topic or args.output_topic) and not args.servers:
+        parser.error("--topic and --output-topic need --servers")
     if args.job == "live-alerts" and not (args.history or args.threshold):
         parser.error("live-alerts needs --history or --threshold")
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,22 @@ DEFAULT_PERCENTILE = Decimal("99.99")
 
 ALERT_AUDIT_PREFIX = "LargeTransactionMessage: "
 
+# Where a caller's threshold comes from: an amount, a function of percentile and days that returns
+# one, or a table whose first row and column hold it.
+ThresholdSource = int | str | Decimal | DataFrame | Callable[[Decimal, int], int | str | Decimal]
+
+
+def ask_threshold(source: ThresholdSource, percentile=DEFAULT_PERCENTILE, days: int = DEFAULT_PERIOD_DAYS) -> Decimal:
+    """The amount that the source gives now; a table is read again each time."""
+    if isinstance(source, DataFrame):
+        row = source.first()
+        value = None if row is None else row[0]
+    else:
+        value = source(percentile, days) if callable(source) else source
+    if value is None:
+        raise ValueError("the threshold source gives no value")
+    return Decimal(value)
+
 
 def alert_records(
     transactions: DataFrame,

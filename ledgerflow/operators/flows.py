@@ -10,7 +10,7 @@ partial sum per slice and map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import floor_div, iso_second
@@ -49,6 +49,34 @@ def _check_window(size_seconds: int, slide_seconds: int) -> int:
     return size_seconds // slide_seconds
 
 
+def slice_sums(
+    rows: DataFrame, keys: list[str], size_seconds: int, slide_seconds: int, lateness_seconds: int | None = None
+) -> DataFrame:
+    """``volume`` and ``nulls`` per slide-long slice (``slice_ix``), first window that counts it, and ``keys``.
+
+    A slice's rows count in the windows from ``first_ix`` to ``slice_ix``.
+    """
+    per_row = _check_window(size_seconds, slide_seconds)
+    slice_ix = floor_div(F.unix_seconds(F.col("event_time")), slide_seconds)
+    first_ix = slice_ix - F.lit(per_row - 1)
+    if lateness_seconds is not None:
+        # The row counts in window j iff publish_us < (j * slide + size + lateness) * 1e6.
+        cutoff = F.unix_micros(F.col("publish_time")) - F.lit((size_seconds + lateness_seconds) * MICROS)
+        first_ix = F.greatest(first_ix, floor_div(cutoff, slide_seconds * MICROS) + 1)
+    return (
+        rows.select(slice_ix.alias("slice_ix"), first_ix.alias("first_ix"), *keys, "value")
+        .where(F.col("first_ix") <= F.col("slice_ix"))
+        .groupBy("slice_ix", "first_ix", *keys)
+        .agg(F.sum("value").alias("volume"), F.count_if(F.col("value").isNull()).alias("nulls"))
+    )
+
+
+def sum_windows(slices: DataFrame, keys: list[str]) -> DataFrame:
+    """Slices fanned out to their windows (``window_ix``) and summed there."""
+    windows = slices.select(F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *keys, "volume", "nulls")
+    return windows.groupBy("window_ix", *keys).agg(F.sum("volume").alias("volume"), F.sum("nulls").alias("nulls"))
+
+
 def window_volume(
     rows: DataFrame,
     size_seconds: int = DEFAULT_SIZE_SECONDS,
@@ -67,36 +95,7 @@ def window_volume(
     Returns ``window_start`` (epoch seconds), the pair (or ``keys``) and ``volume``.
     """
     keys = list(keys or PAIR)
-    per_row = _check_window(size_seconds, slide_seconds)
-    second = F.unix_seconds(F.col("event_time"))
-    slice_ix = floor_div(second, slide_seconds)
-    first_ix = slice_ix - F.lit(per_row - 1)
-    if lateness_seconds is not None:
-        # The row counts in window j iff publish_us < (j * slide + size + lateness) * 1e6.
-        cutoff = F.unix_micros(F.col("publish_time")) - F.lit((size_seconds + lateness_seconds) * MICROS)
-        first_ix = F.greatest(first_ix, floor_div(cutoff, slide_seconds * MICROS) + 1)
-
-    sliced = (
-        rows.select(
-            slice_ix.alias("slice_ix"),
-            first_ix.alias("first_ix"),
-            *keys,
-            "value",
-        )
-        .where(F.col("first_ix") <= F.col("slice_ix"))
-        .groupBy("slice_ix", "first_ix", *keys)
-        .agg(
-            F.sum("value").alias("volume"),
-            F.count_if(F.col("value").isNull()).alias("nulls"),
-        )
-    )
-    windowed = (
-        sliced.select(
-            F.explode(F.sequence("first_ix", "slice_ix")).alias("window_ix"), *keys, "volume", "nulls"
-        )
-        .groupBy("window_ix", *keys)
-        .agg(F.sum("volume").alias("volume"), F.sum("nulls").alias("nulls"))
-    )
+    windowed = sum_windows(slice_sums(rows, keys, size_seconds, slide_seconds, lateness_seconds), keys)
     if drop_groups_with_nulls:
         windowed = windowed.where(F.col("nulls") == 0)
     else:
@@ -118,92 +117,100 @@ def flow_records(windowed: DataFrame, size_seconds: int = DEFAULT_SIZE_SECONDS,
     )
 
 
-def first_report_volume(
-    rows: DataFrame,
+def publish_sums(rows: DataFrame, slide_seconds: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
+    """Value per slice, label pair and publish instant (``publish_us``), summed before any shuffle."""
+    return (
+        rows.select(
+            floor_div(F.unix_seconds(F.col("event_time")), slide_seconds).alias("slice_ix"),
+            F.unix_micros(F.col("publish_time")).alias("publish_us"),
+            *PAIR,
+            "value",
+        )
+        .groupBy("slice_ix", *PAIR, "publish_us")
+        .agg(F.sum("value").cast("decimal(38,0)").alias("value"))
+    )
+
+
+def first_reports(
+    sums: DataFrame,
     size_seconds: int = DEFAULT_SIZE_SECONDS,
     slide_seconds: int = DEFAULT_SLIDE_SECONDS,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     delay_seconds: int = DEFAULT_FIRST_REPORT_DELAY_SECONDS,
+    heard: Column | None = None,
 ) -> DataFrame:
-    """Volume each window and pair would report once, ``delay`` after its first publish time.
-
-    A row counts in window ``j`` of its pair when published before the window's end plus the
-    lateness (``close_j``) and before the window's earliest such publish time plus the delay.
-    Both conditions are one bound on the row's publish time, ``cut_j = min(first_j + delay,
-    close_j)``, so:
-
-    1. the earliest publish time per slice and pair (a map-side combined aggregate) fans out to
-       the slice's windows, giving ``first_j`` and ``cut_j`` per window and pair;
-    2. each window asks each of its slices for the sum of values published before ``cut_j``:
-       the questions are merged with the rows of that slice and pair, ordered by publish time,
-       and a running sum answers all of them in one pass;
+    """The one report of each window and pair: ``window_ix``, the pair, ``volume`` and ``due_us``.
+
+    ``sums`` come from :func:`publish_sums`; several branches read them, so pass them written. A row
+    counts in window ``j`` of its pair when published before the window's end plus the lateness
+    (``close_j``) and before the window's earliest such publish time plus the delay. Both conditions
+    are one bound on the row's publish time, ``cut_j = min(first_j + delay, close_j)``, so:
+
+    1. the earliest publish time per slice and pair fans out to the slice's windows, giving
+       ``first_j`` and ``cut_j`` per window and pair;
+    2. each window asks each of its slices for the sum of values published before ``cut_j``. Whole
+       seconds before the cut come from a running sum over the slice's seconds, of which there are
+       few however many rows it has. Only in the second that holds the cut are single instants read,
+       by a join on slice, pair and second, so that a busy slice is spread over many tasks;
     3. the answers are summed per window and pair.
 
-    Rows are shuffled once, by slice and pair, instead of once per window they fall in; only
-    the per-slice minima and the questions, one per window and slice, fan out. The narrow keyed
-    rows are written once to the shared checkpoint folder, since three branches read them.
+    A report is due ``delay`` after the window was first heard of: by the publish time, or by
+    ``heard`` where messages may arrive later than that.
     """
     per_row = _check_window(size_seconds, slide_seconds)
-    slide_us = slide_seconds * MICROS
-    keyed = materialize(
-        rows.select(
-            floor_div(F.unix_seconds(F.col("event_time")), slide_seconds).alias("slice_ix"),
-            F.unix_micros(F.col("publish_time")).alias("publish_us"),
-            *PAIR,
-            "value",
-        )
+    slide_us, delay_us = slide_seconds * MICROS, delay_seconds * MICROS
+    slice_keys = ["slice_ix", *PAIR]
+    earliest = sums.groupBy(*slice_keys).agg(
+        F.min("publish_us").alias("slice_first_us"), F.min(F.col("publish_us") if heard is None else heard).alias("slice_heard_us")
     )
-    earliest = keyed.groupBy("slice_ix", *PAIR).agg(F.min("publish_us").alias("slice_first_us"))
     close_us = (F.col("window_ix") * F.lit(slide_us)) + F.lit((size_seconds + lateness_seconds) * MICROS)
     spans = earliest.select(
-        "slice_ix",
-        *PAIR,
-        "slice_first_us",
-        F.explode(F.sequence(F.col("slice_ix") - F.lit(per_row - 1), F.col("slice_ix"))).alias("window_ix"),
-    ).where(F.col("slice_first_us") < close_us)
+        "*", F.explode(F.sequence(F.col("slice_ix") - F.lit(per_row - 1), F.col("slice_ix"))).alias("window_ix")
+    ).where(F.col("slice_heard_us") < close_us)
     cuts = (
         spans.groupBy("window_ix", *PAIR)
-        .agg(F.min("slice_first_us").alias("first_us"))
+        .agg(F.min("slice_first_us").alias("first_us"), F.min("slice_heard_us").alias("heard_us"))
         .select(
             "window_ix",
             *PAIR,
-            F.least(F.col("first_us") + F.lit(delay_seconds * MICROS), close_us).alias("cut_us"),
+            F.least(F.col("first_us") + F.lit(delay_us), close_us).alias("cut_us"),
+            (F.col("heard_us") + F.lit(delay_us)).alias("due_us"),
         )
     )
-    questions = spans.select("slice_ix", "window_ix", *PAIR).join(cuts, ["window_ix", *PAIR]).select(
-        "slice_ix",
-        *PAIR,
-        F.col("cut_us").alias("at_us"),
-        F.lit(0).alias("kind"),
-        F.col("window_ix"),
-        F.lit(None).cast("decimal(38,0)").alias("value"),
-    )
-    facts = keyed.select(
-        "slice_ix",
-        *PAIR,
-        F.col("publish_us").alias("at_us"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("bigint").alias("window_ix"),
-        "value",
+    asked = spans.select(*slice_keys, "window_ix").join(cuts, ["window_ix", *PAIR]).withColumn("second", floor_div(F.col("cut_us"), MICROS))
+
+    second = floor_div(F.col("publish_us"), MICROS)
+    seconds = sums.groupBy(*slice_keys, second.alias("second")).agg(F.sum("value").cast("decimal(38,0)").alias("value"))
+    nothing = F.lit(None).cast("bigint")
+    # A question comes before the rows of its own second, so the running sum ends at the second before.
+    merged = seconds.select(*slice_keys, "second", F.lit(1).alias("kind"), "value", nothing.alias("window_ix")).unionByName(
+        asked.select(*slice_keys, "second", F.lit(0).alias("kind"), F.lit(None).cast("decimal(38,0)").alias("value"), "window_ix")
     )
-    before = Window.partitionBy("slice_ix", *PAIR).orderBy("at_us", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    answered = (
-        facts.unionByName(questions)
-        .withColumn("running", F.sum("value").over(before))
-        .where(F.col("kind") == 0)
-    )
-    summed = (
-        answered.groupBy("window_ix", *PAIR)
-        .agg(F.sum("running").alias("volume"), F.count("running").alias("answered"))
-        .where(F.col("answered") > 0)
-    )
-    return summed.select(
-        (F.col("window_ix") * F.lit(slide_seconds)).alias("window_start"),
-        *PAIR,
-        F.col("volume").cast("decimal(38,0)").alias("volume"),
+    before = Window.partitionBy(*slice_keys).orderBy("second", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = merged.withColumn("value", F.sum("value").over(before)).where("kind = 0").select("window_ix", *PAIR, "value")
+    broken = (
+        sums.withColumn("second", second)
+        .join(asked.select(*slice_keys, "second", "window_ix", "cut_us"), [*slice_keys, "second"])
+        .where(F.col("publish_us") < F.col("cut_us"))
+        .select("window_ix", *PAIR, "value")
     )
+    answers = whole.unionByName(broken).groupBy("window_ix", *PAIR).agg(F.sum("value").cast("decimal(38,0)").alias("volume"))
+    return answers.where(F.col("volume").isNotNull()).join(cuts.select("window_ix", *PAIR, "due_us"), ["window_ix", *PAIR])
+
+
+def first_report_volume(
+    rows: DataFrame,
+    size_seconds: int = DEFAULT_SIZE_SECONDS,
+    slide_seconds: int = DEFAULT_SLIDE_SECONDS,
+    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+    delay_seconds: int = DEFAULT_FIRST_REPORT_DELAY_SECONDS,
+) -> DataFrame:
+    """Volume each window and pair would report once, ``delay`` after its first publish time.
+
+    See :func:`first_reports`. The sums are written once to the shared checkpoint folder.
+    """
+    reports = first_reports(materialize(publish_sums(rows, slide_seconds)), size_seconds, slide_seconds, lateness_seconds, delay_seconds)
+    return reports.select((F.col("window_ix") * F.lit(slide_seconds)).alias("window_start"), *PAIR, "volume")
 
 
 def pair_totals(rows: DataFrame) -> DataFrame:

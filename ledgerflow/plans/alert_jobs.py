@@ -14,7 +14,7 @@ from ledgerflow.operators import alerts as alert_ops
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators import percentiles as pct
-from ledgerflow.operators.audit import audit_lines
+from ledgerflow.operators.audit import audit_lines, write_audit
 from ledgerflow.plans import threshold_jobs as th
 from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
@@ -188,11 +188,11 @@ def run_alert_job(
     fmt: str = "parquet",
     sink_format: str = "text",
     sink_options: dict | None = None,
-    threshold=None,
+    threshold: alert_ops.ThresholdSource | None = None,
 ) -> dict[str, str]:
     """Batch alert job: threshold first, then ingest, filter and publish.
 
-    With ``threshold``, messages are judged by that amount, and no history is read.
+    With ``threshold``, messages are judged by what that source gives, and no history is read.
 
     Outputs under ``output_dir``: ``messages`` (JSON lines, or bus records with
     ``sink_format``/``sink_options``), ``audit`` (lines prefixed ``LargeTransactionMessage: ``)
@@ -200,7 +200,9 @@ def run_alert_job(
     """
 
     use_job_settings(spark)
-    if threshold is None:
+    if threshold is not None:
+        threshold = alert_ops.ask_threshold(threshold, percentile, days)
+    else:
         threshold = pct.trailing_percentile(spark, read_history(spark, history_path, fmt), pct.utc_instant(as_of), percentile, days)
     parsed = ingest_ops.parse_messages(ingest_ops.dedup_messages(read_messages(spark, messages_path, fmt))).persist()
     try:
@@ -211,9 +213,7 @@ def run_alert_job(
         )
         payloads = alert_ops.alert_json(alerts)
         publish(payloads, paths["messages"], sink_format, sink_options)
-        audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
-            "overwrite"
-        ).parquet(paths["audit"])
+        write_audit(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX, output_dir)
         return paths
     finally:
         parsed.unpersist()

@@ -12,7 +12,7 @@ from ledgerflow.functions.columns import floor_div
 from ledgerflow.operators import flows
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import labels as label_ops
-from ledgerflow.operators.audit import audit_lines
+from ledgerflow.operators.audit import write_audit
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import publish, read_labels, read_messages, read_transactions, table_path
@@ -171,7 +171,7 @@ def run_flow_volume_job(
         stored = spark.read.parquet(paths["flows"]).drop("day")
         messages = flow_json(stored)
         publish(messages, paths["messages"], sink_format, sink_options)
-        audit_lines(messages, "flow_volume", FLOW_AUDIT_PREFIX).write.mode("overwrite").parquet(paths["audit"])
+        write_audit(messages, "flow_volume", FLOW_AUDIT_PREFIX, output_dir)
         if by_address:
             split = flows.window_volume(rows, size_seconds, slide_seconds, keys=ADDRESS_KEYS)
             records = flows.flow_records(split, size_seconds, keys=ADDRESS_KEYS)

@@ -8,10 +8,18 @@ records whose value is the payload, or plain text lines when writing to files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ID_HEADER = "item_id"
+# Spark's connector for the bus.
+BUS_FORMAT = "kafka"
+
+
+def bus_options(servers: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers}
 
 
 def messages_from_bus(records: DataFrame, id_header: str = ID_HEADER) -> DataFrame:
@@ -30,6 +38,17 @@ def records_for_bus(payloads: DataFrame) -> DataFrame:
     return payloads.select(F.col("payload").alias("value"))
 
 
+def topic_dir(output_dir: str, topic: str, batch_id: int) -> str:
+    """Folder of the messages that one micro-batch publishes to a topic."""
+    return os.path.join(output_dir, "messages", f"topic={topic}", f"batch_id={batch_id}")
+
+
+def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``topic, payload, batch_id`` of every message that the live jobs published to files."""
+    lines = spark.read.text(os.path.join(output_dir, "messages"))
+    return lines.select("topic", F.col("value").alias("payload"), F.col("batch_id").cast("long").alias("batch_id"))
+
+
 def publish(payloads: DataFrame, location: str, fmt: str = "text", options: dict | None = None) -> None:
     """Write one message per payload: text lines to a folder, or records to a bus format.
 

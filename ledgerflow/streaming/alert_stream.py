@@ -7,15 +7,14 @@ batch's rows joined to their thresholds and filtered. The threshold table has on
 refresh instant, so the join broadcasts a table bounded by the feed's time span.
 
 Outputs per batch id, overwritten when a batch is replayed: ``alerts/batch_id=N`` (records),
-``messages/batch_id=N`` (JSON lines), ``audit/batch_id=N`` and ``used/batch_id=N`` (the
-thresholds that batch used).
+``messages/topic=NAME/batch_id=N`` (JSON lines), the audit lines with their count, and
+``used/batch_id=N`` (the thresholds that batch used).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.columns import floor_div
 from ledgerflow.operators import alerts as alert_ops
-from ledgerflow.operators.audit import audit_lines
+from ledgerflow.operators.audit import write_audit
 from ledgerflow.plans import threshold_jobs as th
 from ledgerflow.schemas import THRESHOLD_TABLE_SCHEMA
-from ledgerflow.sources import publish, read_history
+from ledgerflow.sources import publish, read_history, topic_dir
 from ledgerflow.streaming.ingest_stream import stream_accepted
 
+TOPIC = "large_transaction_alerts"
+
 
 def start_alert_stream(
     spark: SparkSession,
@@ -45,11 +46,13 @@ def start_alert_stream(
     trigger: dict | None = None,
     sink_format: str = "text",
     sink_options: dict | None = None,
-    threshold=None,
+    threshold: alert_ops.ThresholdSource | None = None,
 ) -> StreamingQuery:
     """Judge each micro-batch by the percentile in force when its messages were published.
 
-    With ``threshold``, every message is judged by that amount, and no history is read.
+    With ``threshold``, that source gives the amounts to judge by, and no history is read. It is
+    asked once for each refresh instant, when the first message published since then arrives, and
+    its answer is kept in the threshold table, so a restart doesn't ask again.
     """
     threshold_table = os.path.join(output_dir, "thresholds")
     accepted = stream_accepted(spark, table_dir, max_files_per_trigger)
@@ -59,17 +62,12 @@ def start_alert_stream(
         try:
             alerts.write.mode("overwrite").parquet(os.path.join(output_dir, "alerts", f"batch_id={batch_id}"))
             payloads = alert_ops.alert_json(alerts)
-            publish(payloads, os.path.join(output_dir, "messages", f"batch_id={batch_id}"), sink_format, sink_options)
-            audit_lines(payloads, "large_transaction_alerts", alert_ops.ALERT_AUDIT_PREFIX).write.mode(
-                "overwrite"
-            ).parquet(os.path.join(output_dir, "audit", f"batch_id={batch_id}"))
+            publish(payloads, topic_dir(output_dir, TOPIC, batch_id), sink_format, sink_options)
+            write_audit(payloads, TOPIC, alert_ops.ALERT_AUDIT_PREFIX, output_dir, batch_id)
         finally:
             alerts.unpersist()
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        if threshold is not None:
-            write_alerts(batch.withColumn("percentile_value", F.lit(Decimal(threshold)).cast("decimal(38,0)")), batch_id)
-            return
         keyed = batch.withColumn(
             "effective_at",
             F.timestamp_seconds(floor_div(F.unix_seconds("publish_time"), period_seconds) * F.lit(period_seconds)),
@@ -82,10 +80,16 @@ def start_alert_stream(
                 known = {r[0] for r in known_df.select(F.unix_seconds("effective_at")).collect()}
             missing = sorted(needed - known)
             if missing:
-                history = read_history(spark, history_path, fmt)
                 instants = [dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in missing]
-                fresh = th.refresh_thresholds(spark, history, instants, percentile, days, period_seconds)
-                fresh.write.mode("append").parquet(threshold_table)
+                if threshold is None:
+                    history = read_history(spark, history_path, fmt)
+                    fresh = th.refresh_thresholds(spark, history, instants, percentile, days, period_seconds)
+                else:
+                    asked = [(instant, alert_ops.ask_threshold(threshold, percentile, days)) for instant in instants]
+                    fresh = spark.createDataFrame(asked, THRESHOLD_TABLE_SCHEMA)
+                fresh.coalesce(1).write.mode("append").parquet(threshold_table)
+            if not needed:
+                return
             thresholds = spark.read.schema(THRESHOLD_TABLE_SCHEMA).parquet(threshold_table)
             thresholds = thresholds.groupBy("effective_at").agg(F.min("percentile_value").alias("percentile_value"))
             used = thresholds.where(F.unix_seconds("effective_at").isin(sorted(needed)))

@@ -1,77 +1,43 @@
-"""Streaming removal of message redeliveries, keyed by the bus attribute ``item_id``."""
+"""Streaming removal of message redeliveries, keyed by the bus attribute ``item_id``.
 
-from __future__ import annotations
+The ids seen so far are the only state. Spark's own deduplication keeps it, on narrow rows that
+hold nothing else, and so tells which ids are new in a micro-batch. The messages pass beside it;
+within the micro-batch, an aggregate then picks each new id's first delivery.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerflow.schemas import MESSAGE_SCHEMA
 
-SEEN_STATE = "first_publish_ms long"
-
-
-def _first_delivery_fn(horizon_ms: int | None):
-    def first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit the earliest delivery of a new id; later deliveries are dropped.
-
-        Within one micro-batch the earliest ``publish_time`` wins, ties going to the smallest
-        payload, exactly as in the batch job.
-        """
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = list(batches)
-        if state.exists:
-            return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        if len(rows) > 1:
-            rows = rows.sort_values(["publish_time", "payload"], kind="stable").head(1)
-        first_ms = int(pd.Timestamp(rows["publish_time"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        if horizon_ms is not None:
-            state.setTimeoutTimestamp(max(first_ms + horizon_ms, state.getCurrentWatermarkMs() + 1))
-        yield rows[["item_id", "publish_time", "payload"]]
 
-    return first_delivery
+def mark_new_ids(messages: DataFrame, horizon_seconds: int | None = None) -> DataFrame:
+    """A stream of all messages, and one row with ``is_new`` for each id not seen before.
 
-
-def dedup_stream(
-    messages: DataFrame, horizon_seconds: int | None = None, earliest_in_batch: bool = True
-) -> DataFrame:
-    """Drop redeliveries on a stream of messages.
-
-    Seen ids live in the query's checkpointed state. With ``horizon_seconds`` unset an id is
-    remembered for the whole stream; with it set (the stream then needs a watermark on
-    ``publish_time``) an id is forgotten once the watermark is that far past its first
-    delivery, which bounds the state. Rows without an id bypass the state and all stay.
-
-    ``earliest_in_batch=True`` keeps, among copies of a new id arriving in the same
-    micro-batch, the earliest publish time (ties: smallest payload), as the batch job does.
-    That choice needs per-id Python state (``applyInPandasWithState``), about a millisecond of
-    core time per id. ``False`` uses Spark's own deduplication, all on the JVM with only ids in
-    state, which keeps one arbitrary copy of a new id within a micro-batch; redeliveries carry
-    the same payload, so only the retained publish time can differ.
+    With ``horizon_seconds`` unset an id is remembered for the whole stream. With it set, an id is
+    forgotten that long after it first arrived, which bounds the state. Arrival is what counts, so
+    a message is never too old, however late or out of order it comes.
+    """
+    ids = messages.where(F.col("item_id").isNotNull()).select("item_id")
+    if horizon_seconds is None:
+        ids = ids.dropDuplicates(["item_id"])
+    else:
+        arrived = ids.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", f"{int(horizon_seconds)} seconds")
+        ids = arrived.dropDuplicatesWithinWatermark(["item_id"])
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields if f.name != "item_id"]
+    marks = ids.select("item_id", *columns, F.lit(True).alias("is_new"))
+    return messages.select(*MESSAGE_SCHEMA.names, F.lit(False).alias("is_new")).unionByName(marks)
+
+
+def first_deliveries(marked: DataFrame) -> DataFrame:
+    """Of one micro-batch of :func:`mark_new_ids`, the messages that stay.
+
+    These are the earliest delivery of each new id (ties: smallest payload), as in the batch job,
+    and all messages without an id. Copies are reduced before the shuffle.
     """
-    with_id = messages.where(F.col("item_id").isNotNull())
-    if not earliest_in_batch:
-        if horizon_seconds is None:
-            kept = with_id.dropDuplicates(["item_id"])
-        else:
-            kept = with_id.dropDuplicatesWithinWatermark(["item_id"])
-        without_id = messages.where(F.col("item_id").isNull())
-        return kept.select(*MESSAGE_SCHEMA.fieldNames()).unionByName(
-            without_id.select(*MESSAGE_SCHEMA.fieldNames())
-        )
-    horizon_ms = None if horizon_seconds is None else int(horizon_seconds) * 1000
-    timeout = GroupStateTimeout.NoTimeout if horizon_ms is None else GroupStateTimeout.EventTimeTimeout
-    kept = with_id.groupBy("item_id").applyInPandasWithState(
-        _first_delivery_fn(horizon_ms), MESSAGE_SCHEMA, SEEN_STATE, "append", timeout
-    )
-    without_id = messages.where(F.col("item_id").isNull()).select(*MESSAGE_SCHEMA.fieldNames())
-    return kept.unionByName(without_id)
+    alone = F.when(F.col("item_id").isNull(), F.monotonically_increasing_id())
+    message = F.when(~F.col("is_new"), F.struct("publish_time", "payload"))
+    kept = marked.withColumn("alone", alone).groupBy("item_id", "alone").agg(F.max("is_new").alias("is_new"), F.min(message).alias("first"))
+    return kept.where("is_new OR item_id IS NULL").select("item_id", "first.publish_time", "first.payload")

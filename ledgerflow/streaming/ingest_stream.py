@@ -1,14 +1,15 @@
 """Continuous ingest of the feed into one table partitioned by outcome.
 
 ``outcome=accepted`` holds the typed transactions and ``outcome=rejected`` the set-aside
-messages with their reason. A single query does both, so the feed is deduplicated once; the
-parquet file sink makes each micro-batch's files visible exactly once, even when a batch is
-replayed after a failure, and downstream streams read the same folder through that log.
+messages with their reason. A single query does both, so the feed is deduplicated once. Each
+micro-batch is written aside and its folder then gets its name in one step, so downstream streams
+see it whole or not at all, and a replayed micro-batch finds its folder and leaves it alone.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +19,37 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.ingest import DEFAULT_ALLOWED_SKEW, parse_messages
 from ledgerflow.schemas import INGESTED_SCHEMA, TRANSACTION_COLUMNS
 from ledgerflow.sources import stream_messages
-from ledgerflow.streaming.dedup import dedup_stream
+from ledgerflow.sources.day_table import exists, publish_folder
+from ledgerflow.streaming.dedup import first_deliveries, mark_new_ids
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
-# The stored table: message columns, typed fields, reason, and the outcome partition.
+# The stored table: message columns, typed fields, reason, and the batch and outcome partitions.
 JUDGED_SCHEMA = T.StructType(
     list(INGESTED_SCHEMA.fields)
     + [
         T.StructField("payload", T.StringType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
         T.StructField("outcome", T.StringType()),
     ]
 )
 
 
-def judged_stream(messages: DataFrame, allowed_skew: str = DEFAULT_ALLOWED_SKEW,
-                  dedup_horizon_seconds: int | None = None, earliest_in_batch: bool = True) -> DataFrame:
-    parsed = parse_messages(dedup_stream(messages, dedup_horizon_seconds, earliest_in_batch), allowed_skew)
+def write_batch(marked: DataFrame, batch_id: int, table_dir: str, allowed_skew: str = DEFAULT_ALLOWED_SKEW) -> None:
+    """Deduplicate, parse and judge one micro-batch, and add it to the table once."""
+    target = f"{table_dir}/batch_id={batch_id}"
+    if exists(target):
+        # Spark still has to bring the state of seen ids to where this micro-batch leaves it.
+        marked.write.format("noop").mode("overwrite").save()
+        return
+    parsed = parse_messages(first_deliveries(marked), allowed_skew)
     outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return parsed.withColumn("outcome", outcome).select(*JUDGED_SCHEMA.fieldNames())
+    staged = f"{table_dir}/_unfinished/{batch_id}-{uuid.uuid4().hex[:8]}"
+    columns = [name for name in JUDGED_SCHEMA.names if name not in ("batch_id", "outcome")]
+    parsed.select(*columns, outcome.alias("outcome")).write.partitionBy("outcome").parquet(staged)
+    publish_folder(staged, target)
 
 
 def start_ingest_stream(
@@ -50,28 +61,21 @@ def start_ingest_stream(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     dedup_horizon_seconds: int | None = None,
-    earliest_in_batch: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query; ``trigger`` is passed to ``DataStreamWriter.trigger``.
 
     ``messages`` is the feed's folder, or a stream with the columns ``item_id``, ``publish_time``
     and ``payload``, such as :func:`ledgerflow.sources.messages_from_bus` makes of bus records.
-    See :func:`ledgerflow.streaming.dedup.dedup_stream` for ``earliest_in_batch``: ``False``
-    keeps deduplication entirely on the JVM for high-volume feeds.
+    Ids are remembered for the whole stream, or for ``dedup_horizon_seconds`` after they arrived.
     """
     source = stream_messages(spark, messages, fmt, max_files_per_trigger) if isinstance(messages, str) else messages
-    if dedup_horizon_seconds is not None:
-        # Messages up to the horizon out of order are kept, and ids are remembered as long.
-        source = source.withWatermark("publish_time", f"{int(dedup_horizon_seconds)} seconds")
-    judged = judged_stream(source, dedup_horizon_seconds=dedup_horizon_seconds, earliest_in_batch=earliest_in_batch)
-    writer = (
-        judged.writeStream.format("parquet")
+    return (
+        mark_new_ids(source, dedup_horizon_seconds)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table_dir))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "ingest"))
-        .partitionBy("outcome")
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    return writer.start(table_dir)
 
 
 def read_accepted(spark: SparkSession, table_dir: str) -> DataFrame:

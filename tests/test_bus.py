@@ -6,6 +6,7 @@ from ledgerflow.sources import messages_from_bus, publish
 from ledgerflow.streaming.alert_stream import read_alerts
 from ledgerflow.streaming.flow_stream import read_flow_result
 from ledgerflow.streaming.ingest_stream import read_accepted, read_rejected, start_ingest_stream
+from ledgerflow.streaming.reports import last_published, run_bus_jobs
 from tests.helpers import A, B, epoch, labels_df, message, messages_df, tx
 
 UTC = dt.timezone.utc
@@ -64,3 +65,25 @@ def test_live_jobs_from_the_command_line(spark, scratch):
     assert len(totals) == 20 and {(r["from_address_label"], int(r["volume"])) for r in totals} == {("wallet", 60)}
     main(["live-alerts", *common, "--threshold", "15", "--output", scratch + "/alerts", "--state", scratch + "/s2"])
     assert sorted(int(r["value"]) for r in read_alerts(spark, scratch + "/alerts").collect()) == [20, 30]
+
+
+def test_topics_are_the_same_after_a_restart(spark, scratch):
+    labels_df(spark, [(A, "wallet")]).write.parquet(scratch + "/labels")
+    # Bus records made up for the test: transfers over ten minutes, one redelivered and one broken.
+    feed = []
+    for i in range(12):
+        when = f"2025-06-29T10:{i:02d}:00Z"
+        feed.append(message(str(i % 11), when, tx(str(i % 11), A, B, 10 * (i % 11), epoch("2025-06-29T10:00:00Z"))))
+    feed.append(message(None, "2025-06-29T10:12:00Z", "{"))
+    records = [(None, text.encode(), "tx", 0, i, when, 0, [("item_id", item.encode())] if item else None) for i, (item, when, text) in enumerate(feed)]
+    published = []
+    for name, pieces in (("through", [records]), ("restarted", [records[:5], records[5:11], records[11:]])):
+        output = f"{scratch}/{name}"
+        for piece in pieces:
+            spark.createDataFrame(piece, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(output + "/bus")
+            run_bus_jobs(spark, spark.readStream.schema(RECORD_SCHEMA).parquet(output + "/bus"), scratch + "/labels", output, output + "/state", threshold=70)
+        assert read_rejected(spark, output + "/ingested").count() == 1
+        published.append(sorted(tuple(r) for r in last_published(spark, output).collect()))
+    assert published[0] == published[1]
+    topics = [topic for topic, _ in published[0]]
+    assert topics.count("flow_volume") == 20 and topics.count("large_transaction_alerts") == 3

@@ -7,12 +7,17 @@ from its checkpoint once the rest has arrived. The final tables must equal the b
 
 import os
 import time
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.audit import read_audit_counts
 from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs
+from ledgerflow.schemas import FLOW_SCHEMA
+from ledgerflow.sources import read_published
+from ledgerflow.sources.day_table import DayTable, read_state
 from ledgerflow.streaming import alert_stream, flow_stream, ingest_stream
 from tests.conftest import tables
 from tests.helpers import A, B, epoch, labels_df, message, messages_df, tx
@@ -60,9 +65,8 @@ def streamed(spark, feed):
     def all_queries():
         run(ingest_stream.start_ingest_stream(spark, str(source), table_dir, checkpoints))
         run(flow_stream.start_flow_stream(spark, table_dir, labels, output, checkpoints))
-        # This feed arrives in publish order.
-        run(flow_stream.start_final_flow_stream(spark, table_dir, labels, output, checkpoints, watermark_delay="1 second"))
-        run(flow_stream.start_first_report_stream(spark, table_dir, labels, output, checkpoints, watermark_delay="1 second"))
+        run(flow_stream.start_final_flow_stream(spark, table_dir, labels, output, checkpoints))
+        run(flow_stream.start_first_report_stream(spark, table_dir, labels, output, checkpoints))
         run(alert_stream.start_alert_stream(spark, table_dir, history, output, checkpoints))
 
     deliver(source, pieces, 0, PIECES // 2)
@@ -128,16 +132,18 @@ def test_alert_stream_equals_replay(spark, streamed):
     assert thresholds.count() == thresholds.select("effective_at").distinct().count()
 
 
-def test_jvm_dedup_mode_keeps_one_copy_per_id(spark, feed):
+def test_one_micro_batch_keeps_the_earliest_delivery(spark, streamed, feed):
     base, source, pieces = feed
-    table_dir = str(base / "ingested_jvm")
-    checkpoints = str(base / "checkpoints_jvm")
-    run(ingest_stream.start_ingest_stream(spark, str(source), table_dir, checkpoints, earliest_in_batch=False))
-    got = ingest_stream.read_deduplicated(spark, table_dir)
-    expected = ingest_jobs.dedup_messages(spark, tables(SCALE))
-    assert got.count() == expected.count()
-    by_id = {r["item_id"]: r["payload"] for r in got.collect() if r["item_id"] is not None}
-    assert by_id == {r["item_id"]: r["payload"] for r in expected.collect() if r["item_id"] is not None}
+    table_dir = str(base / "ingested_at_once")
+    run(ingest_stream.start_ingest_stream(spark, str(source), table_dir, str(base / "checkpoints_at_once")))
+    assert rows(ingest_stream.read_deduplicated(spark, table_dir)) == rows(ingest_jobs.dedup_messages(spark, tables(SCALE)))
+
+
+def test_audit_counts_equal_the_published_lines(spark, streamed):
+    _, output = streamed
+    counts = {r.batch_id: r.messages for r in read_audit_counts(spark, output).where("job = 'flow_volume'").collect()}
+    lines = read_published(spark, output).where("topic = 'flow_volume'")
+    assert counts and {r.batch_id: r["count"] for r in lines.groupBy("batch_id").count().collect()} == {k: n for k, n in counts.items() if n}
 
 
 def test_flow_stream_with_labels_read_each_batch(spark, streamed, feed):
@@ -150,6 +156,44 @@ def test_flow_stream_with_labels_read_each_batch(spark, streamed, feed):
     assert rows(flow_stream.read_flow_result(spark, output)) == rows(flow_jobs.flow_volume_replay(spark, tables(SCALE)))
 
 
+def test_a_threshold_source_is_asked_again_every_twelve_hours(spark, tmp_path):
+    source, table, state, output = (str(tmp_path / n) for n in ("in", "table", "state", "out"))
+    asked = []
+
+    def threshold(percentile, days):
+        asked.append((str(percentile), days))
+        return 10 * len(asked)
+
+    for i, at in enumerate(["T01:00:00Z", "T11:59:59Z", "T12:00:00Z", "T13:00:00Z"]):
+        when = "2025-06-29" + at
+        feed = [message(f"{i}-{value}", when, tx(f"{i}{value}", A, B, value, epoch(when))) for value in (15, 25)]
+        messages_df(spark, feed).coalesce(1).write.mode("append").parquet(source)
+        run(ingest_stream.start_ingest_stream(spark, source, table, state))
+        run(alert_stream.start_alert_stream(spark, table, None, output, state, threshold=threshold))
+    assert asked == [("99.99", 7)] * 2
+    alerts = alert_stream.read_alerts(spark, output).collect()
+    assert sorted((int(r.percentile_value), int(r.value)) for r in alerts) == [(10, 15), (10, 15), (10, 25), (10, 25), (20, 25), (20, 25)]
+
+
+def test_result_table_ignores_a_batch_it_has(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path / "table"), FLOW_SCHEMA, F.substring("timestamp", 1, 10))
+
+    def merge(version, *rows):
+        table.merge(spark.createDataFrame([(t, Decimal(v), "a", "b") for t, v in rows], FLOW_SCHEMA), flow_stream.KEYS, version)
+        return {r.timestamp: int(r.volume) for r in table.read().collect()}
+
+    first = merge(0, ("2025-06-29T10:00:00Z", 1), ("2025-06-30T10:00:00Z", 1))
+    assert first == {"2025-06-29T10:00:00Z": 1, "2025-06-30T10:00:00Z": 1}
+    untouched = read_state(table.folder)["days"]["2025-06-29"]
+    second = merge(1, ("2025-06-30T10:00:00Z", 5), ("2025-06-30T10:00:15Z", 2))
+    assert second == {**first, "2025-06-30T10:00:00Z": 5, "2025-06-30T10:00:15Z": 2}
+    assert merge(1, ("2025-06-30T10:00:00Z", 9)) == second and merge(0, ("2025-06-28T10:00:00Z", 9)) == second
+    for version in range(2, 6):
+        merge(version, ("2025-06-30T10:00:00Z", version))
+    assert read_state(table.folder)["days"]["2025-06-29"] == untouched
+    assert len(os.listdir(os.path.join(table.folder, "data"))) == 3  # the untouched day, the current and the last state
+
+
 @pytest.mark.parametrize("horizon", [None, 3600])
 def test_messages_out_of_order_are_counted(spark, tmp_path, horizon):
     start = epoch("2025-06-29T10:00:00Z")
