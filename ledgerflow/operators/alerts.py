@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.encode import json_with_nulls
 from ledgerflow.operators.labels import enrich_labels
-from ledgerflow.operators.percentiles import percentile_type
+from ledgerflow.operators.percentiles import grouped_percentiles, percentile_type
 from ledgerflow.schemas import TRANSACTION_COLUMNS
+from ledgerflow.session import materialize
 
 # Reported alongside every alert: the trailing period expressed in blocks. Never used to filter.
 DEFAULT_PERIOD_BLOCKS = 38261
@@ -72,6 +73,23 @@ def alert_json(alerts: DataFrame) -> DataFrame:
     return alerts.select(json_with_nulls(record).alias("payload"))
 
 
+def unusual_flows(flows: DataFrame, history: DataFrame, percentile=DEFAULT_PERCENTILE, days: int = DEFAULT_PERIOD_DAYS) -> DataFrame:
+    """Flow rows above the percentile of their label pair's flows on the ``days - 1`` dates before.
+
+    ``flows`` and ``history`` have one row per window and pair. A pair without history in that time
+    has no threshold and raises no alert.
+    """
+    pair = ["from_address_label", "to_address_label"]
+    flows = materialize(flows.withColumn("day", F.to_date(F.substring("timestamp", 1, 10))))
+    asked = flows.select(*pair, "day").distinct()
+    past = history.select(*pair, "volume", F.to_date(F.substring("timestamp", 1, 10)).alias("date"))
+    # Each date of history counts for the days after it.
+    past = past.withColumn("day", F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", days - 1))))
+    thresholds = grouped_percentiles(past.join(asked, [*pair, "day"], "left_semi"), [*pair, "day"], "volume", percentile)
+    found = flows.join(thresholds, [*pair, "day"]).where(F.col("volume") > F.col("percentile_value"))
+    return found.select("timestamp", *pair, "volume", "percentile_value")
+
+
 def sender_context(alerts: DataFrame, history: DataFrame, dimension: DataFrame) -> DataFrame:
     """What each alert's sender moved in the 24 hours before it, per ordered label pair.
 

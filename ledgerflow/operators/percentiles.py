@@ -328,3 +328,37 @@ def scheduled_percentiles(
         for s, i in index.items()
         if i in found
     }
+
+
+def grouped_percentiles(rows: DataFrame, keys: list[str], value: str, percentile=Decimal("99.99")) -> DataFrame:
+    """The exact percentile of every group, in one pass: ``keys`` and ``percentile_value``.
+
+    Each group is sorted in one task, so use this for many groups of bounded size, such as one row
+    for each window. For few groups of any size there is :func:`scheduled_percentiles`.
+
+    Interpolated like the threshold, in whole numbers: ranks and the share between two values are
+    counted in units of 10^-10, and the gap between the values is split so that no product exceeds
+    38 digits.
+    """
+    unit = 10**10
+    fraction = int(fraction_of(percentile) * unit)
+    group = Window.partitionBy(*keys)
+    ranked = rows.where(F.col(value).isNotNull()).select(
+        *keys,
+        F.col(value).cast("decimal(38,0)").alias("v"),
+        (F.row_number().over(group.orderBy(value)) - 1).alias("at"),
+        F.expr(f"cast({fraction} as decimal(11,0))").alias("fraction"),
+        (F.count(F.lit(1)).over(group) - 1).cast("decimal(18,0)").alias("last"),
+    )
+    near = ranked.withColumns(
+        {"low": F.expr(f"(fraction * last) div {unit}"), "share": F.expr(f"cast((fraction * last) % {unit} as decimal(10,0))")}
+    ).where("at = low OR at = low + 1")
+    # At the last rank there is no next value, and the share is 0.
+    ends = near.groupBy(*keys, "share").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn("gap", F.expr("cast(hi - lo as decimal(38,0))"))
+    parts = ends.withColumns(
+        {"rest": F.expr(f"cast(gap % {unit} as decimal(10,0))"), "units": F.expr(f"cast((gap - gap % {unit}) / {unit} as decimal(28,0))")}
+    )
+    exact = parts.withColumn("whole", F.expr(f"cast(lo + units * share + (rest * share) div {unit} as decimal(38,0))"))
+    # Towards zero, as everywhere: a negative result with a fraction is one too low.
+    up = F.expr(f"CASE WHEN whole < 0 AND (rest * share) % {unit} > 0 THEN 1 ELSE 0 END")
+    return exact.select(*keys, (F.col("whole") + up).cast("decimal(38,0)").alias("percentile_value"))

@@ -16,7 +16,7 @@ from ledgerflow.operators import labels as label_ops
 from ledgerflow.operators import percentiles as pct
 from ledgerflow.operators.audit import audit_lines, write_audit
 from ledgerflow.plans import threshold_jobs as th
-from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume_json
+from ledgerflow.plans.flow_jobs import FLOW_AUDIT_PREFIX, flow_volume, flow_volume_json, history_flow_volume
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.session import materialize, use_job_settings
@@ -274,3 +274,14 @@ def run_export_job(spark: SparkSession, history_path: str, output_dir: str, fmt:
         "overwrite"
     ).text(path)
     return path
+
+
+def flow_volume_alerts(
+    spark: SparkSession, tables_dir: str, percentile=alert_ops.DEFAULT_PERCENTILE, days: int = alert_ops.DEFAULT_PERIOD_DAYS
+) -> DataFrame:
+    """Windows in which a label pair moved more than the trailing percentile of its own history.
+
+    The threshold is that of the start of the window's day. A pair has one history row per window,
+    so its group stays small however much it moves, and all pairs and days share one pass.
+    """
+    return alert_ops.unusual_flows(flow_volume(spark, tables_dir), history_flow_volume(spark, tables_dir), percentile, days)
