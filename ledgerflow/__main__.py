@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs
+from ledgerflow.plans import alert_jobs, flow_jobs, history_jobs, ingest_jobs, threshold_jobs
 from ledgerflow.session import use_job_settings
 from ledgerflow.sources import messages_from_bus
 from ledgerflow.sources.bus import BUS_FORMAT, bus_options
@@ -94,6 +94,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history", required=True)
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("load-history", help="start a history table from a warehouse export")
+    p.add_argument("--history", required=True)
+    p.add_argument("--output", required=True, help="folder that gets the table in history")
+
+    p = sub.add_parser("update-history", help="add the feed's accepted transactions to the history table")
+    p.add_argument("--messages", required=True)
+    p.add_argument("--output", required=True, help="folder with the table in history")
+
     p = sub.add_parser("live-flow-volume", help="running label-pair volume of a live feed")
     _add_live_options(p)
     p.add_argument("--labels", required=True)
@@ -126,6 +134,10 @@ def main(argv: list[str] | None = None) -> None:
         run_live(spark, args)
     elif args.job == "refresh-thresholds":
         threshold_jobs.run_threshold_refresh_job(spark, args.history, args.table, args.until or now, fmt=args.format)
+    elif args.job == "load-history":
+        history_jobs.load_history(use_job_settings(spark), args.history, os.path.join(args.output, "history"), args.format)
+    elif args.job == "update-history":
+        history_jobs.run_history_update(spark, args.messages, args.output, args.format)
     elif args.job == "export":
         alert_jobs.run_export_job(spark, args.history, args.output, args.format)
 

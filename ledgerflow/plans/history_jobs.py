@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import history as ops
 from ledgerflow.operators import ingest as ingest_ops
-from ledgerflow.operators import trails
+from ledgerflow.operators import label_model, trails
 from ledgerflow.plans.ingest_jobs import lookup_dimension
 from ledgerflow.session import materialize, new_work_dir, use_job_settings
 from ledgerflow.sources import read_messages, read_transactions, table_path
@@ -63,3 +63,23 @@ def trace_labelled_funds(spark: SparkSession, tables_dir: str, source_label: str
     """Every address that funds from mixers could have reached through unlabelled wallets."""
     history = read_transactions(spark, table_path(tables_dir, HISTORY))
     return trails.follow_funds(history, lookup_dimension(spark, tables_dir), source_label)
+
+
+def run_label_suggestions(spark: SparkSession, history: DataFrame, dimension: DataFrame, output_dir: str) -> dict[str, str]:
+    """Write suggested labels, and an evaluation on labelled addresses that nothing was learned from.
+
+    These check addresses are those whose last character is 0, 1 or 2.
+    """
+    check = F.substring("address", -1, 1).isin("0", "1", "2")
+    found = label_model.suggest_labels(materialize(label_model.address_traits(history)), dimension, ~check, check | F.col("known_label").isNull())
+    paths = {name: os.path.join(output_dir, name) for name in ("suggestions", "evaluation")}
+    found.write.mode("overwrite").parquet(paths["suggestions"])
+    label_model.evaluate(spark.read.parquet(paths["suggestions"])).write.mode("overwrite").parquet(paths["evaluation"])
+    return paths
+
+
+def suggest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested labels for all unlabelled addresses in the history, and for the check addresses."""
+    history = read_transactions(spark, table_path(tables_dir, HISTORY))
+    paths = run_label_suggestions(spark, history, lookup_dimension(spark, tables_dir), new_work_dir(spark, "labels"))
+    return spark.read.parquet(paths["suggestions"])

@@ -120,3 +120,34 @@ def test_updated_history_keeps_all_of_the_old(spark):
     assert new.columns == ops.HISTORY_SCHEMA.names and new.count() == new.select(*ops.KEYS).distinct().count() > old.select(*ops.KEYS).distinct().count()
     assert old.select(*new.columns).distinct().exceptAll(new).isEmpty()
     assert new.where(F.col("block_timestamp").isNull()).isEmpty()
+
+
+def test_labels_are_learned_from_behaviour(spark, scratch):
+    pick = random.Random(2)
+    # Made-up wallets: exchanges pay out large sums, bots call contracts with nothing.
+    label_of = {f"0x{i:03x}": ("exchange", "bot")[i % 2] for i in range(256)}
+    rows = []
+    for address, label in label_of.items():
+        for _ in range(6):
+            value = pick.randint(10**20, 10**22) if label == "exchange" else 0
+            rows.append((address, "0xsink", Decimal(value), "0x" if label == "exchange" else "0xa9059cbb", 21000, 21000, 1, START))
+    history = spark.createDataFrame(rows, "from_address string, to_address string, value decimal(38,0), input string, gas long, receipt_gas_used long, receipt_status long, block_timestamp timestamp")
+    found = []
+    # Wrong labels of the check addresses must not change anything that is learned.
+    for name, wrong in (("a", False), ("b", True)):
+        known = [(a, "wrong" if wrong and a[-1] in "012" else label) for a, label in label_of.items() if a[-1] != "f"]
+        paths = history_jobs.run_label_suggestions(spark, history, spark.createDataFrame(known, "address string, label string"), f"{scratch}/{name}")
+        found.append({r.address: (r.suggested_label, round(r.confidence, 9)) for r in spark.read.parquet(paths["suggestions"]).collect()})
+    assert found[0] == found[1] and set(found[0]) == {a for a in label_of if a[-1] in "012f"} | {"0xsink"}
+    assert all(found[0][a][0] == label for a, label in label_of.items() if a in found[0])
+    evaluation = spark.read.parquet(f"{scratch}/a/evaluation").collect()
+    assert {(r.known_label, r.addresses, r.right_share) for r in evaluation} == {("exchange", 32, 1.0), ("bot", 16, 1.0)}
+    with pytest.raises(ValueError, match="no labelled address"):
+        history_jobs.run_label_suggestions(spark, history, spark.createDataFrame([("0xff0", "x")], "address string, label string"), scratch)
+
+
+def test_suggestions_are_no_worse_than_the_commonest_label(spark):
+    rows = history_jobs.suggest_labels(spark, tables("sf0.1")).where("known_label IS NOT NULL").collect()
+    known = [r.known_label for r in rows]
+    assert len(rows) >= 100 and all(0 <= r.confidence <= 1 for r in rows)
+    assert sum(r.known_label == r.suggested_label for r in rows) / len(rows) >= known.count(max(set(known), key=known.count)) / len(rows) - 0.05
