@@ -119,9 +119,12 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs``, all columns, with texts that lack the later copies of repeated runs of lines."""
-    found = find_repeated_lines(docs, id_col, text_col, min_words).select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs"))
-    lines = F.transform(F.split(text_col, "\n"), lambda t, i: F.struct(i.alias("i"), t.alias("t")))
-    left = F.filter(lines, lambda r: ~F.exists("_runs", lambda run: r["i"].between(run["first"], run["last"])))
-    text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda r: r["t"]), "\n"))
-    joined = docs.withColumn("_doc", F.xxhash64(id_col, text_col)).join(found, "_doc", "left")
-    return joined.withColumn(text_col, text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The caller's row stays in a struct of its own, so its columns may have any names.
+    found = find_repeated_lines(docs, id_col, text_col, min_words)
+    old = F.col("row").getField(text_col)
+    lines = F.transform(F.split(old, "\n"), lambda t, i: F.struct(i.alias("i"), t.alias("t")))
+    left = F.filter(lines, lambda r: ~F.exists("runs", lambda run: r["i"].between(run["first"], run["last"])))
+    text = F.when(F.col("runs").isNull(), old).otherwise(F.array_join(F.transform(left, lambda r: r["t"]), "\n"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    columns = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.join(found, "doc", "left").select(*columns)

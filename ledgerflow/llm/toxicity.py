@@ -5,7 +5,8 @@ label by a chi-squared test over the examples. Terms' document frequencies are c
 documents. A text is compared with the examples by an inverted index whose postings are cut in
 blocks of examples: each block's largest weight of every term bounds the cosine of all its
 examples, so only blocks that can still hold one of the nearest are scored, and the result is
-exact. The neighbours vote by their similarity; a small weight for the share of toxic examples
+exact. The neighbours vote by their similarity, and with the last of them all examples that are as
+similar, so the order of the examples decides nothing. A small weight for the share of toxic examples
 without any term of the vocabulary keeps scores between 0 and 1 with little evidence, and is the
 score of texts without such terms, empty and null ones among them.
 
@@ -74,14 +75,22 @@ class Neighbours:
         self.idf = idf
         plain = [label for _, label, counts in examples if not counts]
         self.prior = (sum(plain) + 0.5) / (len(plain) + 5)
+        # Equal examples are stored once, with how many there are and how many of them are toxic.
+        alike: dict[tuple, list[tuple[int, int]]] = {}
+        for i, label, counts in examples:
+            if counts:
+                alike.setdefault(tuple(sorted(counts.items())), []).append((i, label))
         # Examples with the same leading term stand together, which keeps the blocks' bounds tight.
-        weighted = sorted(((self.weigh(counts), i, label) for i, label, counts in examples if counts), key=lambda e: (max(zip(e[0][1], e[0][0])), e[1]))
-        self.ids = [i for _, i, _ in weighted]
-        self.labels = np.array([label for _, _, label in weighted], dtype=np.float64)
+        weighted = sorted(((self.weigh(dict(counts)), counts) for counts in alike), key=lambda e: (max(zip(e[0][1], e[0][0])), e[1]))
+        members = [sorted(alike[counts]) for _, counts in weighted]
+        self.ids = [group[0][0] for group in members]
+        self.evidence = [[i for i, _ in group[:NEIGHBOURS]] for group in members]
+        self.sizes = [len(group) for group in members]
+        self.toxic = [sum(label for _, label in group) for group in members]
         self.blocks = -(-len(weighted) // BLOCK)
-        terms = np.concatenate([np.zeros(0, np.int64), *(w[0] for w, _, _ in weighted)])
-        weights = np.concatenate([np.zeros(0), *(w[1] for w, _, _ in weighted)])
-        owners = np.repeat(np.arange(len(weighted)), [len(w[0]) for w, _, _ in weighted])
+        terms = np.concatenate([np.zeros(0, np.int64), *(w[0] for w, _ in weighted)])
+        weights = np.concatenate([np.zeros(0), *(w[1] for w, _ in weighted)])
+        owners = np.repeat(np.arange(len(weighted)), [len(w[0]) for w, _ in weighted])
         order = np.lexsort((owners, terms))
         self.owners, self.weights = owners[order], weights[order]
         place = terms[order] * self.blocks + self.owners // BLOCK
@@ -97,8 +106,8 @@ class Neighbours:
         weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
         return terms, weights / math.sqrt(float(weights @ weights))
 
-    def _rank(self, terms: np.ndarray, weights: np.ndarray, first: int, last: int, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
-        """The ``k`` best of ``best`` and the examples in a range of blocks."""
+    def _rank(self, terms: np.ndarray, weights: np.ndarray, first: int, last: int, k: int, ties: bool, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
+        """The ``k`` best of ``best`` and the examples in a range of blocks, and those that tie with the last."""
         lows, highs = self.starts[terms * self.blocks + first], self.starts[terms * self.blocks + last]
         lengths = highs - lows
         places = np.repeat(lows - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -106,22 +115,23 @@ class Neighbours:
         scores = scores.round(12)
         lowest = max(np.partition(scores, -k)[-k], 1e-12)
         found = [(-float(scores[i]), first * BLOCK + i) for i in np.flatnonzero(scores >= lowest).tolist()]
-        return sorted(best + found)[:k]
+        best = sorted(best + found)
+        return [e for e in best if e[0] <= best[k - 1][0]] if ties and len(best) > k else best[:k]
 
-    def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``k`` most similar examples as (cosine, number); of equals, the first ones."""
+    def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS, ties: bool = False) -> list[tuple[float, int]]:
+        """The ``k`` most similar examples as (cosine, number); of equals, the first ones or all."""
         terms, weights = self.weigh(counts)
         bounds = weights @ self.largest[terms]
         best: list[tuple[float, int]] = []
         order = np.argsort(-bounds, kind="stable")
         for step, block in enumerate(order.tolist()):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
+            if bounds[block] <= 0 or len(best) >= k and bounds[block] < -best[-1][0] - 1e-9:
                 break
             if step == FIRST_BLOCKS:
                 # Many alike examples: one pass over the terms' whole lists costs less than blocks.
-                best = self._rank(terms, weights, 0, self.blocks, k, [])
+                best = self._rank(terms, weights, 0, self.blocks, k, ties, [])
                 break
-            best = self._rank(terms, weights, block, block + 1, k, best)
+            best = self._rank(terms, weights, block, block + 1, k, ties, best)
         return [(-score, number) for score, number in best]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
@@ -133,10 +143,15 @@ class Neighbours:
         if key not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            near = self.nearest(counts)
-            votes = sum(similarity * self.labels[i] for similarity, i in near) + PRIOR_WEIGHT * self.prior
-            score = votes / (sum(similarity for similarity, _ in near) + PRIOR_WEIGHT)
-            self.known[key] = float(min(1.0, max(0.0, score))), [self.ids[i] for _, i in near]
+            voters, votes, weight, heard = [], PRIOR_WEIGHT * self.prior, PRIOR_WEIGHT, 0
+            for similarity, i in self.nearest(counts, ties=True):
+                if heard >= NEIGHBOURS and similarity < last:
+                    break
+                votes += similarity * self.toxic[i]
+                weight += similarity * self.sizes[i]
+                heard, last = heard + self.sizes[i], similarity
+                voters += self.evidence[i]
+            self.known[key] = float(min(1.0, max(0.0, votes / weight))), voters[:NEIGHBOURS]
         return self.known[key]
 
 
@@ -208,7 +223,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def score(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id, score, neighbours`` (ids of the examples that voted)."""
+    """One row per document: ``id, score, neighbours`` (ids of up to 15 examples that voted)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

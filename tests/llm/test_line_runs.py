@@ -28,7 +28,7 @@ def test_later_copies_of_runs_go(spark):
         start = rng.randrange(8)
         texts.append("\n".join(rng.choices(pool, k=rng.randint(0, 6)) + pool[start : start + rng.randint(1, 6)] + rng.choices(pool, k=3)))
     texts += [texts[-1]] * 3 + ["\n".join(["again and again"] * 300)]
-    docs = with_clashing_columns(docs_df(spark, texts), ["id", "doc", "runs", "first", "digest"])
+    docs = with_clashing_columns(docs_df(spark, texts), ["_doc", "_runs", "row", "id", "doc", "runs", "first", "digest"])
     found = drop_repeated_lines(docs, min_words=10)
     assert found.columns == docs.columns
     rows = found.collect()

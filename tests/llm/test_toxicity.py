@@ -45,6 +45,22 @@ def test_nearest_examples_match_brute_force():
         assert all(abs(cosines[i] - s) < 1e-9 for s, i in found)
 
 
+def test_ids_decide_no_score():
+    rng = random.Random(4)
+    vocabulary = [b"t%d" % i for i in range(12)]
+    idf = np.array([rng.uniform(1, 5) for _ in vocabulary])
+    # Many equal examples with different labels, and many that are equally similar to a text.
+    counts = [{0: 1}] * 40 + [{t: 1} for t in range(12)] * 9 + [{t: rng.randint(1, 2) for t in rng.sample(range(12), 3)} for _ in range(200)]
+    labels = [i % 2 if i < 40 else rng.randint(0, 1) for i in range(len(counts))]
+    texts = [" ".join(f"t{t}" for t in rng.choices(range(12), k=rng.randint(1, 4))) for _ in range(80)] + ["t0"]
+    found = []
+    for seed in range(3):
+        ids = random.Random(seed).sample(range(10**6), len(counts))
+        model = Neighbours(vocabulary, idf, sorted(zip(ids, labels, counts, strict=True), key=lambda e: e[0]))
+        found.append([model.score(t)[0] for t in texts])
+    assert found[0] == found[1] == found[2] and len(set(found[0])) > 20
+
+
 def test_held_out_documents_are_told_apart(spark):
     texts = list(invented(400, random.Random(1))) + [None, "", "?", "nitwit " * 50_000]
     docs = with_clashing_columns(docs_df(spark, texts), ["id", "label", "score"])
