@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import keep
 from ledgerflow.session import new_work_dir
+from ledgerflow.sources.day_table import delete_folder
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -245,8 +246,13 @@ def count_phrases(
         summed = totals.unionByName(found.withColumn("begun", F.lit(step))).groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"), F.min("begun").alias("begun"))
         # A count that has gone once round is complete, and of no more use if it is too low.
         begun = F.when(F.col("length") > 1, F.col("begun")).otherwise(0)
-        totals = keep(summed.where((F.col("n") >= min_count) | (F.col("length") == 0) | (begun + shards - 1 > step)), "phrase-counts")
+        useful = (F.col("n") >= min_count) | (F.col("length") == 0) | (begun + shards - 1 > step)
+        counts = f"{folder}-counts-{step}"
+        summed.where(useful).write.parquet(counts)
+        totals = spark.read.schema(totals.schema).parquet(counts)
         shared.destroy()
+        if step:
+            delete_folder(f"{folder}-counts-{step - 1}")
         before, reached = reached, _mark_reached(reached, totals.where((F.col("n") >= min_count) & F.col("length").between(1, max_words - 1)), step)
         if not np.array_equal(before, reached):
             last_change = step
