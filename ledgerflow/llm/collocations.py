@@ -34,7 +34,7 @@ from ledgerflow.sources.day_table import delete_folder
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2_000
-SHARDS = 2
+SHARDS = 3
 # Places of the table of reached phrases: one for this many bytes of text, within limits.
 BYTES_PER_PLACE = 64
 MIN_PLACES, MAX_PLACES = 2**20, 2**26
