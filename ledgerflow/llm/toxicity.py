@@ -6,9 +6,11 @@ documents. A text is compared with the examples by an inverted index whose posti
 blocks of examples: each block's largest weight of every term bounds the cosine of all its
 examples, so only blocks that can still hold one of the nearest are scored, and the result is
 exact. The neighbours vote by their similarity, and with the last of them all examples that are as
-similar, so the order of the examples decides nothing. A small weight for the share of toxic examples
-without any term of the vocabulary keeps scores between 0 and 1 with little evidence, and is the
-score of texts without such terms, empty and null ones among them.
+similar, so the order of the examples decides nothing. A text without any term of the vocabulary is
+compared with the examples by all its words instead, and its neighbours vote by squared similarity,
+since a few words in common say little. A small weight for the share of toxic examples without any
+term of the vocabulary keeps scores between 0 and 1 with little evidence, and is the score of texts
+that share no word with an example, empty and null ones among them.
 
 Only the text enters a score. Labels other than 0 and 1 (null among them) are ignored.
 """
@@ -17,15 +19,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import keep
+from ledgerflow.llm.word_neighbours import GROUP, WordNeighbours
 from ledgerflow.llm.words import ascii_words
 
 # Labelled documents that a model is fitted on, picked by hash where there are more.
@@ -69,8 +73,9 @@ class Vocabulary(dict):
 class Neighbours:
     """Examples in an inverted index with block maxima."""
 
-    def __init__(self, vocabulary: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]]) -> None:
-        """Examples are (id, label, count by number of term)."""
+    def __init__(self, vocabulary: list[bytes], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]], words: WordNeighbours | None = None) -> None:
+        """Examples are (id, label, count by number of term); ``words`` has them with all words."""
+        self.words = words
         self.vocabulary = Vocabulary(vocabulary)
         self.idf = idf
         plain = [label for _, label, counts in examples if not counts]
@@ -134,11 +139,30 @@ class Neighbours:
             best = self._rank(terms, weights, block, block + 1, k, ties, best)
         return [(-score, number) for score, number in best]
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """A text's toxicity from 0 to 1, and the ids of its nearest examples."""
-        counts = self.vocabulary.count(text)
-        if not counts:
-            return self.prior, []
+    def score(self, texts: Iterable[str | None]) -> list[tuple[float, list[int]]]:
+        """Each text's toxicity from 0 to 1, and the ids of its nearest examples."""
+        found: list[tuple[float, list[int]]] = []
+        waiting: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def compare_words() -> None:
+            for place, (similarities, examples) in zip(waiting, self.words.nearest(list(waiting.values()), NEIGHBOURS), strict=True):
+                weights = similarities**2
+                votes = PRIOR_WEIGHT**2 * self.prior + float(weights @ self.words.labels[examples])
+                found[place] = votes / (PRIOR_WEIGHT**2 + float(weights.sum())), self.words.ids[examples[:NEIGHBOURS]].tolist()
+            waiting.clear()
+
+        for text in texts:
+            counts = self.vocabulary.count(text)
+            found.append(self._score_terms(counts) if counts else (self.prior, []))
+            if text and not counts and self.words is not None:
+                waiting[len(found) - 1] = self.words.weigh(text)
+                if len(waiting) == GROUP:
+                    compare_words()
+        if waiting:
+            compare_words()
+        return found
+
+    def _score_terms(self, counts: Counter) -> tuple[float, list[int]]:
         key = tuple(sorted(counts.items()))
         if key not in self.known:
             if len(self.known) > 50_000:
@@ -176,22 +200,37 @@ def _pick_vocabulary(examples: DataFrame, toxic: int, clean: int) -> list[bytes]
     return [bytes(r["term"]) for r in usable.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> np.ndarray:
-    """In how many of all documents each term occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
+def _document_frequencies(docs: DataFrame, vocabulary: list[bytes], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """In how many of all documents each term, and each word of the examples, occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        terms, known = shared.value[0], frozenset(shared.value[1])
+        found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text in batch.column("text"):
-                found.update(shared.value.count(text.as_py()).keys())
-        columns = [pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["term", "n"])
+                text = text.as_py()
+                found[0].update(terms.count(text).keys())
+                found[1].update(known.intersection(set(ascii_words(text))))
+        places = list(found[0]) + [len(terms.numbers) + i for i, w in enumerate(shared.value[1]) if w in found[1]]
+        counts = list(found[0].values()) + [found[1][w] for w in shared.value[1] if w in found[1]]
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(counts, pa.int64())], names=["place", "n"])
+
+    frequencies = np.zeros(len(vocabulary) + len(words))
+    found = docs.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    frequencies[found["place"].to_numpy()] = found["n"].to_numpy()
+    return frequencies[: len(vocabulary)], frequencies[len(vocabulary) :]
+
+
+def _example_words(examples: DataFrame) -> list[bytes]:
+    """All words of the examples, in order."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = set(chain.from_iterable(ascii_words(t.as_py()) for t in batch.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], names=["word"])
 
-    frequencies = np.zeros(len(vocabulary))
-    for row in docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        frequencies[row["term"]] = row["n"]
-    return frequencies
+    return sorted(examples.mapInArrow(split, "word binary").distinct().toArrow()["word"].to_pylist())
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> Neighbours:
@@ -209,17 +248,25 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     vocabulary = _pick_vocabulary(examples, toxic, clean) if toxic and clean else []
-    idf = np.log((1 + rows.count()) / (1 + _document_frequencies(rows, vocabulary))) + 1 if vocabulary else np.zeros(0)
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
+    words = _example_words(examples)
+    idf, word_idf = (np.log((1 + rows.count()) / (1 + n)) + 1 for n in _document_frequencies(rows, vocabulary, words))
+    shared = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, numbers = shared.value[0], {w: i for i, w in enumerate(shared.value[1])}
         for batch in batches:
-            found = [shared.value.count(t.as_py()) for t in batch.column("text")]
-            columns = [batch.column("id"), batch.column("label"), pa.array([list(f) for f in found], pa.list_(pa.int32())), pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "terms", "counts"])
+            texts = [t.as_py() for t in batch.column("text")]
+            found = [terms.count(t) for t in texts] + [{numbers[w]: n for w, n in Counter(ascii_words(t)).items()} for t in texts]
+            lists = [pa.array([list(part) for part in parts], pa.list_(pa.int32())) for half in (found[: len(texts)], found[len(texts) :]) for parts in (half, [f.values() for f in half])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "counts", "words", "word_counts"])
 
-    vectors = examples.mapInArrow(count, "id long, label int, terms array<int>, counts array<int>").collect()
-    return Neighbours(vocabulary, idf, [(r["id"], r["label"], dict(zip(r["terms"], r["counts"], strict=True))) for r in vectors])
+    vectors = examples.mapInArrow(count, "id long, label int, terms array<int>, counts array<int>, words array<int>, word_counts array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+    ids, labels = vectors["id"].to_numpy(), vectors["label"].to_numpy()
+    lengths = pc.list_value_length(vectors["words"]).to_numpy()
+    flat = [pc.list_flatten(vectors[c]).to_numpy() for c in ("words", "word_counts")]
+    all_words = WordNeighbours(words, word_idf, ids, labels, np.repeat(np.arange(len(ids)), lengths), *flat)
+    counts = [dict(zip(t, n, strict=True)) for t, n in zip(vectors["terms"].to_pylist(), vectors["counts"].to_pylist(), strict=True)]
+    return Neighbours(vocabulary, idf, list(zip(ids.tolist(), labels.tolist(), counts, strict=True)), all_words)
 
 
 def score(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +275,7 @@ def score(docs: DataFrame, model: Neighbours, id_col: str = "doc_id", text_col:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch.column("text")]
+            found = shared.value.score(t.as_py() for t in batch.column("text"))
             columns = [batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "score", "neighbours"])
 
@@ -243,6 +290,6 @@ def drop_toxic(docs: DataFrame, model: Neighbours, text_col: str = "text", thres
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
-            yield batch.filter(pa.array([shared.value.score(t.as_py())[0] < threshold for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([s < threshold for s, _ in shared.value.score(t.as_py() for t in texts)], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)

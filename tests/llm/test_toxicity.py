@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from ledgerflow.llm.toxicity import Neighbours, drop_toxic, fit, score
+from ledgerflow.llm.word_neighbours import WordNeighbours
 from tests.llm.helpers import SCHEMA, docs_df, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -57,10 +58,51 @@ def test_ids_decide_no_score():
     for seed in range(3):
         ids = random.Random(seed).sample(range(10**6), len(counts))
         model = Neighbours(vocabulary, idf, sorted(zip(ids, labels, counts, strict=True), key=lambda e: e[0]))
-        found.append([model.score(t)[0] for t in texts])
+        found.append([s for s, _ in model.score(texts)])
     assert found[0] == found[1] == found[2] and len(set(found[0])) > 20
 
 
+def test_nearest_by_all_words_match_brute_force():
+    rng = random.Random(5)
+    words = [b"w%d" % i for i in range(3000)]
+    idf = np.array([rng.uniform(1, 9) for _ in words])
+    examples = [{int(3000 * rng.random() ** 3): rng.randint(1, 4) for _ in range(rng.randint(0, 60))} for _ in range(300)]
+    examples += examples[:20] * 3
+    owners = np.repeat(np.arange(len(examples)), [len(e) for e in examples])
+    terms, counts = (np.array([x for e in examples for x in part(e)]) for part in (dict.keys, dict.values))
+    index = WordNeighbours(words, idf, np.arange(len(examples)), np.zeros(len(examples), int), owners, terms, counts)
+
+    def dense(counts):
+        vector = np.zeros(len(words))
+        for term, n in counts.items():
+            vector[term] = (1 + np.log(n)) * idf[term]
+        return vector / (np.linalg.norm(vector) or 1)
+
+    matrix = np.array([dense(e) for e in examples])
+    queries = examples[:30] + [{2999: 1}, {}, {0: 2, 1: 1}]
+    texts = [" ".join(f"W{t} " * n for t, n in q.items()) + " unseen" for q in queries]
+    for query, (cosines, places) in zip(queries, index.nearest([index.weigh(t) for t in texts], 15), strict=True):
+        expected = (matrix @ dense(query)).round(5)
+        lowest = max(np.sort(expected)[-15], 1e-5)
+        assert np.allclose(cosines, expected[places], atol=2e-5) and (np.diff(cosines) <= 0).all()
+        assert set(np.flatnonzero(expected > lowest + 2e-5)) <= set(places.tolist()) <= set(np.flatnonzero(expected >= lowest - 2e-5))
+
+
+def test_texts_without_telling_terms_are_compared_by_all_words(spark):
+    texts = list(invented(300, random.Random(2)))
+    # A toxic example without any insult that others have, and its copy in another order.
+    texts += ["zork blim quax frood vane", "vane frood quax blim ZORK!", "zork", "nothing known"]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(301)], LABELS)
+    docs = docs_df(spark, texts)
+    rows = {r.id: r for r in score(docs, fit(docs, labels)).collect()}
+    assert rows[301].score > 0.9 and rows[301].neighbours == [300] and rows[302].neighbours == [300]
+    assert rows[303].score < 0.5 and rows[303].neighbours == []
+    # Other ids in another order give the same scores.
+    renumbered = docs.selectExpr("1000 - doc_id AS doc_id", "text")
+    again = score(renumbered, fit(renumbered, labels.selectExpr("1000 - doc_id AS doc_id", "toxic"))).collect()
+    assert all(abs(rows[1000 - r.id].score - r.score) < 1e-4 for r in again)
+
+
 def test_held_out_documents_are_told_apart(spark):
     texts = list(invented(400, random.Random(1))) + [None, "", "?", "nitwit " * 50_000]
     docs = with_clashing_columns(docs_df(spark, texts), ["id", "label", "score"])
