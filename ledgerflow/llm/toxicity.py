@@ -261,11 +261,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "counts", "words", "word_counts"])
 
     vectors = examples.mapInArrow(count, "id long, label int, terms array<int>, counts array<int>, words array<int>, word_counts array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+    counts = [dict(zip(t, n, strict=True)) for t, n in zip(vectors["terms"].to_pylist(), vectors["counts"].to_pylist(), strict=True)]
     ids, labels = vectors["id"].to_numpy(), vectors["label"].to_numpy()
     lengths = pc.list_value_length(vectors["words"]).to_numpy()
     flat = [pc.list_flatten(vectors[c]).to_numpy() for c in ("words", "word_counts")]
-    all_words = WordNeighbours(words, word_idf, ids, labels, np.repeat(np.arange(len(ids)), lengths), *flat)
-    counts = [dict(zip(t, n, strict=True)) for t, n in zip(vectors["terms"].to_pylist(), vectors["counts"].to_pylist(), strict=True)]
+    del vectors
+    all_words = WordNeighbours(words, word_idf, ids, labels, np.repeat(np.arange(len(ids), dtype=np.int32), lengths), *flat)
     return Neighbours(vocabulary, idf, list(zip(ids.tolist(), labels.tolist(), counts, strict=True)), all_words)
 
 

@@ -27,17 +27,19 @@ class WordNeighbours:
         """``ids`` and ``labels`` have one entry for each example. The last three have one for each
         word of an example: the example's place, the word's place in ``words``, and how often."""
         self.ids, self.labels = ids, labels
+        # Long examples make these arrays large, so they are as narrow as their values allow.
         weights = (1 + np.log(counts)) * idf[terms]
         weights /= np.sqrt(np.bincount(owners, weights * weights, minlength=len(ids)))[owners]
         by_use = np.argsort(-np.bincount(terms, minlength=len(words)), kind="stable")
-        place = np.empty_like(by_use)
-        place[by_use] = np.arange(len(words))
+        place = np.empty(len(words), dtype=np.int32)
+        place[by_use] = np.arange(len(words), dtype=np.int32)
         self.numbers = {words[old]: new for new, old in enumerate(by_use.tolist())}
         self.idf = idf[by_use]
-        terms = place[terms]
-        order = np.lexsort((owners, terms))
-        self.owners, self.weights = owners[order].astype(np.int32), weights[order].astype(np.float32)
-        self.starts = np.searchsorted(terms[order], np.arange(len(words) + 1))
+        weights, terms = weights.astype(np.float32), place[terms]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(words)))])
+        order = np.argsort(terms, kind="stable")
+        del terms
+        self.owners, self.weights = owners.astype(np.int32, copy=False)[order], weights[order]
         self._common: np.ndarray | None = None
 
     def common(self) -> np.ndarray:
