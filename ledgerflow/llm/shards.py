@@ -16,25 +16,37 @@ from pyspark.sql import functions as F
 SAMPLED_IDS = 100_000
 
 
-def in_shards(rows: DataFrame, ids: DataFrame, id_col: str, shard_rows: int, order: list[str]) -> DataFrame:
-    """``rows`` with column ``shard``, one task for each shard's rows, sorted by id and ``order``.
-
-    Shards are ranges of ids with about ``shard_rows`` rows of ``ids``. Their bounds come from
-    ids picked by hash, so equal tables always give equal shards. Null ids go to the first.
-    """
-    total = ids.count()
-    step = max(1, shard_rows // 100, total // SAMPLED_IDS)
-    picked = ids.where(F.pmod(F.xxhash64(id_col), F.lit(step)) == 0).select(id_col).where(F.col(id_col).isNotNull())
-    sample = np.sort(np.array([r[0] for r in picked.collect()], dtype=np.int64))
-    count = max(1, min(-(-total // shard_rows), len(sample)))
-    bounds = np.unique(sample[np.arange(1, count) * len(sample) // count]) if count > 1 else sample[:0]
+def _range_of(bounds: np.ndarray):
+    """A function of an id column: the number of the range between ``bounds`` that an id is in."""
 
     @F.pandas_udf("int")
-    def shard_of(values: pd.Series) -> pd.Series:
+    def place(values: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, values.to_numpy(), "right"))
 
-    sharded = rows.withColumn("shard", F.when(F.col(id_col).isNull(), F.lit(0)).otherwise(shard_of(F.coalesce(id_col, F.lit(0)))))
-    return sharded.repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", id_col, *order)
+    return lambda ids: F.when(ids.isNull(), F.lit(0)).otherwise(place(F.coalesce(ids, F.lit(0))))
+
+
+def in_shards(rows: DataFrame, sizes: DataFrame, id_col: str, shard_rows: int, shard_bytes: int, order: list[str]) -> DataFrame:
+    """``rows`` with column ``shard``, one task for each shard, sorted by id and ``order``.
+
+    Shards are ranges of ids that end before they have more than ``shard_rows`` rows of ``sizes``
+    or more than ``shard_bytes`` in its column ``bytes``. They are made of small ranges between
+    ids picked by hash, so equal tables always give equal shards; only one small range, or the
+    rows of one id, can exceed the limits. Null ids go to the first shard.
+    """
+    total = sizes.count()
+    step = max(1, shard_rows // 100, total // SAMPLED_IDS)
+    picked = sizes.where(F.pmod(F.xxhash64(id_col), F.lit(step)) == 0).select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    sample = np.sort(np.array([r[0] for r in picked.collect()], dtype=np.int64))
+    parts = sizes.groupBy(_range_of(sample)(F.col(id_col)).alias("part")).agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    bounds, held_rows, held_bytes = [], 0, 0
+    for part, n, size in sorted(tuple(r) for r in parts.collect()):
+        if held_rows and (held_rows + n > shard_rows or held_bytes + size > shard_bytes):
+            bounds.append(sample[part - 1])
+            held_rows, held_bytes = 0, 0
+        held_rows, held_bytes = held_rows + n, held_bytes + size
+    sharded = rows.withColumn("shard", _range_of(np.array(bounds, dtype=np.int64))(F.col(id_col)))
+    return sharded.repartitionById(len(bounds) + 1, F.col("shard")).sortWithinPartitions("shard", id_col, *order)
 
 
 @contextmanager

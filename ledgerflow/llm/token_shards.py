@@ -31,6 +31,7 @@ from ledgerflow.session import new_work_dir
 
 END_ID = 0
 SHARD_DOCS = 4_096
+SHARD_BYTES = 32 * 1024 * 1024
 BLOCK_BITS = 1 << 18
 MAGIC = b"WMATRIX1"
 MANIFEST = "file string, shard int, n_docs long, n_tokens long"
@@ -248,6 +249,7 @@ def write_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_docs: int = SHARD_DOCS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> tuple[str, DataFrame]:
     """Encode all texts and write them in shards; returns the folder and its manifest.
 
@@ -289,7 +291,7 @@ def write_shards(
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["file", "shard", "n_docs", "n_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sharded = in_shards(rows, rows.select("id"), "id", shard_docs, ["text"])
+    sharded = in_shards(rows, rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")), "id", shard_docs, shard_bytes, ["text"])
     return folder, keep(sharded.select("shard", "id", "text").mapInArrow(write, MANIFEST), "token-manifest")
 
 

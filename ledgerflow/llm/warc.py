@@ -30,6 +30,8 @@ from ledgerflow.session import new_work_dir
 
 FILE_BYTES = 128 * 1024 * 1024
 SHARD_PAGES = 8_192
+# Of payloads before compression.
+SHARD_BYTES = 512 * 1024 * 1024
 DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, shard int, records long, bytes long"
@@ -118,6 +120,7 @@ def write_archive(
     min_bytes: int = 0,
     file_bytes: int = FILE_BYTES,
     shard_pages: int = SHARD_PAGES,
+    shard_bytes: int = SHARD_BYTES,
     date: str = DATE,
 ) -> tuple[str, DataFrame]:
     """Write ``pages`` (``page_id, url, html``); returns the folder and its manifest.
@@ -129,14 +132,14 @@ def write_archive(
     folder = folder or new_work_dir(spark, "warc")
     html = F.coalesce("html", F.lit(""))
     shared = F.when(F.octet_length(html) >= min_bytes, F.sha1(html.cast("binary")))
-    digests = keep(pages.select("page_id", shared.alias("digest")), "page-digests")
-    known = digests.where("page_id is not null and digest is not null")
+    digests = keep(pages.select("page_id", shared.alias("digest"), F.octet_length(html).alias("bytes")), "page-digests")
+    known = digests.where("page_id is not null and digest is not null").drop("bytes")
     groups = keep(known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1"), "payloads")
     revisits = join_groups(known, groups, "digest", "n", digests.count()).where("page_id > refers_to").distinct()
     rows = revisits.select(
         "page_id", F.lit(False).alias("is_page"), "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html")
     ).unionByName(pages.select("page_id", F.lit(True).alias("is_page"), shared.alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", "html"))
-    sharded = in_shards(rows, digests, "page_id", shard_pages, ["is_page", "digest", "url"])
+    sharded = in_shards(rows, digests, "page_id", shard_pages, shard_bytes, ["is_page", "digest", "url"])
     ordered = sharded.select("shard", "page_id", "is_page", "digest", "refers_to", "url", "html")
     manifest = ordered.mapInArrow(_write_files(folder, file_bytes, date), MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
