@@ -102,6 +102,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--messages", required=True)
     p.add_argument("--output", required=True, help="folder with the table in history")
 
+    p = sub.add_parser("backfill-feed", help="messages for transactions that the feed never delivered")
+    p.add_argument("--messages", required=True)
+    p.add_argument("--history", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--first", required=True, type=dt.date.fromisoformat, help="first UTC block date")
+    p.add_argument("--last", required=True, type=dt.date.fromisoformat, help="last UTC block date, included")
+
     p = sub.add_parser("live-flow-volume", help="running label-pair volume of a live feed")
     _add_live_options(p)
     p.add_argument("--labels", required=True)
@@ -138,6 +145,8 @@ def main(argv: list[str] | None = None) -> None:
         history_jobs.load_history(use_job_settings(spark), args.history, os.path.join(args.output, "history"), args.format)
     elif args.job == "update-history":
         history_jobs.run_history_update(spark, args.messages, args.output, args.format)
+    elif args.job == "backfill-feed":
+        history_jobs.run_feed_backfill(spark, args.messages, args.history, args.output, args.first, args.last, args.format)
     elif args.job == "export":
         alert_jobs.run_export_job(spark, args.history, args.output, args.format)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import floor_div
 from ledgerflow.functions.encode import json_with_nulls
 from ledgerflow.operators.labels import enrich_labels
 from ledgerflow.operators.percentiles import grouped_percentiles, percentile_type
@@ -149,3 +150,54 @@ def sender_context(alerts: DataFrame, history: DataFrame, dimension: DataFrame)
         "hash", "event_time", "from_address", "value", *[f"pair.{c}" for c in pair],
         F.coalesce("pair.volume", F.lit(0)).cast("decimal(38,0)").alias("volume"),
     )
+
+
+def count_alerts(history: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """``thresholds`` with ``alerts``: how many rows of its ``block_date`` each one lets through.
+
+    There is one threshold for each date and setting, so they are broadcast, gathered by date; only rows
+    above a threshold go on from there.
+    """
+    keys = [c for c in thresholds.columns if c != "percentile_value"]
+    settings = [c for c in keys if c != "block_date"]
+    by_date = thresholds.groupBy("block_date").agg(F.collect_list(F.struct("percentile_value", *settings)).alias("tried"))
+    rows = history.where("value IS NOT NULL").select(F.to_date("block_timestamp").alias("block_date"), "value")
+    raised = rows.join(F.broadcast(by_date), "block_date").select(
+        "block_date", F.inline(F.filter("tried", lambda t: F.col("value") > t["percentile_value"]))
+    )
+    counts = raised.groupBy(*keys).agg(F.count(F.lit(1)).alias("alerts"))
+    return thresholds.join(counts, keys, "left").select(*thresholds.columns, F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"))
+
+
+def split_transfers(accepted: DataFrame, threshold: Column) -> DataFrame:
+    """Moments at which a sender's small transfers of the last 24 hours rise above ``threshold`` together.
+
+    Only transfers that raise no alert themselves count, each hash once per sender. Returns
+    ``from_address, event_time, volume, transactions``.
+
+    A transfer adds its value when it happens and takes it back 24 hours later, so a running sum is the
+    total of any moment. Transfers are first summed by moment, and a sender's days are separate groups
+    that start with the day before. So even the busiest sender's group has at most two days' moments.
+    """
+    day_us = 24 * 3600 * 10**6
+    small = accepted.where("from_address IS NOT NULL AND event_time <= publish_time + INTERVAL 15 MINUTES").where(F.col("value") <= threshold)
+    # Transfers without a hash are all different.
+    numbered = small.withColumn("row", F.when(F.col("hash").isNull(), F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.unix_micros("event_time").alias("at"), (-F.col("value")).alias("less"))).alias("first")
+    once = numbered.groupBy("from_address", "hash", "row").agg(first)
+    moments = once.groupBy("from_address", F.col("first.at").alias("at")).agg(F.sum(-F.col("first.less")).alias("v"), F.count(F.lit(1)).alias("n"))
+
+    def step(day: Column, at: Column, sign: int) -> Column:
+        v, n = (F.col("v"), F.col("n")) if sign > 0 else (-F.col("v"), -F.col("n"))
+        return F.struct(day.alias("day"), at.alias("at"), v.alias("v"), n.alias("n"), F.lit(sign > 0).alias("arrives"))
+
+    at = F.col("at")
+    day = floor_div(at, day_us)
+    steps = moments.select("from_address", F.inline(F.array(step(day, at, 1), step(day + 1, at, 1), step(day + 1, at + day_us, -1))))
+    steps = steps.groupBy("from_address", "day", "at").agg(F.sum("v").alias("v"), F.sum("n").alias("n"), F.max("arrives").alias("arrives"))
+    order = Window.partitionBy("from_address", "day").orderBy("at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = steps.withColumns({"volume": F.sum("v").over(so_far), "transactions": F.sum("n").over(so_far)})
+    totals = totals.withColumn("before", F.coalesce(F.lag("volume").over(order), F.lit(0)))
+    risen = totals.where((floor_div(at, day_us) == F.col("day")) & F.col("arrives") & (F.col("volume") > threshold) & (F.col("before") <= threshold))
+    return risen.select("from_address", F.timestamp_micros("at").alias("event_time"), F.col("volume").cast("decimal(38,0)").alias("volume"), "transactions")

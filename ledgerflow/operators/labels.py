@@ -40,15 +40,16 @@ def label_dimension(labels: DataFrame) -> DataFrame:
     comparison) makes the query fail with an error naming that address.
     """
     grouped = clean_labels(labels).groupBy("address").agg(
-        F.min("label").alias("low"), F.max("label").alias("high")
+        F.min("label").alias("label"), (F.min("label") != F.max("label")).alias("conflict")
     )
     # The check is a filter, not a projected column, so it runs even when a query reads no
-    # label at all (a count, or a join that only needs the addresses).
+    # label at all (a count, or a join that only needs the addresses). It reads a column of its own:
+    # where a query wants one label, Spark puts that label in place of the column in other filters.
     consistent = F.when(
-        F.col("low") != F.col("high"),
+        F.col("conflict"),
         F.raise_error(F.concat(F.lit("conflicting labels for address "), F.col("address"))),
     ).otherwise(F.lit(True))
-    return grouped.where(consistent.cast("boolean")).select("address", F.col("low").alias("label"))
+    return grouped.where(consistent.cast("boolean")).select("address", "label")
 
 
 def measured_bytes(dimension: DataFrame) -> int:

@@ -330,6 +330,40 @@ def scheduled_percentiles(
     }
 
 
+def backtest_percentiles(
+    spark: SparkSession, history: DataFrame, dates: list[dt.date], percentiles: list[Decimal], periods: list[int]
+) -> dict[tuple[dt.date, Decimal, int], Decimal]:
+    """Thresholds as of 00:00 UTC of every date, for each percentile and look-back period in days.
+
+    All share the same passes: history is counted by day, and a day's histogram is added to every date and
+    period that covers it. Dates and periods without any non-null value are left out.
+    """
+    epoch = dt.date(1970, 1, 1)
+    groups = [(date, days) for date in dates for days in periods]
+    covered = [((date - epoch).days - back, i) for i, (date, days) in enumerate(groups) for back in range(1, days)]
+    if not covered:
+        return {}
+    membership = spark.createDataFrame(covered, "seg long, grp long")
+    keyed = _keyed(history, F.unix_date(F.to_date("block_timestamp")).cast("long"))
+    histogram = _first_histogram(keyed).persist()
+    try:
+        counts = _counts(spark, histogram, membership)
+        targets = [
+            _Target(i, f"{p} {end}", *ranks)
+            for i, n in counts.items()
+            for p in percentiles
+            for end, ranks in _ranks(n, fraction_of(p), None).items()
+        ]
+        at = _select(spark, keyed, membership, targets, histogram)
+    finally:
+        histogram.unpersist()
+    return {
+        (groups[i][0], p, groups[i][1]): _interpolate(n, fraction_of(p), at[i, f"{p} lo"], at[i, f"{p} hi"])
+        for i, n in counts.items()
+        for p in percentiles
+    }
+
+
 def grouped_percentiles(rows: DataFrame, keys: list[str], value: str, percentile=Decimal("99.99")) -> DataFrame:
     """The exact percentile of every group, in one pass: ``keys`` and ``percentile_value``.
 

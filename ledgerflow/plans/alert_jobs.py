@@ -24,6 +24,8 @@ from ledgerflow.sources import publish, read_history, read_messages, read_transa
 from ledgerflow.sources.tables import HISTORY, MESSAGES
 
 DEFAULT_FIXED_THRESHOLD = Decimal(10) ** 21
+BACKTEST_PERCENTILES = (Decimal("99"), Decimal("99.9"), Decimal("99.99"))
+BACKTEST_DAYS = (3, 7, 14)
 
 
 def _threshold(spark, tables_dir, percentile, days, as_of, rank_error=None) -> Decimal:
@@ -151,8 +153,11 @@ def output_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.unionByName(alerts)
 
 
-def export_transactions(history: DataFrame) -> DataFrame:
-    """Warehouse rows as feed payloads with every key present, in the shape the ingest reads."""
+def export_transactions(history: DataFrame, *more: str) -> DataFrame:
+    """Warehouse rows as feed payloads with every key present, in the shape the ingest reads.
+
+    Returns ``hash``, columns named in ``more``, and ``payload``.
+    """
     fields = []
     for name in TRANSACTION_COLUMNS:
         if name == "type":
@@ -167,7 +172,7 @@ def export_transactions(history: DataFrame) -> DataFrame:
             fields.append(F.col("value").cast("decimal(38,0)").alias(name))
         else:
             fields.append(F.col(name).alias(name))
-    return history.select("hash", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"))
+    return history.select("hash", *more, F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("payload"))
 
 
 def export_transaction_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,3 +290,21 @@ def flow_volume_alerts(
     so its group stays small however much it moves, and all pairs and days share one pass.
     """
     return alert_ops.unusual_flows(flow_volume(spark, tables_dir), history_flow_volume(spark, tables_dir), percentile, days)
+
+
+def alert_backtest(
+    spark: SparkSession, tables_dir: str, percentiles: tuple[Decimal, ...] = BACKTEST_PERCENTILES, periods: tuple[int, ...] = BACKTEST_DAYS
+) -> DataFrame:
+    """How many alerts each percentile and look-back period would have raised on every day of history."""
+    hist = th.history(spark, tables_dir)
+    dates = [r[0] for r in hist.select(F.to_date("block_timestamp")).distinct().collect()]
+    found = pct.backtest_percentiles(spark, hist, dates, list(percentiles), list(periods))
+    schema = "block_date date, percentile decimal(4,2), percentile_period_days long, percentile_value decimal(38,0)"
+    return alert_ops.count_alerts(hist, spark.createDataFrame([(*k, v) for k, v in sorted(found.items())], schema))
+
+
+def split_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders that moved more than the alert threshold within 24 hours, in transfers too small for an alert."""
+    threshold = _threshold(spark, tables_dir, alert_ops.DEFAULT_PERCENTILE, alert_ops.DEFAULT_PERIOD_DAYS, th.DEFAULT_AS_OF)
+    value = F.lit(threshold).cast("decimal(38,0)")
+    return alert_ops.split_transfers(load_ingested(spark, tables_dir).accepted, value).withColumn("percentile_value", value)

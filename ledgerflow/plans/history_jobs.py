@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import history as ops
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import label_model, trails
-from ledgerflow.plans.ingest_jobs import lookup_dimension
+from ledgerflow.operators.balances import latest_per_hash
+from ledgerflow.plans.alert_jobs import export_transactions
+from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
 from ledgerflow.session import materialize, new_work_dir, use_job_settings
 from ledgerflow.sources import read_messages, read_transactions, table_path
 from ledgerflow.sources.day_table import DayTable
 from ledgerflow.sources.tables import HISTORY, MESSAGES
 
 DEFAULT_SOURCE_LABEL = "mixer"
+# Block dates whose missing messages are republished unless told otherwise, both included.
+BACKFILL_DATES = (dt.date(2025, 6, 29), dt.date(2025, 6, 30))
 
 
 def history_table(spark: SparkSession, folder: str) -> DayTable:
@@ -83,3 +88,33 @@ def suggest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = read_transactions(spark, table_path(tables_dir, HISTORY))
     paths = run_label_suggestions(spark, history, lookup_dimension(spark, tables_dir), new_work_dir(spark, "labels"))
     return spark.read.parquet(paths["suggestions"])
+
+
+def missing_messages(history: DataFrame, accepted: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Feed messages for transactions of these block dates that no accepted message carried.
+
+    They are published at their block time, so that the ingest doesn't find them too old.
+    """
+    start, end = (F.lit(day.isoformat()).cast("timestamp") for day in (first, last + dt.timedelta(days=1)))
+    rows = history.where((F.col("block_timestamp") >= start) & (F.col("block_timestamp") < end))
+    missing = latest_per_hash(rows.join(accepted.select("hash"), "hash", "left_anti"))
+    return export_transactions(missing, "block_timestamp").select(
+        F.col("hash").alias("item_id"), F.col("block_timestamp").cast("timestamp").alias("publish_time"), "payload"
+    )
+
+
+def run_feed_backfill(
+    spark: SparkSession, messages_path: str, history_path: str, output_dir: str, first: dt.date, last: dt.date, fmt: str = "parquet"
+) -> str:
+    """Write the missing messages to ``output_dir/messages``, a table like the feed, for both jobs to read."""
+    use_job_settings(spark)
+    accepted = ingest_ops.ingest(read_messages(spark, messages_path, fmt)).accepted
+    path = os.path.join(output_dir, "messages")
+    missing_messages(read_transactions(spark, history_path, fmt), accepted, first, last).write.mode("overwrite").parquet(path)
+    return path
+
+
+def feed_backfill(spark: SparkSession, tables_dir: str, first: dt.date = BACKFILL_DATES[0], last: dt.date = BACKFILL_DATES[1]) -> DataFrame:
+    """Messages for the transactions that the warehouse has but the feed never delivered."""
+    accepted = load_ingested(spark, tables_dir).accepted
+    return missing_messages(read_transactions(spark, table_path(tables_dir, HISTORY)), accepted, first, last)

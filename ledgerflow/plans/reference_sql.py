@@ -420,3 +420,83 @@ SELECT a.hash, a.event_time, a.from_address, a.value, p.from_address_label, p.to
        coalesce(p.volume, CAST(0 AS DECIMAL(38,0))) AS volume
 FROM a LEFT JOIN p ON a.alert = p.alert
 """
+
+_LATEST_SQL = """
+SELECT * FROM chain_transactions
+QUALIFY row_number() OVER (PARTITION BY hash ORDER BY block_number DESC, block_hash) = 1
+"""
+
+ADDRESS_BALANCES_SQL = f"""
+WITH t AS (
+  SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS block_date, from_address,
+         coalesce(to_address, receipt_contract_address) AS receiver,
+         CASE WHEN receipt_status = 0 OR value IS NULL THEN 0 ELSE CAST(value AS HUGEINT) END AS moved,
+         coalesce(CAST(receipt_gas_used AS HUGEINT) * gas_price, 0) AS fee
+  FROM ({_LATEST_SQL})),
+e AS (
+  SELECT from_address AS address, block_date, 0 AS received, moved AS sent, fee FROM t
+  UNION ALL SELECT receiver, block_date, moved, 0, 0 FROM t WHERE receiver IS NOT NULL),
+d AS (
+  SELECT address, block_date, CAST(sum(CAST(received AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS received,
+         CAST(sum(CAST(sent AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS sent,
+         CAST(sum(CAST(fee AS DECIMAL(38,0))) AS DECIMAL(38,0)) AS fees
+  FROM e GROUP BY ALL)
+SELECT *, CAST(sum(received - sent - fees) OVER (PARTITION BY address ORDER BY block_date) AS DECIMAL(38,0)) AS balance_change
+FROM d
+"""
+
+WALLET_OWNERS_SQL = f"""
+WITH RECURSIVE d AS ({LABEL_DIMENSION_SQL}),
+p AS (
+  SELECT DISTINCT h.from_address AS payer, h.to_address AS deposit
+  FROM chain_transactions h JOIN d r ON h.to_address = r.address AND r.label = 'exchange_deposit'
+  WHERE h.value > 0 AND coalesce(h.receipt_status, 1) <> 0 AND h.from_address NOT IN (SELECT address FROM d)),
+own AS (SELECT * FROM p WHERE deposit IN (SELECT deposit FROM p GROUP BY deposit HAVING count(*) <= 10)),
+reach AS (
+  SELECT DISTINCT payer AS address, payer AS other FROM p
+  UNION SELECT reach.address, b.payer FROM reach JOIN own a ON a.payer = reach.other JOIN own b ON b.deposit = a.deposit)
+SELECT address, min(other) AS owner, count(*) AS wallets FROM reach GROUP BY address
+"""
+
+SPLIT_TRANSFER_ALERTS_SQL = f"""
+WITH th AS ({PERCENTILE_THRESHOLD_SQL}),
+t AS (
+  SELECT from_address, epoch_us(event_time) AS moment, CAST(value AS HUGEINT) AS value
+  FROM ({INGEST_TRANSACTIONS_SQL}), th
+  WHERE from_address IS NOT NULL AND value <= percentile_value AND event_time <= publish_time + INTERVAL 15 MINUTE
+  QUALIFY hash IS NULL OR row_number() OVER (PARTITION BY from_address, hash ORDER BY event_time, value DESC) = 1),
+m AS (SELECT from_address, moment, CAST(sum(value) AS DECIMAL(38,0)) AS v, count(*) AS n FROM t GROUP BY ALL),
+w AS (
+  SELECT from_address, moment, sum(v) OVER upto AS volume, sum(n) OVER upto AS transactions,
+         coalesce(sum(v) OVER earlier, 0) AS before
+  FROM m WINDOW
+    upto AS (PARTITION BY from_address ORDER BY moment RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW),
+    earlier AS (PARTITION BY from_address ORDER BY moment RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING))
+SELECT from_address, make_timestamptz(moment) AS event_time, CAST(volume AS DECIMAL(38,0)) AS volume,
+       CAST(transactions AS BIGINT) AS transactions, percentile_value
+FROM w, th WHERE volume > percentile_value AND before <= percentile_value
+"""
+
+
+def _backtest_sql(scaled_fraction: int, percentile: str) -> str:
+    day = "CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE)"
+    rows = f"""
+SELECT struct_pack(day := i.day, days := p.days) AS g, CAST(h.value AS HUGEINT) AS v
+FROM (SELECT DISTINCT {day} AS day FROM chain_transactions) i CROSS JOIN (VALUES (3), (7), (14)) p(days)
+JOIN (SELECT {day} AS day, value FROM chain_transactions) h ON h.day < i.day AND h.day > i.day - p.days
+WHERE h.value IS NOT NULL
+"""
+    return f"""
+SELECT * FROM (
+  WITH {_percentile_sql(rows, "g", scaled_fraction)}
+  SELECT r.grp.day AS block_date, CAST({percentile} AS DECIMAL(4,2)) AS percentile,
+         CAST(r.grp.days AS BIGINT) AS percentile_period_days, r.percentile_value, count(h.value) AS alerts
+  FROM result r LEFT JOIN chain_transactions h
+    ON CAST(h.block_timestamp AT TIME ZONE 'UTC' AS DATE) = r.grp.day AND h.value > r.percentile_value
+  GROUP BY ALL)
+"""
+
+
+ALERT_BACKTEST_SQL = " UNION ALL ".join(
+    [_backtest_sql(9900000000, "99"), _backtest_sql(9990000000, "99.9"), _backtest_sql(9999000000, "99.99")]
+)

@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs
+from ledgerflow.plans import alert_jobs, flow_jobs, ingest_jobs, threshold_jobs, wallet_jobs
 from ledgerflow.plans import reference_sql as sql
 from tests.conftest import tables
 
@@ -41,6 +41,10 @@ CASES = [
     (flow_jobs.label_pair_daily_top, sql.LABEL_PAIR_DAILY_TOP_SQL),
     (flow_jobs.late_message_report, sql.LATE_MESSAGE_REPORT_SQL),
     (flow_jobs.flow_volume_by_address, sql.FLOW_VOLUME_BY_ADDRESS_SQL),
+    (alert_jobs.alert_backtest, sql.ALERT_BACKTEST_SQL),
+    (alert_jobs.split_transfer_alerts, sql.SPLIT_TRANSFER_ALERTS_SQL),
+    (wallet_jobs.address_balances, sql.ADDRESS_BALANCES_SQL),
+    (wallet_jobs.wallet_owners, sql.WALLET_OWNERS_SQL),
 ]
 
 
