@@ -100,20 +100,24 @@ def label_pair_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select("from_address_label", "to_address_label", "volume")
 
 
-def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_history(history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Warehouse rows with non-null value, labelled, with block time as event time."""
-    use_job_settings(spark)
-    history = read_transactions(spark, table_path(tables_dir, HISTORY)).select(
+    rows = history.select(
         F.col("block_timestamp").cast("timestamp").alias("event_time"),
         "from_address",
         "to_address",
         F.col("value").cast("decimal(38,0)").alias("value"),
     )
-    dimension = label_ops.sized_dimension(label_ops.label_dimension(read_labels(spark, table_path(tables_dir, LABELS))))
-    enriched = label_ops.enrich_labels(history, dimension)
+    enriched = label_ops.enrich_labels(rows, dimension)
     return flows.countable_rows(enriched, future_tolerance_seconds=None)
 
 
+def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse history, labelled from the label table."""
+    dimension = lookup_dimension(spark, tables_dir)
+    return label_history(read_transactions(spark, table_path(tables_dir, HISTORY)), dimension)
+
+
 def history_flow_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding-window label-pair volume over the whole warehouse history, copies included."""
     windowed = flows.window_volume(history_rows(spark, tables_dir))

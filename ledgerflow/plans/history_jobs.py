@@ -8,12 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import flows
 from ledgerflow.operators import history as ops
 from ledgerflow.operators import ingest as ingest_ops
 from ledgerflow.operators import label_model, trails
 from ledgerflow.operators.balances import latest_per_hash
 from ledgerflow.plans.alert_jobs import export_transactions
+from ledgerflow.plans.flow_jobs import label_history
 from ledgerflow.plans.ingest_jobs import load_ingested, lookup_dimension
+from ledgerflow.schemas import FLOW_SCHEMA
 from ledgerflow.session import materialize, new_work_dir, use_job_settings
 from ledgerflow.sources import read_messages, read_transactions, table_path
 from ledgerflow.sources.day_table import DayTable
@@ -118,3 +121,25 @@ def feed_backfill(spark: SparkSession, tables_dir: str, first: dt.date = BACKFIL
     """Messages for the transactions that the warehouse has but the feed never delivered."""
     accepted = load_ingested(spark, tables_dir).accepted
     return missing_messages(read_transactions(spark, table_path(tables_dir, HISTORY)), accepted, first, last)
+
+
+def flow_history_table(spark: SparkSession, folder: str) -> DayTable:
+    """Stored flow volume of the whole history, by day, as :func:`relabel_flow_history` keeps it."""
+    return DayTable(spark, folder, FLOW_SCHEMA, F.substring("timestamp", 1, 10))
+
+
+def relabel_flow_history(history: DataFrame, dimension: DataFrame, folder: str) -> DataFrame:
+    """Bring the flow history stored in ``folder`` up to the labels of ``dimension``; start it if there is none.
+
+    Returns the corrections: every window and label pair whose volume differs, with ``old_volume`` and
+    ``new_volume``, null where there was or is no such row. Only days with corrections are written, so a
+    run with the same labels finds and changes nothing.
+    """
+    table = flow_history_table(history.sparkSession, folder)
+    keys = ["timestamp", *flows.PAIR]
+    new = flows.flow_records(flows.window_volume(label_history(history, dimension))).withColumnRenamed("volume", "new_volume")
+    both = table.read().withColumnRenamed("volume", "old_volume").join(new, keys, "full")
+    differs = ~F.col("old_volume").eqNullSafe(F.col("new_volume"))
+    corrections = materialize(both.where(differs).select(*keys, "old_volume", "new_volume"))
+    table.merge(corrections.withColumn("volume", F.col("new_volume")), keys, deleted=F.col("volume").isNull())
+    return corrections

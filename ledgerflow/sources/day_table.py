@@ -71,13 +71,14 @@ class DayTable:
         paths = [f"{self.folder}/{part}/day={day}" for day, part in current.items() if days is None or day in days]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def _replace(self, rows: DataFrame, version: int) -> None:
-        """Put ``rows`` in place of all rows of their days."""
+    def _replace(self, rows: DataFrame, version: int, replaced: list[str]) -> None:
+        """Put ``rows`` in place of all rows of the ``replaced`` days; a day that gets none is gone."""
         part = f"data/{version}-{uuid.uuid4().hex[:8]}"
         rows.select(*self.schema.names, self.day.cast("string").alias("day")).write.partitionBy("day").parquet(f"{self.folder}/{part}")
         store, place = fs.FileSystem.from_uri(f"{self.folder}/{part}")
         written = [i.base_name.removeprefix("day=") for i in store.get_file_info(fs.FileSelector(place)) if i.base_name.startswith("day=")]
-        days = read_state(self.folder).get("days", {}) | dict.fromkeys(written, part)
+        others = {day: at for day, at in read_state(self.folder).get("days", {}).items() if day not in replaced}
+        days = others | dict.fromkeys(written, part)
         write_state(self.folder, {"version": version, "days": days})
         self.made.add(part)
         self._clear(set(days.values()))
@@ -89,9 +90,13 @@ class DayTable:
             self.made.discard(part)
         self.replaced = self.made - current
 
-    def merge(self, rows: DataFrame, keys: list[str], version: int | None = None, update: bool = True) -> None:
+    def merge(
+        self, rows: DataFrame, keys: list[str], version: int | None = None, update: bool = True, deleted: Column | None = None
+    ) -> None:
         """Add ``rows``; of equal ``keys``, the new row stays, or the old one without ``update``.
 
+        Rows for which ``deleted`` holds aren't added; they only remove the old row with their keys.
+
         Only the days of ``rows`` are read and written. A version that was merged before, or one
         before it, changes nothing. Without a version, each merge is a new one.
         """
@@ -103,6 +108,7 @@ class DayTable:
             old = self.read(days)
             if update:
                 old = old.join(rows.select(*keys), keys, "left_anti")
+                rows = rows if deleted is None else rows.where(~deleted)
             else:
                 rows = rows.join(old.select(*keys), keys, "left_anti")
-            self._replace(old.select(*self.schema.names).unionByName(rows.select(*self.schema.names)), last + 1 if version is None else version)
+            self._replace(old.select(*self.schema.names).unionByName(rows.select(*self.schema.names)), last + 1 if version is None else version, days)

@@ -102,6 +102,29 @@ def test_backfilled_messages_complete_the_feed(spark, scratch):
     assert json.loads(row.payload)["hash"] == row.item_id
 
 
+def test_stored_flows_follow_a_change_of_labels(spark, scratch):
+    second = int(START.timestamp())
+    history = history_df(spark, [tx("1", A, B, 5, second), tx("2", C, B, 0, second), tx("3", A, C, 7, second + 86400), tx("4", B, B, None, second)])
+
+    def labels(**named):
+        return spark.createDataFrame([({"a": A, "b": B, "c": C}[k], v) for k, v in named.items()], "address string, label string")
+
+    def stored():
+        return sorted(map(tuple, history_jobs.flow_history_table(spark, scratch).read().collect()))
+
+    def changed(dimension):
+        return history_jobs.relabel_flow_history(history, dimension, scratch).collect()
+
+    assert len(changed(labels(a="x", b="y"))) == 60 == len(stored())
+    assert changed(labels(b="y", a="x")) == []
+    # Nothing moved from x on the first day any more, and what z moved is 0, which isn't the same as no row.
+    found = changed(labels(a="z", b="y"))
+    assert {(r.from_address_label, r.old_volume, r.new_volume) for r in found} == {("x", 5, None), ("z", None, 5), ("x", 7, None), ("z", None, 7)}
+    after = stored()
+    assert len(found) == 80 and len(after) == 60 and {r[2] for r in after} == {"z", "unknown"}
+    assert changed(labels(a="z", b="y")) == [] and stored() == after
+
+
 def test_backtest_agrees_with_the_alerts_of_history(spark):
     folder = tables("sf0.001")
     tried = alert_jobs.alert_backtest(spark, folder).where("percentile = 99.99 AND percentile_period_days = 7")
