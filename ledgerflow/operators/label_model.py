@@ -65,6 +65,9 @@ def suggest_labels(traits: DataFrame, known: DataFrame, learn: Column, candidate
     examples = rows.where(F.col("known_label").isNotNull() & learn)
     if examples.isEmpty():
         raise ValueError("no labelled address to learn from")
+    # The forest draws its samples by partition and row, so these must be the same on every run.
+    parts = int(traits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = examples.repartition(parts, "address").sortWithinPartitions("address")
     names = [c for c in traits.columns if c != "address"]
     indexer = StringIndexer(inputCol="known_label", outputCol="label", stringOrderType="frequencyDesc").fit(examples)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=2, seed=SEED)
