@@ -12,7 +12,8 @@ similarity of at least 0.8. Candidates come from keys that any two linked sets m
   documents together fit in lists of bounded size, so the more text there is, the fewer they are.
 
 First, only the number of keys is counted that each set shares with any other: a set with fewer
-than a link needs is done, as most are. The others form families by shared keys, within which
+than a link needs is done, as most are. The others form families by their rarest shingles, of which
+two linked sets have one in common; passages that stand in many texts join nothing. Within families,
 similarities are counted exactly, and linked sets are joined to components. Equal sets are
 compared once. Keys that occur often in one task leave it once. They are put in buckets, more of
 them for more text, and a task holds the keys of one bucket at a time. Families are worked on in
@@ -51,6 +52,9 @@ BROADCAST_ROWS = 2_000_000
 # Sets and shingles of one family that a task compares at once.
 BLOCK_SETS = 2_000
 BLOCK_SHINGLES = 2_000_000
+# Shingles are counted in cells of one byte, half as many as there are shingles, within these limits.
+PART_LOG2 = 16
+MOST_CELLS_LOG2 = 26
 FLUSHED_KEYS = 800_000
 
 
@@ -133,6 +137,16 @@ def candidate_keys(hashes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
     return keys
 
 
+def rarest(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """A set's first shingles by rank, then hash; two linked sets have one in common.
+
+    ``ranks`` has one rank for each value of a hash's first bits. Any ranks give the same links, but
+    with those of rare shingles first, few other sets have one in common.
+    """
+    cells = hashes >> np.uint64(65 - len(ranks).bit_length())
+    return hashes[np.argsort(ranks[cells], kind="stable")[: len(hashes) - -(-4 * len(hashes) // 5) + 1]]
+
+
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct key with its smallest id, and links from that to the key's other ids."""
     order = np.lexsort((ids, keys))
@@ -267,15 +281,49 @@ def _count_shared(log2: int):
     return count
 
 
-def _send_stars(log2: int):
-    """Sets (``id, hashes``) to keys with one owner each, and links between owners of equal keys.
+def _send_cells(log2: int):
+    """The cells of all shingles of sets (``hashes``), by the first bits of a cell's number."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(unpacked, batch.column("hashes").to_pylist())])) >> np.uint64(64 - log2)
+            parts = (cells >> np.uint64(PART_LOG2)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(parts, prepend=-1))
+            rows = [(part[0], c.astype("<u2").tobytes()) for part, c in zip(np.split(parts, starts)[1:], np.split(cells, starts)[1:], strict=True)]
+            if rows:
+                yield _batch("bucket int, cells binary", *zip(*rows, strict=True))
+
+    return send
+
+
+def _rank_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cell's rank: eight times the binary logarithm of its number of shingles."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for bucket, found in groupby(rows, lambda row: row[0]):
+        counts = np.bincount(np.frombuffer(b"".join(cells for _, cells in found), dtype="<u2"), minlength=2**PART_LOG2)
+        yield _batch("bucket int, ranks binary", [bucket], [np.minimum(8 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8).tobytes()])
+
+
+def shingle_ranks(sets: DataFrame) -> np.ndarray:
+    """How common the shingles of distinct sets (``n, hashes``) are, by the first bits of their hash."""
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    log2 = min(MOST_CELLS_LOG2, max(PART_LOG2, math.ceil(math.log2(max(1, total / 2)))))
+    ranks = np.zeros((2 ** (log2 - PART_LOG2), 2**PART_LOG2), dtype=np.uint8)
+    cells = _by_bucket(sets.select("hashes").mapInArrow(_send_cells(log2), "bucket int, cells binary"), _tasks(sets))
+    for row in cells.mapInArrow(_rank_cells, "bucket int, ranks binary").collect():
+        ranks[row["bucket"]] = np.frombuffer(row["ranks"], dtype=np.uint8)
+    return ranks.reshape(-1)
+
+
+def _send_stars(log2: int, ranks):
+    """Sets (``id, hashes``) to their rarest shingles as keys with one owner each, and links between owners of equal keys.
 
     Rows of negative buckets have links instead of keys.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, keys) for i, h in zip(*(c.to_pylist() for c in batch.columns), strict=True) for _, _, keys in candidate_keys(unpacked(h))]
+            rows = [(i, rarest(unpacked(h), ranks.value)) for i, h in zip(*(c.to_pylist() for c in batch.columns), strict=True) if h]
             if rows:
                 ids, places = np.unique(np.array([i for i, _ in rows], dtype=np.int64), return_inverse=True)
                 keys, owners, a, b = stars(np.concatenate([k for _, k in rows]), np.repeat(places, [len(k) for _, k in rows]))
@@ -407,13 +455,14 @@ def _link_block(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def _family_links(sets: DataFrame, log2: int) -> DataFrame:
-    """Links among distinct sets (``id, n, hashes``), compared within families that share keys.
+    """Links among distinct sets (``id, n, hashes``), compared within families that share rare shingles.
 
     A large family is cut by size first, since linked sets differ by a quarter at most: each set
     is compared with those of its own range and of the next one. A range that is still large is
     compared in pairs of blocks.
     """
-    shared_keys = _by_bucket(sets.select("id", "hashes").mapInArrow(_send_stars(log2), KEY_ROWS), _tasks(sets))
+    ranks = sets.sparkSession.sparkContext.broadcast(shingle_ranks(sets))
+    shared_keys = _by_bucket(sets.select("id", "hashes").mapInArrow(_send_stars(log2, ranks), KEY_ROWS), _tasks(sets))
     stars_of = components(shared_keys.mapInArrow(_join_stars(log2), LINKS))
     families = stars_of.select("id", F.col("component").alias("family")).unionByName(
         stars_of.select(F.col("component").alias("id"), F.col("component").alias("family")).distinct()

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import jaccard_join
+from ledgerflow.llm.common import keep
 from ledgerflow.llm.components import components
 from ledgerflow.llm.jaccard_join import candidate_keys, drop_similar, shingles, similar_groups
 from tests.llm.helpers import SCHEMA, docs_df, with_clashing_columns
@@ -68,6 +69,19 @@ def test_large_families_are_cut_without_losing_links(spark, texts, monkeypatch):
     assert {r.id: (r.n, r.component) for r in rows} == brute(texts)
 
 
+def test_passages_of_many_texts_make_no_family(spark, monkeypatch):
+    rng = random.Random(3)
+    passages = [" ".join(f"p{rng.randrange(10**6)}" for _ in range(60)) for _ in range(12)]
+    # Every text has 3 of the 12 passages and few words of its own, so each one is tied to many others.
+    found = [" ".join([*rng.sample(passages, 3), *(f"w{rng.randrange(10**6)}" for _ in range(50))]) for _ in range(150)]
+    found += [f"{text} more" for text in found[:20]]
+    kept = {}
+    monkeypatch.setattr(jaccard_join, "keep", lambda df, name: kept.setdefault(name, keep(df, name)))
+    rows = similar_groups(docs_df(spark, list(enumerate(found)))).collect()
+    assert {r.id: (r.n, r.component) for r in rows} == brute(dict(enumerate(found)))
+    assert max(r["count"] for r in kept["families"].groupBy("family").count().collect()) < 10
+
+
 @pytest.mark.parametrize("bucket_bytes", [100, 0.5])
 def test_more_text_makes_more_buckets_and_the_same_groups(spark, texts, monkeypatch, bucket_bytes):
     monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", bucket_bytes)
@@ -99,6 +113,8 @@ def test_linked_sets_share_a_key():
         keys_of_b = {number: keys for number, _, keys in candidate_keys(b)}
         enough = [least <= len(np.intersect1d(keys, other)) for _, least, keys in candidate_keys(a) for other in keys_of_b.values()]
         assert any(enough), n
+        ranks = rng.integers(0, 3, 2**8).astype(np.uint8)
+        assert len(np.intersect1d(jaccard_join.rarest(a, ranks), jaccard_join.rarest(b, ranks))), n
 
 
 def test_one_document_of_each_group_stays(spark, texts):
