@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import history as ops
+from ledgerflow.operators import label_model
 from ledgerflow.operators.percentiles import grouped_percentiles
 from ledgerflow.operators.trails import follow_funds
 from ledgerflow.plans import alert_jobs, flow_jobs, history_jobs
@@ -146,6 +147,26 @@ def test_labels_are_learned_from_behaviour(spark, scratch):
         history_jobs.run_label_suggestions(spark, history, spark.createDataFrame([("0xff0", "x")], "address string, label string"), scratch)
 
 
+def test_rare_labels_are_learned_as_one_class(spark, monkeypatch):
+    models = []
+
+    class Forest(label_model.RandomForestClassifier):
+        def _fit(self, dataset):
+            models.append(super()._fit(dataset))
+            return models[-1]
+
+    monkeypatch.setattr(label_model, "RandomForestClassifier", Forest)
+    # Made-up wallets of three kinds; each one of the last kind has a label of its own, but for two.
+    label_of = {f"{kind}-{i:03}": ("mixer", "bridge", f"contract-{max(1, i):03}")[kind] for kind in range(3) for i in range(300)}
+    traits = spark.createDataFrame([(a, float(a[0])) for a in [*label_of, "0-new", "1-new", "2-new"]], "address string, trait double")
+    known = spark.createDataFrame(list(label_of.items()), "address string, label string")
+    found = label_model.suggest_labels(traits, known, F.lit(True), F.col("known_label").isNull()).collect()
+    suggested = {r.address: (r.suggested_label, r.confidence) for r in found}
+    assert models[0].numClasses == label_model.COMMONEST + 1
+    assert {a: label for a, (label, _) in suggested.items()} == {"0-new": "mixer", "1-new": "bridge", "2-new": "contract-001"}
+    assert suggested["0-new"][1] > 0.99 and suggested["2-new"][1] < 0.05
+
+
 def test_suggestions_are_no_worse_than_the_commonest_label(spark):
     rows = history_jobs.suggest_labels(spark, tables("sf0.1")).where("known_label IS NOT NULL").collect()
     known = [r.known_label for r in rows]
