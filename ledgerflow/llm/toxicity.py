@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import keep
-from ledgerflow.llm.word_neighbours import GROUP, WordNeighbours
+from ledgerflow.llm.word_neighbours import GROUP, WordNeighbours, WordPlaces
 from ledgerflow.llm.words import ascii_words
 
 # Labelled documents that a model is fitted on, picked by hash where there are more.
@@ -40,7 +40,7 @@ MIN_CHI_SQUARED = 26.0
 MIN_EXAMPLES_WITH_TERM = 3
 PREFIX_BYTES = (3, 7)
 # Words whose terms a Python worker remembers before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 BLOCK = 32
 NEIGHBOURS = 15
 FIRST_BLOCKS = 8
@@ -200,21 +200,21 @@ def _pick_vocabulary(examples: DataFrame, toxic: int, clean: int) -> list[bytes]
     return [bytes(r["term"]) for r in usable.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: list[bytes], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _document_frequencies(docs: DataFrame, vocabulary: list[bytes], words: WordPlaces) -> tuple[np.ndarray, np.ndarray]:
     """In how many of all documents each term, and each word of the examples, occurs."""
     shared = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, known = shared.value[0], frozenset(shared.value[1])
-        found: tuple[Counter, Counter] = (Counter(), Counter())
+        terms, known = shared.value
+        found = np.zeros(len(terms.numbers) + len(known), np.int64)
         for batch in batches:
             for text in batch.column("text"):
                 text = text.as_py()
-                found[0].update(terms.count(text).keys())
-                found[1].update(known.intersection(set(ascii_words(text))))
-        places = list(found[0]) + [len(terms.numbers) + i for i, w in enumerate(shared.value[1]) if w in found[1]]
-        counts = list(found[0].values()) + [found[1][w] for w in shared.value[1] if w in found[1]]
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(counts, pa.int64())], names=["place", "n"])
+                found[list(terms.count(text))] += 1
+                places = known.find(set(ascii_words(text)))
+                found[len(terms.numbers) + places[places >= 0]] += 1
+        places = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(found[places])], names=["place", "n"])
 
     frequencies = np.zeros(len(vocabulary) + len(words))
     found = docs.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
@@ -249,14 +249,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     vocabulary = _pick_vocabulary(examples, toxic, clean) if toxic and clean else []
     words = _example_words(examples)
-    idf, word_idf = (np.log((1 + rows.count()) / (1 + n)) + 1 for n in _document_frequencies(rows, vocabulary, words))
-    shared = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), words))
+    places = WordPlaces(words)
+    idf, word_idf = (np.log((1 + rows.count()) / (1 + n)) + 1 for n in _document_frequencies(rows, vocabulary, places))
+    shared = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), places))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, numbers = shared.value[0], {w: i for i, w in enumerate(shared.value[1])}
+        terms, known = shared.value
         for batch in batches:
             texts = [t.as_py() for t in batch.column("text")]
-            found = [terms.count(t) for t in texts] + [{numbers[w]: n for w, n in Counter(ascii_words(t)).items()} for t in texts]
+            all_words = [Counter(ascii_words(t)) for t in texts]
+            found = [terms.count(t) for t in texts] + [dict(zip(known.find(n).tolist(), n.values(), strict=True)) for n in all_words]
             lists = [pa.array([list(part) for part in parts], pa.list_(pa.int32())) for half in (found[: len(texts)], found[len(texts) :]) for parts in (half, [f.values() for f in half])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), *lists], names=["id", "label", "terms", "counts", "words", "word_counts"])
 

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Collection
+from itertools import compress
 
 import numpy as np
+import xxhash
 
 from ledgerflow.llm.words import ascii_words
 
@@ -20,6 +23,34 @@ GROUP = 64
 DIGITS = 5
 
 
+class WordPlaces:
+    """Places of words in a list, found by 64-bit hash.
+
+    Long examples have very many words, and every Python worker holds them. A word takes 12 bytes
+    here; in a dictionary it would take over 150.
+    """
+
+    def __init__(self, words: list[bytes]) -> None:
+        hashes = self._hashes(words)
+        self.places = np.argsort(hashes, kind="stable").astype(np.int32)
+        self.hashes = hashes[self.places]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    @staticmethod
+    def _hashes(words: Collection[bytes]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+    def find(self, words: Collection[bytes]) -> np.ndarray:
+        """The place of each word, or -1 if it isn't in the list."""
+        if not len(self):
+            return np.full(len(words), -1, np.int32)
+        hashes = self._hashes(words)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self) - 1)
+        return np.where(self.hashes[at] == hashes, self.places[at], np.int32(-1))
+
+
 class WordNeighbours:
     """Examples with the weights of all their words."""
 
@@ -33,7 +64,7 @@ class WordNeighbours:
         by_use = np.argsort(-np.bincount(terms, minlength=len(words)), kind="stable")
         place = np.empty(len(words), dtype=np.int32)
         place[by_use] = np.arange(len(words), dtype=np.int32)
-        self.numbers = {words[old]: new for new, old in enumerate(by_use.tolist())}
+        self.words, self.numbers = WordPlaces(words), place
         self.idf = idf[by_use]
         weights, terms = weights.astype(np.float32), place[terms]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(words)))])
@@ -48,13 +79,17 @@ class WordNeighbours:
             ends = self.starts[: COMMON_WORDS + 1]
             self._common = np.zeros((len(ends) - 1, len(self.ids)), dtype=np.float32)
             self._common[np.repeat(np.arange(len(ends) - 1), np.diff(ends)), self.owners[: ends[-1]]] = self.weights[: ends[-1]]
+            # The lists of these words aren't needed any more.
+            self.owners, self.weights = self.owners[ends[-1] :].copy(), self.weights[ends[-1] :].copy()
+            self.starts = self.starts - ends[-1]
         return self._common
 
     def weigh(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """A text's words by number, and their weights, of length 1 together."""
-        counts = [(self.numbers[w], n) for w, n in Counter(ascii_words(text)).items() if w in self.numbers]
-        terms = np.array([t for t, _ in counts], dtype=np.int64)
-        weights = np.array([1 + math.log(n) for _, n in counts]) * self.idf[terms]
+        counts = Counter(ascii_words(text))
+        places = self.words.find(counts)
+        terms = self.numbers[places[places >= 0]].astype(np.int64)
+        weights = np.array([1 + math.log(n) for n in compress(counts.values(), places >= 0)]) * self.idf[terms]
         return terms, weights / math.sqrt(float(weights @ weights) or 1.0)
 
     def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -1,11 +1,13 @@
 """The insults and the invented prose in this file are made up for the tests."""
 
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 
 from ledgerflow.llm.toxicity import Neighbours, drop_toxic, fit, score
-from ledgerflow.llm.word_neighbours import WordNeighbours
+from ledgerflow.llm.word_neighbours import WordNeighbours, WordPlaces
 from tests.llm.helpers import SCHEMA, docs_df, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -62,6 +64,18 @@ def test_ids_decide_no_score():
     assert found[0] == found[1] == found[2] and len(set(found[0])) > 20
 
 
+def test_known_words_take_little_memory():
+    words = [b"word%d" % i for i in range(100_000)]
+    known = WordPlaces(words)
+    assert known.find([b"word7", b"unseen", b"word99999"]).tolist() == [7, -1, 99_999] and WordPlaces([]).find([b"a"]).tolist() == [-1]
+    examples = np.arange(100_000, dtype=np.int32)
+    tracemalloc.start()
+    model = pickle.loads(pickle.dumps(WordNeighbours(words, np.ones(100_000), np.arange(1), np.zeros(1, int), examples * 0, examples, examples * 0 + 1)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(model.weigh("word1 word2 unseen")[0]) == 2 and held < 60 * len(words)
+
+
 def test_nearest_by_all_words_match_brute_force():
     rng = random.Random(5)
     words = [b"w%d" % i for i in range(3000)]
