@@ -18,7 +18,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +34,13 @@ SHARD_BYTES = 32 * 1024 * 1024
 BLOCK_BITS = 1 << 18
 MAGIC = b"WMATRIX1"
 MANIFEST = "file string, shard int, n_docs long, n_tokens long"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 700_000
 BATCH_CHARS = 4_000_000
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
+PUNCTUATION = ".,;:!?"
+# Up to here, all versions of Unicode agree on what is a letter.
+LAST_LATIN = "\u024f"
 
 
 class TextEncoder:
@@ -54,43 +58,61 @@ class TextEncoder:
         config = json.loads(tokenizer_json)
         cut = config.get("pre_tokenizer") or {}
         by_piece = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-        plain_tokens = all(" " not in t["content"] and not t["lstrip"] and not t["rstrip"] for t in config.get("added_tokens", []))
+        plain_tokens = all(not set(" " + PUNCTUATION) & set(t["content"]) and not t["lstrip"] and not t["rstrip"] for t in config.get("added_tokens", []))
         self.by_piece = by_piece and plain_tokens and not config.get("normalizer") and config["model"]["type"] == "BPE"
-        newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.newline = newline[0] if len(newline) == 1 else None
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.pieces: dict[str, bytes | None] = {}
+        self.ends: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of pieces, each after a space. Only a piece's first id has a space in it, so many
+        pieces are sent as one text, and its ids are cut there."""
+        for at in range(0, len(pieces), 100):
+            some = pieces[at : at + 100]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            starts = (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            if len(starts) != len(some):
+                raise ValueError("the tokenizer joins spaces with other characters")
+            data = ids.tobytes()
+            yield from map(data.__getitem__, map(slice, starts, starts[1:] + [len(data)]))
+
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, each after a space. They are sent as lines of one text."""
-        unsafe = [p for p in pieces if not p or p[0].isspace()]
-        self.pieces.update(zip(unsafe, repeat(None)))
-        alone = [p for p in pieces if p and not p[0].isspace() and ("\n" in p or p[-1].isspace() or self.newline is None)]
-        self.pieces.update(zip(alone, self._encode([" " + p for p in alone]), strict=True))
-        lines = list(pieces.difference(unsafe, alone))
-        for at in range(0, len(lines), 1000):
-            some = lines[at : at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + "\n ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.flatnonzero(ids == self.newline)
-            if len(ends) != len(some) - 1:
-                raise ValueError("the tokenizer joins line ends with other characters")
-            for piece, part in zip(some, np.split(ids, ends), strict=True):
-                self.pieces[piece] = part.tobytes()
-            for piece in some[1:]:
-                self.pieces[piece] = self.pieces[piece][4:]
+        """Encode new pieces. A word and the punctuation after it have ids of their own, so a word
+        is encoded once, whatever follows it."""
+        whole, ended = set(), []
+        for piece in pieces:
+            if not piece or piece[0].isspace():
+                self.pieces[piece] = None
+            elif piece[-1] in PUNCTUATION and (word := piece.rstrip(PUNCTUATION)) and word[-1] <= LAST_LATIN and word[-1].isalpha():
+                ended.append((piece, word))
+                if word not in self.pieces:
+                    whole.add(word)
+            else:
+                whole.add(piece)
+        self.pieces.update(zip(whole, self._encode_pieces(list(whole)), strict=True))
+        for piece, word in ended:
+            end = piece[len(word) :]
+            if end not in self.ends:
+                self.ends[end] = self._encode([end])[0]
+            self.pieces[piece] = self.pieces[word] + self.ends[end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if not self.by_piece:
             return self._encode(texts)
         split = [t.split(" ") for t in texts]
-        new = set().union(*(s[1:] for s in split)).difference(self.pieces)
+        used = set().union(*(s[1:] for s in split))
+        new = used.difference(self.pieces)
         if len(self.pieces) + len(new) > CACHED_PIECES:
-            self.pieces.clear()
-            new = set().union(*(s[1:] for s in split))
+            # What these texts use is likely to come again.
+            self.pieces = {piece: self.pieces[piece] for piece in used.difference(new)}
+            self.ends.clear()
         if new:
             self._learn(new)
         firsts = self._encode([s[0] for s in split])
@@ -210,7 +232,7 @@ def write_wavelet(out, ids: np.ndarray, doc_ids: list[int | None], doc_tokens: l
             at += len(data)
             offsets[level, block + 1] = at
             ones[level, block + 1] = ones[level, block] + np.count_nonzero(part)
-        values = np.concatenate([values[~bits], values[bits]])
+        values = np.concatenate([np.compress(~bits, values), np.compress(bits, values)])
     footer = io.BytesIO()
     footer.write(json.dumps({"n": n, "levels": levels}).encode() + b"\n")
     has_id = np.array([i is not None for i in doc_ids], dtype=bool)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.token_shards import END_ID, WaveletFile, _encoder, read_shards, write_shards, write_wavelet
+from ledgerflow.llm.token_shards import END_ID, TextEncoder, WaveletFile, _encoder, read_shards, write_shards, write_wavelet
 from tests.llm.helpers import SCHEMA, docs_df, with_clashing_columns
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -46,6 +46,29 @@ def test_pieces_give_the_ids_of_whole_texts(spark):
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+class Recorder:
+    """A tokenizer that remembers the texts it was given."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.texts = tokenizer, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    texts = ["a tree, tree. tree tree?! tree", "b tree; café. café, (tree). x²., it's.", "c ... .\n d.\n\n e,\n", "d 1. 1, ). ),"]
+    whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder.tokenizer = Recorder(encoder.tokenizer)
+    found = encoder.encode(texts[:1]) + encoder.encode(texts[1:])
+    assert [np.frombuffer(b, "<u4").tolist() for b in found] == whole
+    assert sum(text.split(" ").count("tree") for text in encoder.tokenizer.texts) == 1
+    assert not any("tree" + end in text for text in encoder.tokenizer.texts for end in ",.;?")
+
+
 @pytest.mark.parametrize("top", [1, 2, 50_000, 70_000])
 def test_lookups_match_a_plain_array(top):
     rng = np.random.default_rng(3)
