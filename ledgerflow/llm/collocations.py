@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,8 @@ SHARDS = 3
 BYTES_PER_PLACE = 64
 MIN_PLACES, MAX_PLACES = 2**20, 2**26
 NEVER = 255
+# Shards and counts are written once and stay on disk during the scans.
+COMPRESSION = "zstd"
 
 # Text that is cut into words at once, and words that a Python worker remembers.
 CHUNK_BYTES = 4_000_000
@@ -105,6 +108,7 @@ class _Words(dict):
         super().__init__({b".": 0})
         self.lang, self.reached = lang, reached
         self.names = [b"."]
+        self.column = pa.array(self.names, pa.binary())
         self.hashes = np.zeros(1, np.uint64)
         self.counts = np.zeros(1, np.int64)
 
@@ -118,12 +122,14 @@ class _Words(dict):
         words = (chunk.replace(b".", b" . ") + b" . ").split()
         found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if len(self.hashes) < len(self.names):
-            new = [word_hash(self.lang, w) for w in self.names[len(self.hashes) :]]
+            names = self.names[len(self.hashes) :]
+            self.column = pa.concat_arrays([self.column, pa.array(names, pa.binary())])
+            new = [word_hash(self.lang, w) for w in names]
             self.hashes = np.concatenate([self.hashes, np.array(new, np.uint64)])
             self.counts = np.concatenate([self.counts, np.zeros(len(new), np.int64)])
         return found
 
-    def scan(self, numbers: np.ndarray, step: int, shards: int, max_words: int) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    def scan(self, numbers: np.ndarray, step: int, shards: int, max_words: int) -> Iterator[tuple[int, pa.BinaryArray, np.ndarray]]:
         """Length, phrases and counts of the longer phrases that are being counted at ``step``."""
         hashes = self.hashes[numbers]
         since = reached_at(self.reached, self.hashes)
@@ -143,7 +149,7 @@ class _Words(dict):
                 since[known] = np.maximum(reached_at(self.reached, longer[known]), parts[known])
                 whole = longer
 
-    def _count(self, numbers: np.ndarray, at: np.ndarray, length: int) -> tuple[list[bytes], np.ndarray]:
+    def _count(self, numbers: np.ndarray, at: np.ndarray, length: int) -> tuple[pa.BinaryArray, np.ndarray]:
         """The different phrases that begin at the given places, and how many there are of each."""
         key = numbers[at]
         for i in range(1, length):
@@ -151,22 +157,22 @@ class _Words(dict):
                 key = np.unique(key, return_inverse=True)[1]
             key = (key << 32) | numbers[at + i]
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
-        columns = [map(self.names.__getitem__, numbers[at[first] + i].tolist()) for i in range(length)]
-        return list(map(b" ".join, zip(*columns, strict=True))), counts
+        columns = [self.column.take(pa.array(numbers[at[first] + i])) for i in range(length)]
+        return pc.binary_join_element_wise(*columns, b" "), counts
 
 
 def _scan(shard: DataFrame, shared: Broadcast, step: int, shards: int, max_words: int) -> DataFrame:
     """Counts within one shard: of words in the first round, and of the phrases being counted."""
 
-    def rows(lang: str, length: int, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), length, np.int32)), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())]
+    def rows(lang: str, length: int, phrases: pa.BinaryArray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), pa.array(np.full(len(phrases), length, np.int32)), phrases, pa.array(counts, pa.int64())]
         return pa.RecordBatch.from_arrays(columns, names=["lang", "length", "phrase", "n"])
 
     def words_of(words: _Words) -> Iterator[pa.RecordBatch]:
         words.counts[0] = 0
         seen = np.flatnonzero(words.counts)
-        yield rows(words.lang, 1, [words.names[i] for i in seen.tolist()], words.counts[seen])
-        yield rows(words.lang, 0, [b""], words.counts.sum(keepdims=True))
+        yield rows(words.lang, 1, words.column.take(pa.array(seen)), words.counts[seen])
+        yield rows(words.lang, 0, pa.array([b""], pa.binary()), words.counts.sum(keepdims=True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, _Words] = {}
@@ -230,7 +236,7 @@ def count_phrases(
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
     folder = new_work_dir(spark, "phrase-shards")
-    rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
+    rows.withColumn("shard", F.monotonically_increasing_id() % shards).write.option("compression", COMPRESSION).partitionBy("shard").parquet(folder)
     dealt = spark.read.schema("lang string, text binary, shard long").parquet(folder)
     size = dealt.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     places = min(MAX_PLACES, max(MIN_PLACES, 1 << (size // BYTES_PER_PLACE).bit_length()))
@@ -248,7 +254,7 @@ def count_phrases(
         begun = F.when(F.col("length") > 1, F.col("begun")).otherwise(0)
         useful = (F.col("n") >= min_count) | (F.col("length") == 0) | (begun + shards - 1 > step)
         counts = f"{folder}-counts-{step}"
-        summed.where(useful).write.parquet(counts)
+        summed.where(useful).write.option("compression", COMPRESSION).parquet(counts)
         totals = spark.read.schema(totals.schema).parquet(counts)
         shared.destroy()
         if step:

@@ -1,3 +1,5 @@
+import glob
+import os
 import random
 import re
 from collections import Counter
@@ -63,5 +65,14 @@ def test_phrases_match_plain_python(spark, monkeypatch, places, known):
     assert len(expected) > 60 and got == expected
 
 
+def test_shards_take_less_disk_than_their_text(spark, monkeypatch, scratch):
+    monkeypatch.setattr(co, "new_work_dir", lambda spark, name: os.path.join(scratch, name))
+    pick = random.Random(5)
+    texts = [" ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(2000)) for _ in range(20)]
+    co.count_phrases(docs_df(spark, texts).coalesce(1))
+    files = glob.glob(f"{scratch}/phrase-shards*/**/*.parquet", recursive=True)
+    assert any("counts" in f for f in files) and sum(map(os.path.getsize, files)) < 0.6 * sum(map(len, texts))
+
+
 def test_no_documents(spark):
     assert co.collocations(co.count_phrases(docs_df(spark, []))).collect() == []
