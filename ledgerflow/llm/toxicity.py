@@ -41,6 +41,7 @@ MIN_EXAMPLES_WITH_TERM = 3
 PREFIX_BYTES = (3, 7)
 # Words whose terms a Python worker remembers before it starts anew.
 KNOWN_WORDS = 200_000
+ROWS_OUT = 500
 BLOCK = 32
 NEIGHBOURS = 15
 FIRST_BLOCKS = 8
@@ -293,6 +294,9 @@ def drop_toxic(docs: DataFrame, model: Neighbours, text_col: str = "text", thres
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
-            yield batch.filter(pa.array([s < threshold for s, _ in shared.value.score(t.as_py() for t in texts)], pa.bool_()))
+            kept = pa.array([s < threshold for s, _ in shared.value.score(t.as_py() for t in texts)], pa.bool_())
+            # In small parts, so that neither side holds a second copy of all these documents.
+            for start in range(0, len(kept), ROWS_OUT):
+                yield batch.slice(start, ROWS_OUT).filter(kept.slice(start, ROWS_OUT))
 
     return docs.mapInArrow(clean, docs.schema)

@@ -78,7 +78,8 @@ class WordNeighbours:
         if self._common is None:
             ends = self.starts[: COMMON_WORDS + 1]
             self._common = np.zeros((len(ends) - 1, len(self.ids)), dtype=np.float32)
-            self._common[np.repeat(np.arange(len(ends) - 1), np.diff(ends)), self.owners[: ends[-1]]] = self.weights[: ends[-1]]
+            for row, start, end in zip(self._common, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                row[self.owners[start:end]] = self.weights[start:end]
             # The lists of these words aren't needed any more.
             self.owners, self.weights = self.owners[ends[-1] :].copy(), self.weights[ends[-1] :].copy()
             self.starts = self.starts - ends[-1]
